@@ -19,14 +19,16 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tallyframe.functions.wallclock import wall_seconds
+from tallyframe.session import work_dir
+
 DEFAULT_TARGET_ROWS = 2_000_000
 DEFAULT_MAX_HOT_KEYS = 64
 DEFAULT_MAX_CHUNKS = 2048
 
 def epoch_seconds(ts: str | Column) -> Column:
-    """Whole seconds since 1970-01-01 of a wall-clock ``TIMESTAMP_NTZ``."""
-    c = F.col(ts) if isinstance(ts, str) else ts
-    return F.timestamp_diff("SECOND", F.lit("1970-01-01 00:00:00").cast("timestamp_ntz"), c)
+    """Whole seconds since 1970-01-01 of a wall-clock ``TIMESTAMP_NTZ``, whatever the session zone."""
+    return wall_seconds(ts)
 
 
 class KeyedSequence:
@@ -45,9 +47,15 @@ class KeyedSequence:
         target_rows: int = DEFAULT_TARGET_ROWS,
         max_hot_keys: int = DEFAULT_MAX_HOT_KEYS,
         max_chunks: int = DEFAULT_MAX_CHUNKS,
+        materialize: bool = True,
     ):
         if not order or order[0] != time_col:
             raise ValueError("order must start with the time column")
+        if materialize:
+            # The rows are read three times (key sizes, the window, the chunk edges); write
+            # them once to the shared checkpoint folder rather than recompute the input.
+            work_dir(df.sparkSession)
+            df = df.checkpoint(eager=True)
         self.key = key
         self.order = list(order)
         secs = epoch_seconds(time_col)

@@ -11,6 +11,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tallyframe.functions.wallclock import gap_millis
+from tallyframe.functions.wallclock import gap_seconds as gap_secs
 from tallyframe.operators.sequence import (
     DEFAULT_MAX_CHUNKS,
     DEFAULT_MAX_HOT_KEYS,
@@ -106,7 +108,7 @@ def page_transitions(
 
 def gap_ms(start: str = "ts", end: str = "next_ts"):
     """Milliseconds of wall-clock time from ``start`` to ``end``."""
-    return F.timestamp_diff("MILLISECOND", F.col(start), F.col(end))
+    return gap_millis(start, end)
 
 
 def daily_dwell(pairs: DataFrame) -> DataFrame:
@@ -169,7 +171,7 @@ def visitor_sessions(
         "_start",
         F.when(
             F.col("prev_ts").isNull()
-            | (F.timestamp_diff("SECOND", F.col("prev_ts"), F.col("ts")) > gap_seconds),
+            | (gap_secs("prev_ts", "ts") > gap_seconds),
             F.col("ts"),
         ),
     )

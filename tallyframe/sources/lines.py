@@ -45,8 +45,13 @@ def read_text_files(spark: SparkSession, paths: str | Sequence[str]) -> DataFram
 
 
 def distinct_lines(lines: DataFrame) -> DataFrame:
-    """Keep one row per ``(file, offset)``: redelivered copies are dropped."""
-    return lines.dropDuplicates(["file", "offset"])
+    """Keep one row per ``(file, offset)``: redelivered copies are dropped.
+
+    Copies of a ``(file, offset)`` are equal in every column, and so is anything computed
+    from them, so a plain ``distinct`` is exact. It plans as a hash aggregate with a map-side
+    combine, where ``dropDuplicates`` on the key would sort to keep the other string columns.
+    """
+    return lines.distinct()
 
 
 def file_name(file: str | Column = "file") -> Column:
