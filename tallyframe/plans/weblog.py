@@ -278,3 +278,19 @@ SELECT r.file, r.rows, r.lines, r.rows - r.lines AS redelivered, coalesce(h.pars
        coalesce(b.short, 0) AS short, coalesce(b.bad_time, 0) AS bad_time
 FROM r LEFT JOIN h USING (file) LEFT JOIN b USING (file)
 """
+
+
+def delimited_write_roundtrip(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Write the daily unique-visitor report as tab-separated text and read the lines back.
+
+    The folder must not exist yet; lines are split on LF only, so a CR inside a URL stays.
+    """
+    path = fresh_path(spark, "daily_unique_visitors_text")
+    write_delimited(daily_unique_visitors_report(spark, tables_dir), path)
+    return spark.read.option("lineSep", "\n").text(path).withColumnRenamed("value", "line")
+
+
+DELIMITED_WRITE_ROUNDTRIP_SQL = f"""
+SELECT strftime(day, '%Y-%m-%d') || chr(9) || coalesce(url, '') || chr(9) || CAST(uv AS VARCHAR) AS line
+FROM ({DAILY_UNIQUE_VISITORS_SQL})
+"""

@@ -32,12 +32,13 @@ def _parsed(lines: DataFrame) -> DataFrame:
     )
 
 
-def parse_access_log(lines: DataFrame, dedup: bool = True) -> DataFrame:
+def parse_access_log(lines: DataFrame, dedup: bool = True, keep: tuple[str, ...] = ()) -> DataFrame:
     """Typed hits ``(file, offset, ip, ts, day, url, referrer)`` of an access-log line table.
 
     With ``dedup`` each ``(file, offset)`` gives at most one hit; the duplicates are removed
     after parsing, so the shuffle carries the narrow parsed columns rather than whole lines.
     Reports that only count distinct values may pass ``dedup=False`` and skip that shuffle.
+    Columns named in ``keep`` (computed from the line) are carried along.
     """
     p = _parsed(lines).where((F.col("_n") >= MIN_FIELDS) & F.col("ts").isNotNull())
     hits = p.select(
@@ -48,6 +49,7 @@ def parse_access_log(lines: DataFrame, dedup: bool = True) -> DataFrame:
         F.col("ts").cast("date").alias("day"),
         F.get(F.col("_fields"), 6).alias("url"),
         unquote(F.get(F.col("_fields"), 10)).alias("referrer"),
+        *keep,
     )
     return distinct_lines(hits) if dedup else hits
 

@@ -23,6 +23,7 @@ CASES = [
     ("next_page_top_successor", weblog.next_page_top_successor, weblog.NEXT_PAGE_TOP_SUCCESSOR_SQL),
     ("visitor_sessions", weblog.visitor_sessions, weblog.VISITOR_SESSIONS_SQL),
     ("late_log_lines", weblog.late_log_lines, weblog.LATE_LOG_LINES_SQL),
+    ("delimited_write_roundtrip", weblog.delimited_write_roundtrip, weblog.DELIMITED_WRITE_ROUNDTRIP_SQL),
 ]
 
 
@@ -30,3 +31,46 @@ CASES = [
 def test_matches_sql(spark, sf001, odd, name, job, sql):
     for tables in (sf001, odd):
         same_rows(job(spark, tables), sql, tables)
+
+
+def test_write_refuses_existing_folder(spark, sf001, tmp_path):
+    from tallyframe.sinks.text import write_delimited
+
+    report = weblog.daily_page_hits(spark, sf001)
+    write_delimited(report, str(tmp_path / "out"))
+    with pytest.raises(Exception):
+        write_delimited(report, str(tmp_path / "out"))
+
+
+def test_hits_ordered_layout(spark, sf001):
+    df = weblog.visitor_hits_ordered(spark, sf001)
+    rows = df.rdd.mapPartitionsWithIndex(
+        lambda i, it: ((i, n, r.ip, r.ts, r.url, r.file, r.offset) for n, r in enumerate(it))
+    ).collect()
+    where = {}
+    for part, _, ip, *_ in rows:
+        where.setdefault(ip, set()).add(part)
+    assert all(len(p) == 1 for p in where.values())
+    by_part = {}
+    for part, n, ip, ts, url, f, o in rows:
+        by_part.setdefault(part, []).append((n, ip, ts, url.encode(), f, o))
+    for items in by_part.values():
+        items.sort()
+        seen_ips = []
+        for k, (_, ip, ts, url, f, o) in enumerate(items):
+            if not seen_ips or seen_ips[-1] != ip:
+                assert ip not in seen_ips
+                seen_ips.append(ip)
+            elif k:
+                prev = items[k - 1]
+                assert (prev[2], prev[3], prev[4], prev[5]) <= (ts, url, f, o)
+
+
+def test_results_ignore_session_time_zone(spark, sf001):
+    before = sorted(weblog.daily_dwell_report(spark, sf001).collect())
+    spark.conf.set("spark.sql.session.timeZone", "America/Santiago")
+    try:
+        after = sorted(weblog.daily_dwell_report(spark, sf001).collect())
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+    assert before == after
