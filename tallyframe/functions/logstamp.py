@@ -9,6 +9,8 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from tallyframe.functions.text import bind
+
 # English month abbreviations, matched case-insensitively; "sept" is accepted for September.
 MONTHS = {
     "jan": 1, "feb": 2, "mar": 3, "apr": 4, "may": 5, "jun": 6,
@@ -27,14 +29,17 @@ def _month_number(name: Column) -> Column:
 
 def parse_stamp(field: Column) -> Column:
     """Wall-clock ``TIMESTAMP_NTZ`` of a ``[dd/Mon/yyyy:HH:mm:ss`` field; NULL unless a real time."""
-    parts = F.split(F.substring(field, 2, 32), "[/:]", -1)
 
-    def part(i: int) -> Column:
-        return F.get(parts, i).cast("int")
+    def from_parts(parts: Column) -> Column:
+        def part(i: int) -> Column:
+            return F.get(parts, i).cast("int")
+
+        hour, minute, second = part(3), part(4), part(5)
+        ts = F.try_make_timestamp_ntz(part(2), _month_number(F.get(parts, 1)), part(0), hour, minute, second)
+        return F.when((hour < 24) & (minute < 60) & (second < 60), ts)
 
-    hour, minute, second = part(3), part(4), part(5)
-    ts = F.try_make_timestamp_ntz(part(2), _month_number(F.get(parts, 1)), part(0), hour, minute, second)
-    return F.when(field.rlike(STAMP_PATTERN) & (hour < 24) & (minute < 60) & (second < 60), ts)
+    valid = F.coalesce(field.rlike(STAMP_PATTERN), F.lit(False))
+    return F.when(valid, bind(F.split(F.substring(field, 2, 32), "[/:]", -1), from_parts))
 
 
 def unquote(field: Column) -> Column:

@@ -80,3 +80,21 @@ def tokens(c: str | Column) -> Column:
 def code_points(c: str | Column) -> Column:
     """The string's Unicode code points, one array element each; empty for an empty string."""
     return F.filter(F.split(_col(c), "", -1), lambda t: t != "")
+
+
+def bind(value: Column, fn) -> Column:
+    """``fn(value)`` with ``value`` computed once, however many times ``fn`` reads it.
+
+    The value is bound to a lambda variable, so an expensive expression (a regex split of a
+    whole line) is not repeated for every field taken from it.
+    """
+    return F.get(F.transform(F.array(value), fn), 0)
+
+
+def with_struct_columns(df, record: Column, keep: list[str]):
+    """``keep`` columns plus the fields of ``record``, with ``record`` computed once per row.
+
+    The record is produced by a one-row generator, so later filters and projections read
+    its fields as plain columns; the optimizer cannot copy the expression into each of them.
+    """
+    return df.select(*keep, F.inline(F.array(record)))

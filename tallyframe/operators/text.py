@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyframe.functions.text import code_points, field_count, strip_cr, tokens
+from tallyframe.functions.text import code_points, field_count, strip_cr, tokens, with_struct_columns
 
 DIGIT_PATTERN = "\\p{Nd}"
 
@@ -62,8 +62,8 @@ def field_count_audit(lines: DataFrame, col: str = "line", expected: int = 3, se
     Fields split on every ``sep`` with trailing empty fields dropped, after one trailing CR is
     removed; an empty line has one field and a line of separators none.
     """
-    n = field_count(strip_cr(F.col(col)), sep)
-    return lines.agg(
-        F.count_if(n > expected).alias("too_long"),
-        F.count_if(n < expected).alias("too_short"),
+    counted = with_struct_columns(lines, F.struct(field_count(strip_cr(F.col(col)), sep).alias("_n")), [])
+    return counted.agg(
+        F.count_if(F.col("_n") > expected).alias("too_long"),
+        F.count_if(F.col("_n") < expected).alias("too_short"),
     )

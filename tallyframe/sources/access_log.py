@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyframe.functions.logstamp import parse_stamp, unquote
-from tallyframe.functions.text import split_fields, strip_cr
+from tallyframe.functions.text import bind, split_fields, strip_cr, with_struct_columns
 from tallyframe.sources.lines import distinct_lines
 
 HIT_COLUMNS = ["file", "offset", "ip", "ts", "day", "url", "referrer"]
@@ -23,13 +23,20 @@ HIT_SCHEMA = (
 MIN_FIELDS = 7
 
 
-def _parsed(lines: DataFrame) -> DataFrame:
-    fields = split_fields(strip_cr(F.col("line")), " ")
-    return (
-        lines.withColumn("_fields", fields)
-        .withColumn("_n", F.size("_fields"))
-        .withColumn("ts", parse_stamp(F.get(F.col("_fields"), 3)))
-    )
+def _parsed(lines: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Lines with ``_n`` (field count), ``ip``, ``ts``, ``url`` and ``referrer``, each line split once."""
+
+    def record(f):
+        return F.struct(
+            F.size(f).alias("_n"),
+            F.get(f, 0).alias("ip"),
+            parse_stamp(F.get(f, 3)).alias("ts"),
+            F.get(f, 6).alias("url"),
+            unquote(F.get(f, 10)).alias("referrer"),
+        )
+
+    rec = bind(split_fields(strip_cr(F.col("line")), " "), record)
+    return with_struct_columns(lines, rec, ["file", "offset", "line", *keep])
 
 
 def parse_access_log(lines: DataFrame, dedup: bool = True, keep: tuple[str, ...] = ()) -> DataFrame:
@@ -40,17 +47,8 @@ def parse_access_log(lines: DataFrame, dedup: bool = True, keep: tuple[str, ...]
     Reports that only count distinct values may pass ``dedup=False`` and skip that shuffle.
     Columns named in ``keep`` (computed from the line) are carried along.
     """
-    p = _parsed(lines).where((F.col("_n") >= MIN_FIELDS) & F.col("ts").isNotNull())
-    hits = p.select(
-        "file",
-        "offset",
-        F.get(F.col("_fields"), 0).alias("ip"),
-        "ts",
-        F.col("ts").cast("date").alias("day"),
-        F.get(F.col("_fields"), 6).alias("url"),
-        unquote(F.get(F.col("_fields"), 10)).alias("referrer"),
-        *keep,
-    )
+    p = _parsed(lines, keep).where((F.col("_n") >= MIN_FIELDS) & F.col("ts").isNotNull())
+    hits = p.select("file", "offset", "ip", "ts", F.col("ts").cast("date").alias("day"), "url", "referrer", *keep)
     return distinct_lines(hits) if dedup else hits
 
 

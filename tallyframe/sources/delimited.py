@@ -11,13 +11,14 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyframe.functions.text import split_fields, strict_int, strip_cr
+from tallyframe.functions.text import split_fields, strict_int, strip_cr, with_struct_columns
 from tallyframe.sources.lines import distinct_lines
 
 
 def with_fields(lines: DataFrame, sep: str = ",") -> DataFrame:
-    """Distinct lines with ``_f``, their fields after one trailing CR is removed."""
-    return distinct_lines(lines).withColumn("_f", split_fields(strip_cr(F.col("line")), sep))
+    """Distinct lines with ``_f``, their fields after one trailing CR is removed (split once per line)."""
+    record = F.struct(split_fields(strip_cr(F.col("line")), sep).alias("_f"))
+    return with_struct_columns(distinct_lines(lines), record, list(lines.columns))
 
 
 def field(i: int):
