@@ -8,10 +8,13 @@ for convergence), never the data.
 
 from __future__ import annotations
 
+import uuid
+from contextlib import contextmanager
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyframe.session import work_dir
+from tallyframe.session import fresh_path, work_dir
 
 
 def _checkpoint(df: DataFrame) -> DataFrame:
@@ -19,6 +22,24 @@ def _checkpoint(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
+@contextmanager
+def bucketed_table(df: DataFrame, key: str, buckets: int, name: str):
+    """``df`` written once as a table bucketed by ``key`` into ``buckets`` buckets.
+
+    Joins of the table on ``key`` with data hash-partitioned into the same number of
+    partitions read each bucket in place, so an iterative job shuffles the table once, not
+    every round. The table's files live in a fresh folder under the work folder; only its
+    catalog entry is dropped on exit.
+    """
+    spark = df.sparkSession
+    table = f"{name}_{uuid.uuid4().hex[:12]}"
+    df.write.bucketBy(buckets, key).sortBy(key).option("path", fresh_path(spark, name)).saveAsTable(table)
+    try:
+        yield spark.table(table)
+    finally:
+        spark.sql(f"DROP TABLE IF EXISTS {table}")
+
+
 def parent_pairs(persons: DataFrame) -> DataFrame:
     """``(child_id, child_name, parent_id, parent_name)``: one row per pair of person rows
     ``(c, p)`` with ``c.parent_id = p.id`` as exact text. Unknown parents give no row."""
@@ -157,54 +178,58 @@ def pagerank(
     dst: str = "dst",
     weight: str = "w",
     damping: float = 0.85,
-    rel_tol: float = 1e-6,
-    max_rounds: int = 500,
-    checkpoint_every: int = 10,
+    rel_tol: float = 1e-5,
+    max_rounds: int = 1000,
+    rounds_per_job: int = 5,
+    partitions: int | None = None,
 ) -> DataFrame:
     """``(node, rank)``: weighted PageRank by power iteration.
 
-    ``r(v) = (1-d)/N + d * (sum over a of r(a) w(a,v) / out(a) + dangling mass / N)``, where
-    nodes without out-edges spread their rank evenly. Each round is one join of ranks with
-    the edge list, one aggregate by target and one small summary (largest relative change
-    and the next dangling mass) read by the driver. It stops when no rank moves by more than
-    ``rel_tol`` of itself; the remaining error is then within ``rel_tol * d / (1 - d)``.
-    Ranks are cached per round and checkpointed every ``checkpoint_every`` rounds.
+    The ranks solve ``r(v) = (1-d)/N + d * (sum over a of r(a) w(a,v) / out(a) + D / N)``,
+    where ``D`` is the rank held by nodes without out-edges. Since ``D`` only adds a multiple
+    of the uniform vector, ``r`` is proportional to the solution ``x`` of
+    ``x(v) = 1/N + d * sum over a of x(a) w(a,v) / out(a)``, which needs no global value per
+    round; the ranks are ``x`` scaled to sum to 1. Rounds run ``rounds_per_job`` at a time in
+    one Spark job, whose last round is compared with the one before; iteration stops when no
+    value moves by more than ``rel_tol`` of itself. The edge list, node list and values are
+    hash-partitioned by node, so a round shuffles only the flow into each target.
     """
-    nodes = edges.select(F.col(src).alias("node")).union(edges.select(F.col(dst).alias("node"))).distinct()
+    spark = edges.sparkSession
+    parts = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     out = edges.groupBy(F.col(src).alias("node")).agg(F.sum(weight).alias("_out"))
-    nodes = _checkpoint(
-        nodes.join(out, "node", "left").select("node", F.col("_out").isNull().alias("_dangling"))
+    node_list = edges.select(F.col(src).alias("node")).union(edges.select(F.col(dst).alias("node"))).distinct()
+    link_list = edges.join(out, edges[src] == out["node"]).select(
+        F.col(src).alias("node"), F.col(dst).alias("to"), (F.col(weight) / F.col("_out")).alias("p")
     )
+    with bucketed_table(node_list, "node", parts, "pagerank_nodes") as nodes, bucketed_table(
+        link_list, "node", parts, "pagerank_links"
+    ) as links:
+        return _power_iteration(nodes, links, damping, rel_tol, max_rounds, rounds_per_job)
+
+
+def _power_iteration(
+    nodes: DataFrame, links: DataFrame, damping: float, rel_tol: float, max_rounds: int, rounds_per_job: int
+) -> DataFrame:
     n = nodes.count()
-    links = _checkpoint(
-        edges.join(out, edges[src] == out["node"]).select(
-            F.col(src).alias("node"), F.col(dst).alias("to"), (F.col(weight) / F.col("_out")).alias("p")
-        )
-    )
-    ranks = nodes.withColumn("rank", F.lit(1.0 / n))
-    dangling = ranks.where("_dangling").agg(F.sum("rank")).first()[0] or 0.0
-    for round_no in range(1, max_rounds + 1):
-        base = (1.0 - damping) / n + damping * dangling / n
-        inflow = (
-            links.join(ranks.select("node", "rank"), "node")
-            .groupBy(F.col("to").alias("node"))
-            .agg(F.sum(F.col("rank") * F.col("p")).alias("_in"))
-        )
-        new = nodes.join(inflow, "node", "left").select(
-            "node", "_dangling", (F.lit(base) + damping * F.coalesce(F.col("_in"), F.lit(0.0))).alias("rank")
-        )
-        new = _checkpoint(new) if round_no % checkpoint_every == 0 else new.cache()
-        summary = (
-            new.join(ranks.select("node", F.col("rank").alias("_old")), "node")
-            .agg(
-                F.max(F.abs(F.col("rank") - F.col("_old")) / F.col("rank")).alias("change"),
-                F.sum(F.when(F.col("_dangling"), F.col("rank")).otherwise(0.0)).alias("dangling"),
-            )
-            .first()
-        )
-        ranks.unpersist()
-        ranks = new
-        dangling = summary["dangling"] or 0.0
-        if summary["change"] < rel_tol:
+
+    def step(x: DataFrame, keep_before: bool = False) -> DataFrame:
+        inflow = links.join(x, "node").groupBy(F.col("to").alias("node")).agg(F.sum(F.col("x") * F.col("p")).alias("_in"))
+        new = F.lit(1.0 / n) + damping * F.coalesce(F.col("_in"), F.lit(0.0))
+        if keep_before:
+            # x is partitioned by node like nodes, so carrying it along adds no shuffle.
+            return x.join(inflow, "node", "left").select("node", F.col("x").alias("_before"), new.alias("x"))
+        return nodes.join(inflow, "node", "left").select("node", new.alias("x"))
+
+    x = nodes.withColumn("x", F.lit(1.0 / n))
+    done = 0
+    while done < max_rounds:
+        for _ in range(rounds_per_job - 1):
+            x = step(x)
+        pair = _checkpoint(step(x, keep_before=True))
+        done += rounds_per_job
+        change = pair.agg(F.max(F.abs(F.col("x") - F.col("_before")) / F.col("x"))).first()[0]
+        x = pair.select("node", "x")
+        if change is None or change < rel_tol:
             break
-    return ranks.select("node", "rank")
+    total = x.agg(F.sum("x")).first()[0]
+    return _checkpoint(x.select("node", (F.col("x") / F.lit(total)).alias("rank")))
