@@ -101,3 +101,24 @@ def global_max(df: DataFrame, col: str) -> DataFrame:
 def secondary_sort(df: DataFrame, key: str, order_by: Sequence[str]) -> DataFrame:
     """Each key's rows together in one partition, ordered by ``order_by`` within the key."""
     return df.repartition(key).sortWithinPartitions(key, *order_by)
+
+
+def distinct_rows(df: DataFrame, cols: Sequence[str] | None = None) -> DataFrame:
+    """Each distinct record once (over ``cols``, or all columns)."""
+    return (df.select(*cols) if cols else df).distinct()
+
+
+def chained_filter_sum(
+    df: DataFrame, key: str, value: str, cap: int = 10000, below: int = 100, key_len_below: int = 3
+) -> DataFrame:
+    """``(key, total)``: values at most ``cap``, then below ``below``, summed per exact key as
+    BIGINT; keys kept when their length, trimmed of U+0000..U+0020 at both ends, is under
+    ``key_len_below``. The output shows the untrimmed key.
+
+    Written as four steps; Catalyst merges the two value filters and moves the key filter
+    below the aggregate, so rejected keys are dropped before the shuffle.
+    """
+    kept = df.where(F.col(value) <= cap).where(F.col(value) < below)
+    sums = kept.groupBy(key).agg(F.sum(F.col(value).cast("bigint")).alias("total"))
+    trimmed = F.regexp_replace(F.col(key), "^[\\x00-\\x20]+|[\\x00-\\x20]+\\z", "")
+    return sums.where(F.length(trimmed) < key_len_below)

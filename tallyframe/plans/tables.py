@@ -261,11 +261,8 @@ def chained_filter_sum(
 ) -> DataFrame:
     """Whole job: amounts at most ``cap``, then below ``below``, summed per key; keys whose
     trimmed length is under ``key_len_below`` kept, shown untrimmed; written as text."""
-    rows = amount_rows(spark, tables_dir)
-    kept = rows.where(F.col("amount") <= cap).where(F.col("amount") < below)
-    sums = kept.groupBy("key").agg(F.sum(F.col("amount").cast("bigint")).alias("total"))
-    trimmed = F.regexp_replace(F.col("key"), "^[\\x00-\\x20]+|[\\x00-\\x20]+\\z", "")
-    return _written(sums.where(F.length(trimmed) < key_len_below), spark, "chained_filter_sum")
+    sums = relational.chained_filter_sum(amount_rows(spark, tables_dir), "key", "amount", cap, below, key_len_below)
+    return _written(sums, spark, "chained_filter_sum")
 
 
 CHAINED_FILTER_SUM_SQL = f"""
