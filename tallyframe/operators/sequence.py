@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyframe.functions.wallclock import wall_seconds
-from tallyframe.session import work_dir
+from tallyframe.session import materialize as materialize_table
 
 DEFAULT_TARGET_ROWS = 2_000_000
 DEFAULT_MAX_HOT_KEYS = 64
@@ -53,9 +53,8 @@ class KeyedSequence:
             raise ValueError("order must start with the time column")
         if materialize:
             # The rows are read three times (key sizes, the window, the chunk edges); write
-            # them once to the shared checkpoint folder rather than recompute the input.
-            work_dir(df.sparkSession)
-            df = df.checkpoint(eager=True)
+            # them once to the shared work folder rather than recompute the input.
+            df = materialize_table(df, "sequence_input")
         self.key = key
         self.order = list(order)
         secs = epoch_seconds(time_col)

@@ -219,11 +219,10 @@ def log_quality_by_file(classified: DataFrame) -> DataFrame:
     """``(file, rows, lines, redelivered, parsed, short, bad_time)`` per file.
 
     ``classified`` is every table row with its parse ``status`` (see ``classify_access_lines``).
-    Copies of one ``(file, offset)`` are folded first, then counted per file.
+    Copies of one ``(file, offset)`` are folded first, then counted per file. Copies share
+    their status, so grouping by it as well keeps the fold a hash aggregate.
     """
-    per_line = classified.groupBy("file", "offset").agg(
-        F.count(F.lit(1)).alias("_copies"), F.first("status").alias("status")
-    )
+    per_line = classified.groupBy("file", "offset", "status").agg(F.count(F.lit(1)).alias("_copies"))
     return per_line.groupBy("file").agg(
         F.sum("_copies").cast("bigint").alias("rows"),
         F.count(F.lit(1)).alias("lines"),

@@ -11,7 +11,7 @@ import os
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def work_dir(spark: SparkSession) -> str:
@@ -40,3 +40,15 @@ def fresh_path(spark: SparkSession, name: str) -> str:
 def table_path(tables_dir: str, name: str) -> str:
     """Path of the parquet table ``name`` in a folder of tables."""
     return os.path.join(tables_dir, f"{name}.parquet")
+
+
+def materialize(df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` once as parquet under the work folder and return a scan of it.
+
+    Cuts the lineage like a checkpoint, but the rows are stored compressed and columnar, so
+    later reads prune columns and push filters down; a lost executor re-reads the files.
+    """
+    spark = df.sparkSession
+    path = fresh_path(spark, name)
+    df.write.parquet(path)
+    return spark.read.parquet(path)
