@@ -180,7 +180,7 @@ def pagerank(
     damping: float = 0.85,
     rel_tol: float = 1e-5,
     max_rounds: int = 1000,
-    rounds_per_job: int = 5,
+    rounds_per_job: int = 8,
     partitions: int | None = None,
 ) -> DataFrame:
     """``(node, rank)``: weighted PageRank by power iteration.
@@ -212,24 +212,32 @@ def _power_iteration(
 ) -> DataFrame:
     n = nodes.count()
 
-    def step(x: DataFrame, keep_before: bool = False) -> DataFrame:
+    def step(x: DataFrame, carry: tuple[str, ...] = (), keep_as: str | None = None) -> DataFrame:
         inflow = links.join(x, "node").groupBy(F.col("to").alias("node")).agg(F.sum(F.col("x") * F.col("p")).alias("_in"))
         new = F.lit(1.0 / n) + damping * F.coalesce(F.col("_in"), F.lit(0.0))
-        if keep_before:
-            # x is partitioned by node like nodes, so carrying it along adds no shuffle.
-            return x.join(inflow, "node", "left").select("node", F.col("x").alias("_before"), new.alias("x"))
-        return nodes.join(inflow, "node", "left").select("node", new.alias("x"))
+        if keep_as is None:
+            return nodes.join(inflow, "node", "left").select("node", new.alias("x"))
+        # x is partitioned by node like nodes, so carrying its columns along adds no shuffle.
+        return x.join(inflow, "node", "left").select("node", *carry, F.col("x").alias(keep_as), new.alias("x"))
 
     x = nodes.withColumn("x", F.lit(1.0 / n))
     done = 0
     while done < max_rounds:
-        for _ in range(rounds_per_job - 1):
+        for _ in range(rounds_per_job - 2):
             x = step(x)
-        pair = _checkpoint(step(x, keep_before=True))
+        x = step(x, keep_as="_x1")
+        block = _checkpoint(step(x, carry=("_x1",), keep_as="_x2"))
         done += rounds_per_job
-        change = pair.agg(F.max(F.abs(F.col("x") - F.col("_before")) / F.col("x"))).first()[0]
-        x = pair.select("node", "x")
+        change = block.agg(F.max(F.abs(F.col("x") - F.col("_x2")) / F.col("x"))).first()[0]
         if change is None or change < rel_tol:
+            x = block.select("node", "x")
             break
+        # Aitken extrapolation from the last three iterates: where the per-node steps shrink
+        # geometrically (ratio q in (0, 1)), jump ahead by the remaining sum d * q / (1 - q).
+        d1 = F.col("_x2") - F.col("_x1")
+        d2 = F.col("x") - F.col("_x2")
+        q = F.try_divide(d2, d1)
+        jump = F.when((q > 0) & (q < 1), d2 * q / (1 - q)).otherwise(F.lit(0.0))
+        x = block.select("node", (F.col("x") + F.coalesce(jump, F.lit(0.0))).alias("x"))
     total = x.agg(F.sum("x")).first()[0]
     return _checkpoint(x.select("node", (F.col("x") / F.lit(total)).alias("rank")))

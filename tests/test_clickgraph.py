@@ -1,4 +1,7 @@
+import os
+
 import numpy as np
+import pytest
 import pandas as pd
 
 from tallyframe.operators import graph
@@ -40,12 +43,14 @@ def _dense_pagerank(edges: pd.DataFrame, damping: float = 0.85) -> dict:
     return dict(zip(nodes, r))
 
 
-def test_pagerank_matches_dense_solution(spark, sf001):
-    cols, rows = duckdb_rows(weblog.URL_TRANSITION_COUNTS_SQL, sf001)
+@pytest.mark.parametrize("scale", ["sf0.01", "sf0.1"])
+def test_pagerank_matches_dense_solution(spark, data_root, scale):
+    tables = os.path.join(data_root, scale)
+    cols, rows = duckdb_rows(weblog.URL_TRANSITION_COUNTS_SQL, tables)
     edges = pd.DataFrame(rows, columns=cols)
     want = _dense_pagerank(edges)
-    got = {r.url: r.rank for r in clickgraph.url_pagerank(spark, sf001).collect()}
+    got = {r.url: r.rank for r in clickgraph.url_pagerank(spark, tables).collect()}
     assert set(got) == set(want)
     assert abs(sum(got.values()) - 1.0) < 1e-6
     worst = max(abs(got[u] - want[u]) / want[u] for u in want)
-    assert worst < 1e-3
+    assert worst < 1e-4
