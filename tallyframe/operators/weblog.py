@@ -42,6 +42,16 @@ def daily_referrer_hits(hits: DataFrame) -> DataFrame:
     )
 
 
+def daily_status_hits(hits: DataFrame) -> DataFrame:
+    """``(day, status, hits)``: hits per day and HTTP status as written (``status`` field)."""
+    return hits.groupBy("day", "status").agg(F.count(F.lit(1)).alias("hits"))
+
+
+def hourly_page_hits(hits: DataFrame) -> DataFrame:
+    """``(day, hour, url, hits)``: hits per day, wall-clock hour and URL."""
+    return hits.groupBy("day", F.hour("ts").alias("hour"), "url").agg(F.count(F.lit(1)).alias("hits"))
+
+
 def daily_site_summary(hits: DataFrame) -> DataFrame:
     """``(day, hits, visitors, urls)`` for the whole site."""
     return hits.groupBy("day").agg(

@@ -294,3 +294,27 @@ DELIMITED_WRITE_ROUNDTRIP_SQL = f"""
 SELECT strftime(day, '%Y-%m-%d') || chr(9) || coalesce(url, '') || chr(9) || CAST(uv AS VARCHAR) AS line
 FROM ({DAILY_UNIQUE_VISITORS_SQL})
 """
+
+
+def daily_status_hits(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Hits per day and HTTP status: error and redirect rates next to traffic."""
+    return ops.daily_status_hits(parse_access_log(access_lines(spark, tables_dir), keep=("status",)))
+
+
+DAILY_STATUS_HITS_SQL = f"""
+SELECT day, status, count(*) AS hits FROM (
+    SELECT h.day, f[9] AS status FROM {hits_sql()} h
+    JOIN (SELECT DISTINCT file, "offset", {fields_sql(strip_cr_sql('line'), ' ')} AS f FROM access_log) l
+      ON h.file = l.file AND h."offset" = l."offset"
+) GROUP BY day, status
+"""
+
+
+def hourly_page_hits(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Hits per day, hour and URL: the load curve of each page."""
+    return ops.hourly_page_hits(hits(spark, tables_dir))
+
+
+HOURLY_PAGE_HITS_SQL = f"""
+SELECT day, CAST(hour(ts) AS INTEGER) AS hour, url, count(*) AS hits FROM {hits_sql()} GROUP BY day, hour(ts), url
+"""

@@ -24,7 +24,8 @@ MIN_FIELDS = 7
 
 
 def _parsed(lines: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
-    """Lines with ``_n`` (field count), ``ip``, ``ts``, ``url`` and ``referrer``, each line split once."""
+    """Lines with ``_n`` (field count), ``ip``, ``ts``, ``url``, ``status`` and ``referrer``,
+    each line split once."""
 
     def record(f):
         return F.struct(
@@ -32,6 +33,7 @@ def _parsed(lines: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
             F.get(f, 0).alias("ip"),
             parse_stamp(F.get(f, 3)).alias("ts"),
             F.get(f, 6).alias("url"),
+            F.get(f, 8).alias("status"),
             unquote(F.get(f, 10)).alias("referrer"),
         )
 
@@ -45,9 +47,9 @@ def parse_access_log(lines: DataFrame, dedup: bool = True, keep: tuple[str, ...]
     With ``dedup`` each ``(file, offset)`` gives at most one hit; the duplicates are removed
     after parsing, so the shuffle carries the narrow parsed columns rather than whole lines.
     Reports that only count distinct values may pass ``dedup=False`` and skip that shuffle.
-    Columns named in ``keep`` (computed from the line) are carried along.
+    Columns named in ``keep`` are carried along: columns of ``lines``, or ``status`` (field 8).
     """
-    p = _parsed(lines, keep).where((F.col("_n") >= MIN_FIELDS) & F.col("ts").isNotNull())
+    p = _parsed(lines, tuple(k for k in keep if k != "status")).where((F.col("_n") >= MIN_FIELDS) & F.col("ts").isNotNull())
     hits = p.select("file", "offset", "ip", "ts", F.col("ts").cast("date").alias("day"), "url", "referrer", *keep)
     return distinct_lines(hits) if dedup else hits
 

@@ -24,6 +24,8 @@ CASES = [
     ("visitor_sessions", weblog.visitor_sessions, weblog.VISITOR_SESSIONS_SQL),
     ("late_log_lines", weblog.late_log_lines, weblog.LATE_LOG_LINES_SQL),
     ("delimited_write_roundtrip", weblog.delimited_write_roundtrip, weblog.DELIMITED_WRITE_ROUNDTRIP_SQL),
+    ("daily_status_hits", weblog.daily_status_hits, weblog.DAILY_STATUS_HITS_SQL),
+    ("hourly_page_hits", weblog.hourly_page_hits, weblog.HOURLY_PAGE_HITS_SQL),
 ]
 
 
