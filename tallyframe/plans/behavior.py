@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tallyframe.operators import behavior
 from tallyframe.operators import weblog as ops
 from tallyframe.plans import weblog
+from tallyframe.session import materialize
 from tallyframe.sources.access_log import parse_access_log
 
 
@@ -18,9 +19,10 @@ def hits_with_agent(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def profiles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per-client behaviour profiles, stored once: k-means and the flags read them repeatedly."""
     hits = hits_with_agent(spark, tables_dir)
     pairs = ops.page_transitions(hits.select("ip", "ts", "url"))
-    return behavior.client_profiles(hits, pairs)
+    return materialize(behavior.client_profiles(hits, pairs), "client_profiles")
 
 
 def bot_client_detection(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -10,16 +10,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyframe.operators import graph, relational
+from tallyframe.plans.output import written_report
 from tallyframe.plans.sql_common import fields_sql, strict_int_sql, strip_cr_sql
-from tallyframe.session import fresh_path, table_path
+from tallyframe.session import fresh_path, materialize, table_path
 from tallyframe.sinks.text import write_delimited
 from tallyframe.sources.delimited import field, integer_lines, read_delimited, with_fields
 from tallyframe.sources.lines import distinct_lines, read_line_table, tag_by_file_name
 
 
 def _written(df: DataFrame, spark: SparkSession, name: str, sep: str = "\t") -> DataFrame:
-    write_delimited(df, fresh_path(spark, name), sep)
-    return df
+    return written_report(df, spark, name, sep)
 
 
 # ---- persons -----------------------------------------------------------------------------
@@ -189,7 +189,9 @@ NUMBERS_ABOVE_THRESHOLD_SQL = f"SELECT value FROM {NUMBERS_SQL} WHERE value > 3"
 
 def numbers_sorted(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Whole job: all integer lines in ascending numeric order across the output, written as text."""
-    return _written(relational.sort_values(numbers(spark, tables_dir), "value"), spark, "numbers_sorted")
+    values = materialize(numbers(spark, tables_dir), "numbers")
+    write_delimited(relational.sort_values(values, "value"), fresh_path(spark, "numbers_sorted"))
+    return relational.sort_values(values, "value")
 
 
 NUMBERS_SORTED_SQL = f"SELECT value FROM {NUMBERS_SQL} ORDER BY value"

@@ -13,8 +13,9 @@ from tallyframe.functions.text import strip_cr
 from tallyframe.operators import relational
 from tallyframe.operators import text as ops
 from tallyframe.plans.sql_common import fields_sql, strip_cr_sql
-from tallyframe.session import fresh_path, table_path
-from tallyframe.sinks.text import initial_bucket, write_by_initial, write_delimited
+from tallyframe.plans.output import written_report
+from tallyframe.session import fresh_path, materialize, table_path
+from tallyframe.sinks.text import initial_bucket, write_by_initial
 from tallyframe.sources.lines import distinct_lines, read_line_table
 
 SOURCES = {"src_a": "corpus/src_a/", "src_b": "corpus/src_b/"}
@@ -32,8 +33,7 @@ def source_lines(spark: SparkSession, tables_dir: str, source: str) -> DataFrame
 
 
 def _written(df: DataFrame, spark: SparkSession, name: str, sep: str = "\t") -> DataFrame:
-    write_delimited(df, fresh_path(spark, name), sep)
-    return df
+    return written_report(df, spark, name, sep)
 
 
 LINES_SQL = '(SELECT DISTINCT file, "offset", line FROM text_lines)'
@@ -79,7 +79,7 @@ WORD_COUNT_SQL = f"SELECT word, count(*) AS n FROM {TOKENS_SQL} GROUP BY word"
 
 def word_count_by_initial(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Whole job: word counts filed into one folder per initial, ``a`` to ``z`` and ``other``."""
-    counts = ops.word_count(corpus(spark, tables_dir))
+    counts = materialize(ops.word_count(corpus(spark, tables_dir)), "word_count_table")
     write_by_initial(counts, "word", fresh_path(spark, "word_count_by_initial"))
     return counts.select(initial_bucket("word").alias("bucket"), "word", "n")
 

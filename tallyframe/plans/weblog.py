@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tallyframe.operators import weblog as ops
 from tallyframe.plans.sql_common import fields_sql, hits_sql, strip_cr_sql
+from tallyframe.plans.output import written_report
 from tallyframe.session import fresh_path
 from tallyframe.sinks.text import write_delimited
 from tallyframe.sources.access_log import bad_access_lines, classify_access_lines, parse_access_log
@@ -46,9 +47,8 @@ REDELIVERED_LINE_DEDUP_SQL = 'SELECT DISTINCT file, "offset", line FROM access_l
 
 
 def report_job(report: DataFrame, spark: SparkSession, name: str) -> DataFrame:
-    """Write a report as tab-separated text in a fresh folder and return the report."""
-    write_delimited(report, fresh_path(spark, name))
-    return report
+    """Write a report as tab-separated text in a fresh folder and return the stored report."""
+    return written_report(report, spark, name)
 
 
 def daily_unique_visitors_report(spark: SparkSession, tables_dir: str) -> DataFrame:

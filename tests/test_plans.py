@@ -24,13 +24,23 @@ def test_number_scan_prunes_columns(spark, sf001):
 
 
 def test_lexicon_lookup_is_broadcast(spark, sf001):
-    plan = _plan(text.word_lexicon_lookup(spark, sf001))
-    assert "BroadcastHashJoin" in plan or "BroadcastExchange" in plan
+    from tallyframe.operators import relational
+    from tallyframe.operators import text as text_ops
+
+    counts = text_ops.word_count(text.corpus(spark, sf001))
+    lexicon = spark.read.parquet(f"{sf001}/lexicon.parquet")
+    plan = _plan(relational.broadcast_lookup(counts, lexicon, "word"))
+    assert "BroadcastHashJoin" in plan
+    # Over the bound no hint is given; the planner still decides from its own size estimate.
+    hinted = relational.broadcast_lookup(counts, lexicon, "word", max_rows=10)
+    assert "broadcast" not in hinted._jdf.queryExecution().analyzed().toString().lower()
 
 
 def test_filters_reach_the_aggregate_input(spark, sf001):
     # The key-length filter of the chained job is applied before the per-key shuffle.
-    df = tables.chained_filter_sum(spark, sf001)
+    from tallyframe.operators import relational
+
+    df = relational.chained_filter_sum(tables.amount_rows(spark, sf001), "key", "amount")
     optimized = df._jdf.queryExecution().optimizedPlan().toString()
     agg_at = optimized.find("Aggregate")
     assert agg_at >= 0 and "length" in optimized[agg_at:]
