@@ -7,7 +7,10 @@ first checks the side table's row count against a bound.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+
+import numpy as np
+import pandas as pd
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -25,13 +28,26 @@ def sort_values(df: DataFrame, col: str) -> DataFrame:
     return df.orderBy(F.asc(col))
 
 
+def _top_distinct(batches: Iterator[pd.DataFrame], col: str, k: int) -> Iterator[pd.DataFrame]:
+    best = None
+    for batch in batches:
+        values = batch[col].dropna().to_numpy()
+        merged = values if best is None else np.concatenate([best, values])
+        best = np.unique(merged)[-k:]
+    if best is not None:
+        yield pd.DataFrame({col: best})
+
+
 def top_k_distinct(df: DataFrame, col: str, k: int = 3) -> DataFrame:
     """``(rank, col)``: the ``k`` largest distinct non-NULL values, in descending order.
 
-    Each partition first reduces to its distinct values, and only the final top-k step
-    sees one row per distinct value.
+    Every partition first keeps only its own ``k`` largest distinct values, so at most ``k``
+    rows per partition reach the final, single top-k step, however many distinct values or
+    repeats the input holds.
     """
-    top = df.select(col).where(F.col(col).isNotNull()).distinct().orderBy(F.desc(col)).limit(k)
+    schema = df.select(col).schema
+    local = df.select(col).mapInPandas(lambda it: _top_distinct(it, col, k), schema)
+    top = local.distinct().orderBy(F.desc(col)).limit(k)
     rank = F.row_number().over(Window.orderBy(F.desc(col))).cast("int")
     return top.select(rank.alias("rank"), col).orderBy("rank")
 

@@ -92,3 +92,13 @@ def test_random_vectors_layout(spark):
     assert again == rows
     whole = random_vectors(spark, n=1000, chunks=7)
     assert whole.select(F.sum(F.size("values"))).first()[0] == 1000
+
+
+def test_top_k_distinct_with_heavy_repeats(spark):
+    # Made-up input: the largest value repeated far more than k times in every partition.
+    values = [100] * 5000 + [7, 99, 98, 98, 1, None] * 50
+    df = spark.createDataFrame([(v,) for v in values], "value int").repartition(6)
+    got = [(r.rank, r.value) for r in relational.top_k_distinct(df, "value", 3).collect()]
+    assert got == [(1, 100), (2, 99), (3, 98)]
+    few = spark.createDataFrame([(5,), (5,)], "value int")
+    assert [(r.rank, r.value) for r in relational.top_k_distinct(few, "value", 3).collect()] == [(1, 5)]

@@ -39,3 +39,31 @@ CASES = [
 def test_matches_sql(spark, sf001, odd, name, job, sql):
     for tables_dir in (sf001, odd):
         same_rows(job(spark, tables_dir), sql, tables_dir)
+
+
+def test_numbers_sorted_output_order(spark, sf001):
+    values = [r.value for r in tables.numbers_sorted(spark, sf001).collect()]
+    assert values == sorted(values) and len(values) > 100
+
+
+def test_top3_rank_order(spark, sf001):
+    rows = tables.top3_distinct_numbers(spark, sf001).collect()
+    assert [r.rank for r in rows] == [1, 2, 3]
+    assert rows[0].value > rows[1].value > rows[2].value
+
+
+def test_word_count_by_initial_folders(spark, sf001):
+    import glob
+    import os
+
+    from tallyframe.session import work_dir
+
+    before = set(glob.glob(f"{work_dir(spark)}/word_count_by_initial-*"))
+    rows = text.word_count_by_initial(spark, sf001).collect()
+    (out,) = set(glob.glob(f"{work_dir(spark)}/word_count_by_initial-*")) - before
+    folders = sorted(d for d in os.listdir(out) if d.startswith("bucket="))
+    assert set(folders) <= {f"bucket={c}" for c in "abcdefghijklmnopqrstuvwxyz"} | {"bucket=other"}
+    written = spark.read.text(out).collect()
+    assert len(written) == len(rows)
+    by_bucket = {(r.bucket, f"{r.word},{r.n}") for r in rows}
+    assert {(r.bucket, r.value) for r in written} == by_bucket
