@@ -1,4 +1,4 @@
-"""SQL fragments shared by the reference SQL of the jobs (DuckDB dialect)."""
+"""SQL fragments shared by the SQL statements that check the jobs (DuckDB dialect)."""
 
 from tallyframe.functions.logstamp import MONTHS
 from tallyframe.functions.text import DIGIT_CHARS, DIGIT_VALUES
