@@ -71,6 +71,14 @@ class KeyedSequence:
                 "_hi",
             )
         )
+        # At most max_hot_keys rows, so the list may come to the driver; without any heavy
+        # key the rows keep one chunk per key and the edge steps below are skipped.
+        hot_rows = hot.collect()
+        self.split = bool(hot_rows)
+        if not self.split:
+            self.rows = df.withColumn("_hot", F.lit(False)).withColumn("_chunk", F.lit(0))
+            return
+        hot = df.sparkSession.createDataFrame(hot_rows, hot.schema)
         chunk = F.floor((secs - F.col("_lo")) * F.col("_parts") / (F.col("_hi") - F.col("_lo") + 1))
         self.rows = (
             df.join(F.broadcast(hot), key, "left")
@@ -96,6 +104,11 @@ class KeyedSequence:
         """
         shift = F.lag if previous else F.lead
         windowed = self.rows.withColumn("_near", shift(F.struct(*carry)).over(self.window))
+        if not self.split:
+            for c in carry:
+                windowed = windowed.withColumn(prefix + c, F.col("_near")[c])
+            self.rows = windowed.drop("_near")
+            return self
         edge = F.struct(self._order_struct().alias("o"), F.struct(*carry).alias("c"))
         edges = (
             windowed.where("_hot")
@@ -115,6 +128,9 @@ class KeyedSequence:
         """Add ``name``: the last non-NULL ``value`` at or before each row of its key."""
         frame = self.window.rowsBetween(Window.unboundedPreceding, Window.currentRow)
         windowed = self.rows.withColumn("_near", F.last(value, ignorenulls=True).over(frame))
+        if not self.split:
+            self.rows = windowed.withColumnRenamed("_near", name)
+            return self
         tagged = F.when(
             F.col(value).isNotNull(), F.struct(self._order_struct().alias("o"), F.col(value).alias("v"))
         )

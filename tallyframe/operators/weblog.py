@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from tallyframe.functions.wallclock import gap_millis
 from tallyframe.functions.wallclock import gap_seconds as gap_secs
+from tallyframe.operators.relational import secondary_sort
 from tallyframe.operators.sequence import (
     DEFAULT_MAX_CHUNKS,
     DEFAULT_MAX_HOT_KEYS,
@@ -201,7 +202,7 @@ def visitor_sessions(
 def visitor_hits_ordered(hits: DataFrame) -> DataFrame:
     """Hits laid out so each client's rows are contiguous in one partition, ordered by
     ``(ts, url, file, offset)``: the input of a per-client scan that reads partitions in order."""
-    return hits.repartition("ip").sortWithinPartitions("ip", "ts", "url", "file", "offset")
+    return secondary_sort(hits, "ip", ["ts", "url", "file", "offset"])
 
 
 def late_log_lines(hits: DataFrame) -> DataFrame:

@@ -102,3 +102,18 @@ def test_top_k_distinct_with_heavy_repeats(spark):
     assert got == [(1, 100), (2, 99), (3, 98)]
     few = spark.createDataFrame([(5,), (5,)], "value int")
     assert [(r.rank, r.value) for r in relational.top_k_distinct(few, "value", 3).collect()] == [(1, 5)]
+
+
+def test_read_text_files_and_tags(spark, tmp_path):
+    from tallyframe.sources.lines import read_text_files, tag_by_file_name
+
+    # Made-up files in two folders, read back through one glob.
+    (tmp_path / "x").mkdir()
+    (tmp_path / "y").mkdir()
+    (tmp_path / "x" / "students-01.csv").write_text("1,zhang,2\n3,li,2\n")
+    (tmp_path / "y" / "teachers.csv").write_text("2,zhao\n")
+    lines = read_text_files(spark, str(tmp_path / "*" / "*.csv"))
+    tagged = tag_by_file_name(lines, [("students", "student"), ("teachers", "teacher")])
+    got = sorted((r.line, r.tag) for r in tagged.collect())
+    assert got == [("1,zhang,2", "student"), ("2,zhao", "teacher"), ("3,li,2", "student")]
+    assert all(r.file.endswith(".csv") for r in lines.collect())
