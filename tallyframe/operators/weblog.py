@@ -53,6 +53,23 @@ def hourly_page_hits(hits: DataFrame) -> DataFrame:
     return hits.groupBy("day", F.hour("ts").alias("hour"), "url").agg(F.count(F.lit(1)).alias("hits"))
 
 
+# Scheme and host of an absolute URL: the host is everything up to the next / ? # or :.
+REFERRER_HOST_PATTERN = "^[A-Za-z][A-Za-z0-9+.-]*://([^/?#:]*)"
+
+
+def referrer_host_hits(hits: DataFrame, own_host: str | None = None) -> DataFrame:
+    """``(day, host, hits)``: hits per day and referring host, lower-cased.
+
+    Referrers that are not absolute URLs (``-`` included) and, when ``own_host`` is given,
+    the site's own pages are left out, so the report shows where visitors came from.
+    """
+    host = F.lower(F.regexp_extract(F.col("referrer"), REFERRER_HOST_PATTERN, 1))
+    refs = hits.select("day", host.alias("host")).where(F.col("host") != "")
+    if own_host:
+        refs = refs.where(F.col("host") != own_host.lower())
+    return refs.groupBy("day", "host").agg(F.count(F.lit(1)).alias("hits"))
+
+
 def daily_site_summary(hits: DataFrame) -> DataFrame:
     """``(day, hits, visitors, urls)`` for the whole site."""
     return hits.groupBy("day").agg(

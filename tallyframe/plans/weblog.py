@@ -318,3 +318,19 @@ def hourly_page_hits(spark: SparkSession, tables_dir: str) -> DataFrame:
 HOURLY_PAGE_HITS_SQL = f"""
 SELECT day, CAST(hour(ts) AS INTEGER) AS hour, url, count(*) AS hits FROM {hits_sql()} GROUP BY day, hour(ts), url
 """
+
+
+SITE_HOST = "www.shop.example"
+
+
+def referrer_domain_hits(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Hits per day and external referring host: which search engines and blogs send visitors."""
+    return ops.referrer_host_hits(hits(spark, tables_dir), own_host=SITE_HOST)
+
+
+REFERRER_DOMAIN_HITS_SQL = f"""
+SELECT day, host, count(*) AS hits FROM (
+    SELECT day, lower(regexp_extract(referrer, '^[A-Za-z][A-Za-z0-9+.-]*://([^/?#:]*)', 1)) AS host
+    FROM {hits_sql()} WHERE referrer IS NOT NULL
+) WHERE host <> '' AND host <> '{SITE_HOST}' GROUP BY day, host
+"""

@@ -26,6 +26,7 @@ CASES = [
     ("delimited_write_roundtrip", weblog.delimited_write_roundtrip, weblog.DELIMITED_WRITE_ROUNDTRIP_SQL),
     ("daily_status_hits", weblog.daily_status_hits, weblog.DAILY_STATUS_HITS_SQL),
     ("hourly_page_hits", weblog.hourly_page_hits, weblog.HOURLY_PAGE_HITS_SQL),
+    ("referrer_domain_hits", weblog.referrer_domain_hits, weblog.REFERRER_DOMAIN_HITS_SQL),
 ]
 
 
