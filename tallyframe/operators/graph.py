@@ -23,7 +23,7 @@ def _checkpoint(df: DataFrame) -> DataFrame:
 
 
 @contextmanager
-def bucketed_table(df: DataFrame, key: str, buckets: int, name: str):
+def bucketed_table(df: DataFrame, key: str | list[str], buckets: int, name: str):
     """``df`` written once as a table bucketed by ``key`` into ``buckets`` buckets.
 
     Joins of the table on ``key`` with data hash-partitioned into the same number of
@@ -32,8 +32,9 @@ def bucketed_table(df: DataFrame, key: str, buckets: int, name: str):
     catalog entry is dropped on exit.
     """
     spark = df.sparkSession
+    keys = [key] if isinstance(key, str) else list(key)
     table = f"{name}_{uuid.uuid4().hex[:12]}"
-    df.write.bucketBy(buckets, key).sortBy(key).option("path", fresh_path(spark, name)).saveAsTable(table)
+    df.write.bucketBy(buckets, *keys).sortBy(*keys).option("path", fresh_path(spark, name)).saveAsTable(table)
     try:
         yield spark.table(table)
     finally:
@@ -182,6 +183,8 @@ def pagerank(
     max_rounds: int = 1000,
     rounds_per_job: int = 8,
     partitions: int | None = None,
+    hot_out_edges: int = 1_000_000,
+    max_hot_nodes: int = 64,
 ) -> DataFrame:
     """``(node, rank)``: weighted PageRank by power iteration.
 
@@ -190,30 +193,65 @@ def pagerank(
     of the uniform vector, ``r`` is proportional to the solution ``x`` of
     ``x(v) = 1/N + d * sum over a of x(a) w(a,v) / out(a)``, which needs no global value per
     round; the ranks are ``x`` scaled to sum to 1. Rounds run ``rounds_per_job`` at a time in
-    one Spark job, whose last round is compared with the one before; iteration stops when no
-    value moves by more than ``rel_tol`` of itself. The edge list, node list and values are
-    hash-partitioned by node, so a round shuffles only the flow into each target.
+    one Spark job, the last three iterates of a job give a per-node Aitken extrapolation, and
+    iteration stops when a round moves no value by more than ``rel_tol`` of itself.
+
+    The edge list and node list are stored bucketed by node, so a round reads them in place
+    and shuffles only the flow into each target. The out-edges of the ``max_hot_nodes``
+    heaviest sources above ``hot_out_edges`` edges are salted by target across all buckets
+    and their values repeated per salt, so one source with a huge out-degree is spread over
+    every task; then the node values, never the edges, are shuffled each round.
     """
     spark = edges.sparkSession
     parts = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    out = edges.groupBy(F.col(src).alias("node")).agg(F.sum(weight).alias("_out"))
+    out = edges.groupBy(F.col(src).alias("node")).agg(F.sum(weight).alias("_out"), F.count(F.lit(1)).alias("_deg"))
+    hot = [
+        r["node"]
+        for r in out.where(F.col("_deg") > hot_out_edges)
+        .orderBy(F.desc("_deg"), F.asc("node"))
+        .limit(max_hot_nodes)
+        .select("node")
+        .collect()
+    ]
     node_list = edges.select(F.col(src).alias("node")).union(edges.select(F.col(dst).alias("node"))).distinct()
     link_list = edges.join(out, edges[src] == out["node"]).select(
         F.col(src).alias("node"), F.col(dst).alias("to"), (F.col(weight) / F.col("_out")).alias("p")
     )
+    salts = None
+    link_keys: list[str] = ["node"]
+    if hot:
+        # A heavy source's edges get one of `parts` salts by target, so they fill every
+        # bucket; its value is repeated for each salt through a broadcast of at most
+        # max_hot_nodes * parts rows.
+        salt = F.when(F.col("node").isin(hot), F.pmod(F.xxhash64("to"), F.lit(parts))).otherwise(F.lit(0))
+        link_list = link_list.withColumn("salt", salt.cast("int"))
+        salts = spark.createDataFrame([(h, i) for h in hot for i in range(parts)], ["node", "salt"])
+        salts = salts.select(F.col("node").cast(edges.schema[src].dataType), F.col("salt").cast("int"))
+        link_keys = ["node", "salt"]
     with bucketed_table(node_list, "node", parts, "pagerank_nodes") as nodes, bucketed_table(
-        link_list, "node", parts, "pagerank_links"
+        link_list, link_keys, parts, "pagerank_links"
     ) as links:
-        return _power_iteration(nodes, links, damping, rel_tol, max_rounds, rounds_per_job)
+        return _power_iteration(nodes, links, salts, damping, rel_tol, max_rounds, rounds_per_job)
 
 
 def _power_iteration(
-    nodes: DataFrame, links: DataFrame, damping: float, rel_tol: float, max_rounds: int, rounds_per_job: int
+    nodes: DataFrame,
+    links: DataFrame,
+    salts: DataFrame | None,
+    damping: float,
+    rel_tol: float,
+    max_rounds: int,
+    rounds_per_job: int,
 ) -> DataFrame:
     n = nodes.count()
 
     def step(x: DataFrame, carry: tuple[str, ...] = (), keep_as: str | None = None) -> DataFrame:
-        inflow = links.join(x, "node").groupBy(F.col("to").alias("node")).agg(F.sum(F.col("x") * F.col("p")).alias("_in"))
+        if salts is None:
+            flow = links.join(x, "node")
+        else:
+            spread = x.join(F.broadcast(salts), "node", "left").withColumn("salt", F.coalesce("salt", F.lit(0)))
+            flow = links.join(spread, ["node", "salt"])
+        inflow = flow.groupBy(F.col("to").alias("node")).agg(F.sum(F.col("x") * F.col("p")).alias("_in"))
         new = F.lit(1.0 / n) + damping * F.coalesce(F.col("_in"), F.lit(0.0))
         if keep_as is None:
             return nodes.join(inflow, "node", "left").select("node", new.alias("x"))

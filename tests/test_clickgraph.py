@@ -54,3 +54,11 @@ def test_pagerank_matches_dense_solution(spark, data_root, scale):
     assert abs(sum(got.values()) - 1.0) < 1e-6
     worst = max(abs(got[u] - want[u]) / want[u] for u in want)
     assert worst < 1e-4
+
+
+def test_pagerank_with_split_heavy_sources(spark, sf001):
+    edges = clickgraph.ops.url_transition_counts(weblog.pairs(spark, sf001))
+    plain = {r.node: r.rank for r in graph.pagerank(edges, src="url", dst="next_url", weight="n").collect()}
+    split = {r.node: r.rank for r in graph.pagerank(edges, src="url", dst="next_url", weight="n", hot_out_edges=20, max_hot_nodes=5).collect()}
+    assert set(plain) == set(split)
+    assert max(abs(plain[u] - split[u]) / plain[u] for u in plain) < 1e-4
