@@ -14,7 +14,7 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyframe.session import fresh_path, work_dir
+from tallyframe.session import fresh_path, shuffle_partitions, work_dir
 
 
 def _checkpoint(df: DataFrame) -> DataFrame:
@@ -203,7 +203,7 @@ def pagerank(
     every task; then the node values, never the edges, are shuffled each round.
     """
     spark = edges.sparkSession
-    parts = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    parts = partitions or shuffle_partitions(spark)
     out = edges.groupBy(F.col(src).alias("node")).agg(F.sum(weight).alias("_out"), F.count(F.lit(1)).alias("_deg"))
     hot = [
         r["node"]

@@ -38,7 +38,9 @@ def approx_top_urls(spark: SparkSession, tables_dir: str) -> DataFrame:
 def approx_dwell_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
     """``(url, pairs, p50_ms, p90_ms)``: median and 90th percentile of the gap to the next hit."""
     gaps = weblog.pairs(spark, tables_dir).select("url", gap_ms().alias("gap_ms"))
-    return sketches.approx_quantiles(gaps, "url", "gap_ms", {"p50_ms": 0.5, "p90_ms": 0.9}, "pairs")
+    # Rank error at most n / 1000: ten times inside the 1% the report allows, with summaries
+    # a tenth the size of the default accuracy's.
+    return sketches.approx_quantiles(gaps, "url", "gap_ms", {"p50_ms": 0.5, "p90_ms": 0.9}, "pairs", accuracy=1000)
 
 
 def approx_distinct_words(spark: SparkSession, tables_dir: str) -> DataFrame:
