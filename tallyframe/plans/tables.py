@@ -14,7 +14,7 @@ from tallyframe.plans.output import written_report
 from tallyframe.plans.sql_common import fields_sql, strict_int_sql, strip_cr_sql
 from tallyframe.session import fresh_path, materialize, table_path
 from tallyframe.sinks.text import write_delimited
-from tallyframe.sources.delimited import field, integer_lines, read_delimited, with_fields
+from tallyframe.sources.delimited import field, integer_lines, non_integer_lines, read_delimited, with_fields
 from tallyframe.sources.lines import distinct_lines, read_line_table, tag_by_file_name
 
 
@@ -198,8 +198,11 @@ NUMBERS_SORTED_SQL = f"SELECT value FROM {NUMBERS_SQL} ORDER BY value"
 
 
 def top3_distinct_numbers(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The three largest distinct integers, in rank order; bad lines skipped."""
-    return relational.top_k_distinct(numbers(spark, tables_dir), "value", 3)
+    """The three largest distinct integers, in rank order; lines that are not integers are
+    skipped and logged to a text folder with their file and offset."""
+    lines = read_line_table(spark, tables_dir, "number_lines")
+    _written(non_integer_lines(lines), spark, "top3_distinct_numbers_skipped")
+    return relational.top_k_distinct(integer_lines(lines), "value", 3)
 
 
 TOP3_DISTINCT_NUMBERS_SQL = f"""

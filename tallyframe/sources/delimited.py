@@ -59,3 +59,8 @@ def integer_lines(lines: DataFrame) -> DataFrame:
     """``(value INT)`` for every distinct line that is a strict 32-bit integer."""
     values = distinct_lines(lines).select(strict_int(strip_cr(F.col("line"))).alias("value"))
     return values.where(F.col("value").isNotNull())
+
+
+def non_integer_lines(lines: DataFrame) -> DataFrame:
+    """``(file, offset, line)`` of every distinct line that is not a strict 32-bit integer."""
+    return distinct_lines(lines).where(strict_int(strip_cr(F.col("line"))).isNull()).select("file", "offset", "line")

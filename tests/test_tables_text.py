@@ -67,3 +67,18 @@ def test_word_count_by_initial_folders(spark, sf001):
     assert len(written) == len(rows)
     by_bucket = {(r.bucket, f"{r.word},{r.n}") for r in rows}
     assert {(r.bucket, r.value) for r in written} == by_bucket
+
+
+def test_skipped_number_lines_are_logged(spark, sf001):
+    import glob
+
+    from tallyframe.session import work_dir
+
+    before = set(glob.glob(f"{work_dir(spark)}/top3_distinct_numbers_skipped-*"))
+    tables.top3_distinct_numbers(spark, sf001)
+    (out,) = set(glob.glob(f"{work_dir(spark)}/top3_distinct_numbers_skipped-*")) - before
+    logged = spark.read.option("lineSep", "\n").text(out).count()
+    sql = f'SELECT count(*) FROM (SELECT DISTINCT file, "offset", line FROM number_lines) WHERE {tables.strict_int_sql(tables.strip_cr_sql("line"))} IS NULL'
+    from tests.oracle import duckdb_rows
+
+    assert logged == duckdb_rows(sql, sf001)[1][0][0] > 0
