@@ -121,17 +121,18 @@ def page_transitions(
     target_rows: int = DEFAULT_TARGET_ROWS,
     max_hot_keys: int = DEFAULT_MAX_HOT_KEYS,
     max_chunks: int = DEFAULT_MAX_CHUNKS,
+    keep: tuple[str, ...] = (),
 ) -> DataFrame:
     """``(ip, ts, url, next_ts, next_url)``: each hit paired with the same client's next hit.
 
     Hits are ordered per client by ``(ts, url)``; a client's last hit has no pair. Pairs cross
-    midnight and have no gap limit.
+    midnight and have no gap limit. Columns in ``keep`` are carried along from the earlier hit.
     """
     seq = KeyedSequence(
-        hits.select("ip", "ts", "url"), "ip", ["ts", "url"], "ts", target_rows, max_hot_keys, max_chunks
+        hits.select("ip", "ts", "url", *keep), "ip", ["ts", "url"], "ts", target_rows, max_hot_keys, max_chunks
     )
     pairs = seq.with_neighbor(["ts", "url"], "next_").result()
-    return pairs.where(F.col("next_ts").isNotNull()).select("ip", "ts", "url", "next_ts", "next_url")
+    return pairs.where(F.col("next_ts").isNotNull()).select("ip", "ts", "url", "next_ts", "next_url", *keep)
 
 
 def gap_ms(start: str = "ts", end: str = "next_ts"):

@@ -13,7 +13,7 @@ row per key, which ``latest_rows`` reads.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tallyframe.functions.text import field_count, strip_cr, tokens
@@ -128,13 +128,53 @@ def ingested_quarantine(spark: SparkSession, out: str) -> DataFrame:
 
 def _dwell_batch(spark: SparkSession, out: str):
     def write(batch: DataFrame, batch_id: int) -> None:
-        hits = parse_access_log(batch, dedup=False).select("ip", "ts", "url")
-        hits.write.mode("overwrite").parquet(f"{out}/hits/batch_id={batch_id}")
-        touched = hits.select("ip").distinct()
-        history = spark.read.parquet(f"{out}/hits").where(F.col("batch_id") <= batch_id)
-        history = history.select("ip", "ts", "url").join(touched, "ip", "left_semi")
-        dwell = ops.daily_dwell(ops.page_transitions(history))
+        fresh = parse_access_log(batch, dedup=False).select("ip", "ts", "url", "day")
+        fresh.write.mode("overwrite").partitionBy("day").parquet(f"{out}/hits/batch_id={batch_id}")
+        fresh = spark.read.parquet(f"{out}/hits").where(F.col("batch_id") == batch_id).drop("batch_id")
+
+        # First hit of every (client, day), kept as a changelog whose minimum is current.
+        first = F.min(F.struct("ts", "url")).alias("first")
+        fresh.groupBy("ip", "day").agg(first).write.mode("overwrite").parquet(f"{out}/days/batch_id={batch_id}")
+        days = (
+            spark.read.parquet(f"{out}/days")
+            .where(F.col("batch_id") <= batch_id)
+            .groupBy("ip", "day")
+            .agg(F.min("first").alias("first"))
+        )
+        # A client's active days in order: each day's dwell needs the first hit of the next.
+        order = Window.partitionBy("ip").orderBy("day")
+        days = days.select(
+            "ip", "day", F.lag("day").over(order).alias("prev_day"),
+            F.lead("day").over(order).alias("next_day"), F.lead("first").over(order).alias("next_first"),
+        )
+        touched = fresh.select("ip", "day").distinct()
+        # A new hit changes its own day and, through the cross-day gap, the previous active day.
+        affected_keys = touched.join(days, ["ip", "day"]).select(
+            F.explode(F.array(F.col("day"), F.col("prev_day"))).alias("day"), "ip"
+        ).where(F.col("day").isNotNull()).distinct()
+        affected = days.join(affected_keys, ["ip", "day"], "left_semi").cache()
+        day_list = [r["day"] for r in affected.select("day").distinct().collect()]
+
+        history = (
+            spark.read.parquet(f"{out}/hits")
+            .where((F.col("batch_id") <= batch_id) & F.col("day").isin(day_list))
+            .select("ip", "ts", "url", "day")
+            .join(affected.select("ip", "day"), ["ip", "day"], "left_semi")
+            .withColumn("_own", F.lit(True))
+        )
+        # The next active day's first hit closes the last gap of an affected day, unless that
+        # day is itself affected and so already in the history.
+        closers = (
+            affected.where(F.col("next_first").isNotNull())
+            .join(affected.select("ip", F.col("day").alias("next_day")), ["ip", "next_day"], "left_anti")
+            .select("ip", F.col("next_first.ts").alias("ts"), F.col("next_first.url").alias("url"),
+                    F.col("next_day").alias("day"), F.lit(False).alias("_own"))
+        )
+        pairs = ops.page_transitions(history.unionByName(closers), keep=("_own",))
+        dwell = ops.daily_dwell(pairs.where("_own"))
+        affected.select("ip", "day").write.mode("overwrite").parquet(f"{out}/touched/batch_id={batch_id}")
         dwell.write.mode("overwrite").parquet(f"{out}/dwell/batch_id={batch_id}")
+        affected.unpersist()
 
     return write
 
@@ -142,16 +182,20 @@ def _dwell_batch(spark: SparkSession, out: str):
 def stream_daily_dwell(spark: SparkSession, source: str, out: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """``(ip, url, day, dwell_ms)`` kept current while lines stream in, out of order.
 
-    Every batch stores its distinct hits, then recomputes the dwell rows of the clients it
-    touched from their whole history, so a late hit splits the gap it falls into. The
-    recomputation uses the skew-safe transitions, so a busy client is still spread over many
-    tasks. The current table holds, for each client, the rows of the latest batch touching it.
+    A batch stores its distinct hits by day and recomputes only the (client, day) groups it
+    can change: the days it adds hits to and, for each, the client's previous active day,
+    whose last gap may now end at a new hit. Those days are read back by partition, and the
+    first hit of the next active day (from a small per-day summary) closes each day's last
+    gap, so a late hit splits the gap it falls into without re-reading a client's history.
+    The current table holds, for each (client, day), the rows of the latest batch that
+    recomputed it.
     """
     lines = distinct_line_stream(spark, source, max_files_per_trigger)
     run_to_end(lines, _dwell_batch(spark, out), f"{out}/_checkpoint", mode="append")
     schema = "ip STRING, url STRING, day DATE, dwell_ms BIGINT"
-    dwell = table_or_empty(spark, f"{out}/dwell", schema + ", batch_id INT")
-    if "batch_id" not in dwell.columns:
+    touched = table_or_empty(spark, f"{out}/touched", "ip STRING, day DATE, batch_id INT")
+    if "batch_id" not in touched.columns:
         return spark.createDataFrame([], schema)
-    last = dwell.groupBy("ip").agg(F.max("batch_id").alias("batch_id"))
-    return dwell.join(last, ["ip", "batch_id"], "left_semi").select("ip", "url", "day", "dwell_ms")
+    last = touched.groupBy("ip", "day").agg(F.max("batch_id").alias("batch_id"))
+    dwell = spark.read.parquet(f"{out}/dwell")
+    return dwell.join(last, ["ip", "day", "batch_id"], "left_semi").select("ip", "url", "day", "dwell_ms")
