@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from tallyframe.functions.text import tokens
 from tallyframe.sources.access_log import HIT_SCHEMA, bad_access_lines, parse_access_log
 from tallyframe.sources.lines import distinct_lines
+from tallyframe.session import materialize
 from tallyframe.streaming.changelog import RunLog, table_or_empty
 
 FILES_SCHEMA = "file STRING"
@@ -71,39 +72,53 @@ def ingested_quarantine(spark: SparkSession, target: str) -> DataFrame:
 UV_KEYS = ["day", "url"]
 
 
-def current_daily_uv(spark: SparkSession, target: str) -> DataFrame:
-    """The current ``(day, url, uv)`` table: the latest committed value of every key."""
+def current_daily_uv(spark: SparkSession, target: str, days: list | None = None) -> DataFrame:
+    """The current ``(day, url, uv)`` table: the latest committed value of every key.
+
+    With ``days``, only those day partitions are read.
+    """
     log = RunLog(spark, target)
     table = table_or_empty(spark, f"{target}/uv", "day DATE, url STRING, uv BIGINT, run_id STRING")
+    if days is not None:
+        table = table.where(F.col("day").isin(days))
     return _latest(log.visible(table, "note STRING"), UV_KEYS, ["day", "url", "uv"])
 
 
 def upsert_daily_uv(spark: SparkSession, lines: DataFrame, target: str) -> None:
     """Merge a batch of newly delivered access lines into the daily unique-visitor table.
 
-    The table keeps the set of distinct ``(day, url, ip)`` seen so far. A batch's triples that
-    are not in it yet raise their key's ``uv`` by one each, so late lines update older days,
-    and redelivered or repeated lines change nothing.
+    The table keeps the set of distinct ``(day, url, ip)`` seen so far, partitioned by day. A
+    batch's triples that are not in it yet raise their key's ``uv`` by one each, so late lines
+    update older days, and redelivered or repeated lines change nothing. A run reads only the
+    day partitions its batch touches.
     """
     log = RunLog(spark, target)
+    run = log.begin()
+    triples = materialize(
+        parse_access_log(lines, dedup=False).select("day", "url", "ip").distinct(), "uv_batch_triples"
+    )
+    days = [r["day"] for r in triples.select("day").distinct().collect()]
     seen = log.visible(
-        table_or_empty(spark, f"{target}/triples", "day DATE, url STRING, ip STRING, run_id STRING"), "note STRING"
+        table_or_empty(spark, f"{target}/triples", "day DATE, url STRING, ip STRING, run_id STRING").where(
+            F.col("day").isin(days)
+        ),
+        "note STRING",
     ).select("day", "url", "ip")
-    run = log.begin()
-    triples = parse_access_log(lines, dedup=False).select("day", "url", "ip").distinct()
     fresh = triples.join(seen, ["day", "url", "ip"], "left_anti")
-    fresh.withColumn("run_id", F.lit(run)).write.mode("append").partitionBy("run_id").parquet(f"{target}/triples")
+    fresh.withColumn("run_id", F.lit(run)).write.mode("append").partitionBy("day", "run_id").parquet(
+        f"{target}/triples"
+    )
     added = (
         spark.read.parquet(f"{target}/triples")
-        .where(F.col("run_id") == run)
+        .where(F.col("day").isin(days) & (F.col("run_id") == run))
         .groupBy("day", "url")
         .agg(F.count(F.lit(1)).alias("_added"))
     )
-    current = current_daily_uv(spark, target)
+    current = current_daily_uv(spark, target, days)
     updated = added.join(current, UV_KEYS, "left").select(
         "day", "url", (F.coalesce(F.col("uv"), F.lit(0)) + F.col("_added")).cast("bigint").alias("uv")
     )
-    updated.withColumn("run_id", F.lit(run)).write.mode("append").partitionBy("run_id").parquet(f"{target}/uv")
+    updated.withColumn("run_id", F.lit(run)).write.mode("append").partitionBy("day", "run_id").parquet(f"{target}/uv")
     log.commit(run, spark.createDataFrame([("uv",)], "note STRING"))
 
 
