@@ -26,6 +26,7 @@ DEFAULT_TARGET_ROWS = 2_000_000
 DEFAULT_MAX_HOT_KEYS = 64
 DEFAULT_MAX_CHUNKS = 2048
 
+
 def epoch_seconds(ts: str | Column) -> Column:
     """Whole seconds since 1970-01-01 of a wall-clock ``TIMESTAMP_NTZ``, whatever the session zone."""
     return wall_seconds(ts)
@@ -52,8 +53,8 @@ class KeyedSequence:
         if not order or order[0] != time_col:
             raise ValueError("order must start with the time column")
         if materialize:
-            # The rows are read three times (key sizes, the window, the chunk edges); write
-            # them once to the shared work folder rather than recompute the input.
+            # The rows are read more than once (key sizes, the window, the chunk edges);
+            # write them once to the shared work folder rather than recompute the input.
             df = materialize_table(df, "sequence_input")
         self.key = key
         self.order = list(order)

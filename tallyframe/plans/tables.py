@@ -140,8 +140,14 @@ _ROSTER_FIELDS_SQL = f"""
 (SELECT regexp_extract(file, '[^/]*$') AS fname, {fields_sql(strip_cr_sql('line'), ',')} AS f
  FROM (SELECT DISTINCT file, "offset", line FROM roster_lines))
 """
-STUDENTS_SQL = f"(SELECT f[1] AS student_id, f[2] AS student_name, f[3] AS teacher_id FROM {_ROSTER_FIELDS_SQL} WHERE fname LIKE 'students%' AND len(f) >= 3)"
-TEACHERS_SQL = f"(SELECT f[1] AS teacher_id, f[2] AS teacher_name FROM {_ROSTER_FIELDS_SQL} WHERE fname LIKE 'teachers%' AND len(f) >= 2)"
+STUDENTS_SQL = f"""
+(SELECT f[1] AS student_id, f[2] AS student_name, f[3] AS teacher_id
+ FROM {_ROSTER_FIELDS_SQL} WHERE fname LIKE 'students%' AND len(f) >= 3)
+"""
+TEACHERS_SQL = f"""
+(SELECT f[1] AS teacher_id, f[2] AS teacher_name
+ FROM {_ROSTER_FIELDS_SQL} WHERE fname LIKE 'teachers%' AND len(f) >= 2)
+"""
 
 STUDENT_TEACHER_SQL = f"""
 SELECT s.student_id, s.student_name, s.teacher_id, t.teacher_name
