@@ -77,3 +77,16 @@ def test_results_ignore_session_time_zone(spark, sf001):
     finally:
         spark.conf.set("spark.sql.session.timeZone", "UTC")
     assert before == after
+
+
+def test_parsed_and_rejected_cover_each_line_once(spark, odd):
+    from pyspark.sql import functions as F
+
+    lines = weblog.access_lines(spark, odd)
+    keys = lines.select("file", "offset").distinct()
+    kept = weblog.access_log_parse(spark, odd).select("file", "offset")
+    bad = weblog.log_bad_lines(spark, odd).select("file", "offset")
+    both = kept.unionByName(bad)
+    assert both.count() == keys.count() == both.distinct().count()
+    assert kept.join(bad, ["file", "offset"]).count() == 0
+    assert bad.where(F.col("file").isNull()).count() == 0
