@@ -80,3 +80,10 @@ def test_results_ignore_partition_count(spark, sf001, job):
     finally:
         spark.conf.set("spark.sql.shuffle.partitions", "8")
     assert before == after
+
+
+def test_dwell_shuffles_once_after_the_sequence_input(spark, sf001):
+    # Partitioning by client for the window already satisfies the per-client aggregate.
+    dwell = ops.daily_dwell(ops.page_transitions(weblog.hits(spark, sf001)))
+    plan = _plan(dwell)
+    assert plan.count("Exchange hashpartitioning") == 1, plan
