@@ -17,7 +17,6 @@ from tallyframe.session import materialize, table_path
 
 MAX_COPIES = 3
 CHUNK = 64
-ITEM = "struct<random: bigint, doc_id: bigint, size: bigint, copies: bigint, p: double>"
 
 
 def word_count(text: Column) -> Column:
@@ -54,14 +53,21 @@ def _uniform(*parts: Column) -> Column:
     return F.pmod(F.xxhash64(*parts), F.lit(1 << 40)) / F.lit(float(1 << 40))
 
 
-def _item(item: Column, p: Column) -> Column:
-    return F.struct(item["random"].alias("random"), item["doc_id"].alias("doc_id"), item["size"].alias("size"), item["copies"].alias("copies"), p.alias("p")).cast(ITEM)
+def item_type(id_type: str) -> str:
+    """Type of a document to round: whole copies, and the probability ``p`` of one more."""
+    return f"struct<random: bigint, doc_id: {id_type}, size: bigint, copies: bigint, p: double>"
 
 
-def round_pairs(items: Column) -> Column:
-    """Decide all but at most one of ``items``: a struct of ``done`` (p is 0 or 1) and ``rest``."""
-    none = F.lit(None).cast(ITEM)
-    start = F.struct(F.array().cast(f"array<{ITEM}>").alias("done"), none.alias("rest"))
+def _with_p(item: Column, p: Column) -> Column:
+    return item.withField("p", p)
+
+
+def round_pairs(items: Column, kind: str) -> Column:
+    """Decide all but at most one of ``items`` (of type ``kind``).
+
+    Gives a struct of ``done``, where ``p`` is 0 or 1, and ``rest``.
+    """
+    start = F.struct(F.array().cast(f"array<{kind}>").alias("done"), F.lit(None).cast(kind).alias("rest"))
 
     def pair(state: Column, b: Column) -> Column:
         a = state["rest"]
@@ -73,7 +79,7 @@ def round_pairs(items: Column) -> Column:
         a_empty, b_full = a["p"] * a["size"] <= (1 - b["p"]) * b["size"], a["p"] * a["size"] >= (1 - b["p"]) * b["size"]
         new_a = F.when(to_a, F.when(a_full, 1.0).otherwise(a["p"] + up / a["size"])).otherwise(F.when(a_empty, 0.0).otherwise(a["p"] - down / a["size"]))
         new_b = F.when(to_a, F.when(b_empty, 0.0).otherwise(b["p"] - up / b["size"])).otherwise(F.when(b_full, 1.0).otherwise(b["p"] + down / b["size"]))
-        both = F.array(_item(a, new_a), _item(b, new_b))
+        both = F.array(_with_p(a, new_a), _with_p(b, new_b))
         return F.struct(
             F.concat(state["done"], F.filter(both, lambda x: x["p"].isin(0.0, 1.0))).alias("done"),
             F.get(F.filter(both, lambda x: ~x["p"].isin(0.0, 1.0)), 0).alias("rest"),
@@ -93,28 +99,31 @@ def mix_sources(sizes: DataFrame, seed: int = 0) -> DataFrame:
     Null sources are one source, repeated rows are rounded one by one, and rows without words
     are taken 0 times. An empty table gives an empty one. The same rows give the same result.
     """
-    sizes = materialize(sizes.select("doc_id", "source", "size"), "sizes")
+    kind = item_type(sizes.schema["doc_id"].dataType.simpleString())
+    # Repeated rows get numbers, so that they differ and spread over chunks like any others.
+    repeats = sizes.groupBy("doc_id", "source", "size").agg(F.count(F.lit(1)).alias("n"))
+    sizes = materialize(repeats.select("doc_id", "source", "size", F.explode(F.sequence(F.lit(1), "n")).alias("repeat")), "sizes")
     targets = materialize(source_targets(sizes), "targets")
     key = [F.coalesce("source", F.lit("")), F.col("source").isNull()]
     rate = F.when(F.col("source_size") > 0, F.col("target") / F.col("source_size")).otherwise(0.0)
     about = ["source", "source_size", "target"]
-    joined = sizes.select(*(k.alias(f"k{i}") for i, k in enumerate(key)), "doc_id", "size").join(
+    joined = sizes.select(*(k.alias(f"k{i}") for i, k in enumerate(key)), "doc_id", "size", "repeat").join(
         targets.select(*(k.alias(f"k{i}") for i, k in enumerate(key)), *about, "n", rate.alias("rate")), ["k0", "k1"]
     )
-    random = F.xxhash64(F.lit(seed), "doc_id", "size")
+    random = F.xxhash64(F.lit(seed), "doc_id", "size", "repeat")
     item = F.struct(
         random.alias("random"), "doc_id", "size", F.floor("rate").alias("copies"), (F.col("rate") - F.floor("rate")).alias("p")
-    ).cast(ITEM)
+    ).cast(kind)
     items = joined.select(*about, F.ceil(F.col("n") / CHUNK).alias("chunks"), item.alias("item"))
     undecided = (F.col("item.p") > 0) & (F.col("item.size") > 0)
     done = [items.where(~undecided).select(*about, "item")]
-    # A random chunk of about CHUNK rows; repeated rows are spread by the partition they come from.
+    # Chunks are random and hold about CHUNK rows.
     chunk = F.pmod(F.xxhash64("item.random", F.lit("chunk")), F.col("chunks"))
     rest = items.where(undecided).select(*about, "chunks", chunk.alias("chunk"), "item")
     largest = targets.agg(F.max("n")).first()[0] or 0
     chunks = -(-largest // CHUNK)
     while True:
-        level = rest.groupBy(*about, "chunks", "chunk").agg(round_pairs(F.array_sort(F.collect_list("item"))).alias("r"))
+        level = rest.groupBy(*about, "chunks", "chunk").agg(round_pairs(F.array_sort(F.collect_list("item")), kind).alias("r"))
         level = materialize(level, "rounded")
         done.append(level.select(*about, F.explode("r.done").alias("item")))
         rest = level.where("r.rest IS NOT NULL").select(
@@ -124,7 +133,7 @@ def mix_sources(sizes: DataFrame, seed: int = 0) -> DataFrame:
             break
         chunks = -(-chunks // CHUNK)
     last = (_uniform(F.col("item.random"), F.lit("last")) < F.col("item.p")).cast("double")
-    done.append(rest.select(*about, _item(F.col("item"), last).alias("item")))
+    done.append(rest.select(*about, _with_p(F.col("item"), last).alias("item")))
     decided = done[0]
     for part in done[1:]:
         decided = decided.unionByName(part)
@@ -132,6 +141,20 @@ def mix_sources(sizes: DataFrame, seed: int = 0) -> DataFrame:
     return decided.select("item.doc_id", "source", "item.size", "source_size", "target", copies.cast("long").alias("copies"))
 
 
+def take_mix(docs: DataFrame, seed: int = 0) -> DataFrame:
+    """``docs`` with each row as often as the mix takes it, 0 to 3 times; all columns stay.
+
+    Rows with the same id, source and text are one document here, taken as often as all of them.
+    """
+    key = F.struct("doc_id", F.xxhash64("text", "source").alias("text"))
+    keyed = docs.withColumn("_key", key)
+    mixed = mix_sources(keyed.select(F.col("_key").alias("doc_id"), "source", word_count(F.col("text")).alias("size")), seed)
+    copies = F.sum("copies").cast("int")
+    taken = materialize(mixed.groupBy(F.col("doc_id").alias("_key")).agg(copies.alias("_copies")).where("_copies > 0"), "taken")
+    rows = keyed.join(taken, "_key").dropDuplicates(["_key"])
+    return rows.withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("_copies")))).select(*docs.columns)
+
+
 def source_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How many words of every document the mix takes, repeats counted."""
     docs = spark.read.parquet(table_path(tables_dir, "documents"))

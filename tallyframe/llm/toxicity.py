@@ -2,14 +2,13 @@
 
 A word enters the network as the embedding of its character sequences and of the whole word,
 both hashed, so unseen and misspelt words still have a meaning. The network reads windows of
-``WINDOW`` words, each overlapping the next by half, and a text scores as its most toxic window.
+``WINDOW`` words, each overlapping the next by a quarter, and a text scores as its most toxic one.
 Training is plain numpy on a bounded sample of labelled texts; scoring covers every word.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
-from zlib import crc32
 
 import numpy as np
 import pandas as pd
@@ -18,14 +17,22 @@ from pyspark.sql import functions as F
 
 from tallyframe.session import table_path
 
-WINDOW, STRIDE = 32, 16
-GRAMS = (3, 5)
-GRAM_ROWS, WORD_ROWS = 1 << 16, 1 << 14
+WINDOW, STRIDE = 32, 24
+GRAM = 4
+GRAM_ROWS, WORD_ROWS = 1 << 15, 1 << 13
 GRAM_DIM, WORD_DIM, HIDDEN = 12, 4, 8
+MULTIPLIER = 0x9E3779B97F4A7C15
 THRESHOLD = 0.3
+TEXTS_AT_ONCE = 4096
 # The training sample: at most this many texts of each label, none longer than this.
 TOXIC_SAMPLE, CLEAN_SAMPLE, SAMPLE_CHARS = 1500, 2500, 50_000
-EPOCHS, BATCH, RATE = 14, 64, 0.01
+ROUNDS, EPOCHS, BATCH, RATE = 4, 2, 128, 0.01
+# Windows per toxic and per clean text in the first round, before the network can choose.
+FIRST_TOXIC, FIRST_CLEAN = 12, 3
+
+
+def _table_row(hashes: np.ndarray, rows: int) -> np.ndarray:
+    return (hashes * np.uint64(MULTIPLIER) >> np.uint64(40)).astype(np.int64) % rows
 
 
 def _sigmoid(x: np.ndarray) -> np.ndarray:
@@ -50,36 +57,34 @@ class WordBatch:
         # Places behind a text's end hold the number after the last word, whose features are zero.
         self.windows = np.full(at.shape, len(numbers))
         self.windows[inside] = words[place[inside]]
-        self._features(list(numbers))
-
-    def _features(self, words: list[str]) -> None:
-        self.size = len(words)
-        self.word_rows = np.fromiter((crc32(w.encode("utf-8", "surrogatepass")) % WORD_ROWS for w in words), np.int64, len(words))
-        codes = np.frombuffer("".join(f"<{w}>" for w in words).encode("utf-32-le", "surrogatepass"), np.uint32).astype(np.uint64)
-        word_of = np.repeat(np.arange(len(words)), [len(w) + 2 for w in words])
-        rows, owners = [], []
-        for n in GRAMS:
-            length = max(0, len(codes) - n + 1)
-            mixed = np.full(length, n, np.uint64)
-            for k in range(n):
-                mixed = (mixed ^ codes[k : k + length]) * np.uint64(0x9E3779B97F4A7C15)
-            whole = word_of[:length] == word_of[n - 1 :][:length]
-            rows.append((mixed[whole] >> np.uint64(40)) % GRAM_ROWS)
-            owners.append(word_of[:length][whole])
-        owner = np.concatenate(owners)
-        order = np.argsort(owner, kind="stable")
-        self.gram_owner = owner[order]
-        self.gram_rows = np.concatenate(rows)[order].astype(np.int64)
-        self.gram_count = np.bincount(owner, minlength=len(words))
+        self.words = list(numbers)
+        self._features()
+
+    def _features(self) -> None:
+        """Table rows of each word's character sequences, word after word, and of the whole word."""
+        lengths = np.fromiter(map(len, self.words), np.int64, len(self.words)) + 2
+        codes = np.frombuffer("".join([f"<{w}>" for w in self.words]).encode("utf-32-le", "surrogatepass"), np.uint32).astype(np.uint64)
+        starts = np.cumsum(lengths) - lengths
+        powers = np.uint64(MULTIPLIER) ** (np.arange(len(codes)) - np.repeat(starts, lengths)).astype(np.uint64)
+        whole = np.add.reduceat(codes * powers, starts) if len(codes) else codes
+        self.word_rows = _table_row(whole, WORD_ROWS)
+        mixed = codes[: max(0, len(codes) - GRAM + 1)]
+        for k in range(1, GRAM):
+            mixed = mixed * np.uint64(MULTIPLIER) + codes[k : k + len(mixed)]
+        self.gram_count = np.maximum(lengths - GRAM + 1, 0)
+        # Sequences that begin in a word's last places would run into the next word.
+        first = np.repeat(starts - (np.cumsum(self.gram_count) - self.gram_count), self.gram_count)
+        self.gram_rows = _table_row(mixed[first + np.arange(len(first))], GRAM_ROWS)
+        self.scale = (1 / np.sqrt(np.maximum(self.gram_count, 1))).astype(np.float32)[:, None]
 
     def embed(self, net: dict[str, np.ndarray]) -> np.ndarray:
         """One vector per distinct word, and zeros for the place behind the last."""
-        out = np.zeros((self.size + 1, GRAM_DIM + WORD_DIM), np.float32)
-        if self.size:
-            starts = np.cumsum(self.gram_count) - self.gram_count
-            sums = np.add.reduceat(net["grams"][self.gram_rows], starts, axis=0)
-            out[:-1, :GRAM_DIM] = sums / np.sqrt(self.gram_count)[:, None]
-            out[:-1, GRAM_DIM:] = net["words"][self.word_rows]
+        out = np.zeros((len(self.words) + 1, GRAM_DIM + WORD_DIM), np.float32)
+        some = np.flatnonzero(self.gram_count)
+        if len(some):
+            starts = (np.cumsum(self.gram_count) - self.gram_count)[some]
+            out[some, :GRAM_DIM] = np.add.reduceat(net["grams"][self.gram_rows], starts, axis=0) * self.scale[some]
+        out[:-1, GRAM_DIM:] = net["words"][self.word_rows]
         return out
 
 
@@ -117,39 +122,45 @@ def _read(inputs: np.ndarray, inside: np.ndarray, state_weights: np.ndarray, ste
     return states
 
 
-def forward(net: dict, vectors: np.ndarray, windows: np.ndarray, trace: dict | None = None) -> np.ndarray:
+def reader_inputs(net: dict, vectors: np.ndarray) -> list[np.ndarray]:
+    """What each word gives to the forward and to the backward reader."""
+    return [vectors @ net[f"in_{d}"] + net[f"bias_{d}"] for d in "fb"]
+
+
+def forward(net: dict, inputs: list[np.ndarray], windows: np.ndarray, trace: dict | None = None) -> np.ndarray:
     """One logit per window."""
     by_time = windows.T
-    inside = (by_time < len(vectors) - 1)[:, :, None]
-    x = vectors[by_time]
+    inside = (by_time < len(inputs[0]) - 1)[:, :, None]
     steps: dict[str, list | None] = {d: None if trace is None else [] for d in "fb"}
-    f = _read(x @ net["in_f"] + net["bias_f"], inside, net["state_f"], steps["f"])
-    b = _read((x @ net["in_b"] + net["bias_b"])[::-1], inside[::-1], net["state_b"], steps["b"])[::-1]
+    f = _read(inputs[0][by_time], inside, net["state_f"], steps["f"])
+    b = _read(inputs[1][by_time[::-1]], inside[::-1], net["state_b"], steps["b"])[::-1]
     h = np.concatenate([f, b], axis=2)
     e = np.where(inside[:, :, 0], h @ net["attend"], -1e9)
     a = np.exp(e - e.max(axis=0)) * inside[:, :, 0]
     a /= np.maximum(a.sum(axis=0), 1e-9)
     pooled = (a[:, :, None] * h).sum(axis=0)
     if trace is not None:
-        trace.update(x=x, inside=inside, h=h, a=a, pooled=pooled, steps=steps)
+        trace.update(inside=inside, h=h, a=a, pooled=pooled, steps=steps)
     return pooled @ net["out"] + net["bias"][0]
 
 
-def gradients(net: dict, batch: WordBatch, windows: np.ndarray, targets: np.ndarray) -> dict[str, np.ndarray]:
-    """Gradients of the mean cross-entropy of the windows."""
+def gradients(net: dict, batch: WordBatch, targets: np.ndarray) -> dict[str, np.ndarray]:
+    """Gradients of the mean cross-entropy of a batch of texts with one window each."""
     t: dict = {}
+    windows = batch.windows
     vectors = batch.embed(net)
-    error = ((_sigmoid(forward(net, vectors, windows, t)) - targets) / len(targets)).astype(np.float32)
+    error = ((_sigmoid(forward(net, reader_inputs(net, vectors), windows, t)) - targets) / len(targets)).astype(np.float32)
     g = {"out": t["pooled"].T @ error, "bias": error.sum(keepdims=True)}
     d_pooled = error[:, None] * net["out"]
     d_a = (t["h"] * d_pooled).sum(axis=2)
     d_e = t["a"] * (d_a - (t["a"] * d_a).sum(axis=0))
     g["attend"] = np.einsum("tbh,tb->h", t["h"], d_e)
     d_h = t["a"][:, :, None] * d_pooled + d_e[:, :, None] * net["attend"]
-    d_x = np.zeros_like(t["x"])
+    words = vectors[windows.T]
+    d_x = np.zeros_like(words)
     for d, part in (("f", slice(0, HIDDEN)), ("b", slice(HIDDEN, None))):
         order = slice(None, None, 1 if d == "f" else -1)
-        d_states, x, inside, d_in = d_h[order, :, part], t["x"][order], t["inside"][order], d_x[order]
+        d_states, x, inside, d_in = d_h[order, :, part], words[order], t["inside"][order], d_x[order]
         state, later = np.zeros_like(net[f"state_{d}"]), np.zeros(d_states.shape[1:], np.float32)
         weights, bias = np.zeros_like(net[f"in_{d}"]), np.zeros_like(net[f"bias_{d}"])
         for i in range(len(x) - 1, -1, -1):
@@ -172,41 +183,62 @@ def gradients(net: dict, batch: WordBatch, windows: np.ndarray, targets: np.ndar
     g["words"] = np.zeros_like(net["words"])
     np.add.at(g["words"], batch.word_rows, d_vectors[:-1, GRAM_DIM:])
     g["grams"] = np.zeros_like(net["grams"])
-    per_gram = d_vectors[:-1, :GRAM_DIM] / np.sqrt(np.maximum(batch.gram_count, 1))[:, None]
-    np.add.at(g["grams"], batch.gram_rows, per_gram[batch.gram_owner])
+    per_gram = d_vectors[:-1, :GRAM_DIM] * batch.scale
+    np.add.at(g["grams"], batch.gram_rows, np.repeat(per_gram, batch.gram_count, axis=0))
     return g
 
 
-def window_logits(net: dict, batch: WordBatch, at_once: int = 2048) -> np.ndarray:
+def window_logits(net: dict, batch: WordBatch, at_once: int = 1024) -> np.ndarray:
     """Logits of all windows of a batch."""
-    vectors = batch.embed(net)
-    parts = [forward(net, vectors, batch.windows[i : i + at_once]) for i in range(0, len(batch.windows), at_once)]
+    inputs = reader_inputs(net, batch.embed(net))
+    parts = [forward(net, inputs, batch.windows[i : i + at_once]) for i in range(0, len(batch.windows), at_once)]
     return np.concatenate(parts)
 
 
+def choose_windows(texts: list[str], choose) -> tuple[list[str], list[int]]:
+    """The words of some windows of each text, and the number of the text each comes from.
+
+    ``choose(batch, i)``, for the texts from number ``i`` on, gives the preference for each
+    window of the batch and how many to take of each text.
+    """
+    found, owners = [], []
+    for i in range(0, len(texts), TEXTS_AT_ONCE):
+        batch = WordBatch(texts[i : i + TEXTS_AT_ONCE])
+        preference, most = choose(batch, i)
+        ends = np.append(batch.first_window[1:], len(batch.windows))
+        for k, (a, b) in enumerate(zip(batch.first_window, ends, strict=True)):
+            for window in batch.windows[a + np.argsort(-preference[a:b])[: most[k]]]:
+                found.append(" ".join(batch.words[w] for w in window if w < len(batch.words)))
+                owners.append(i + k)
+    return found, owners
+
+
 def train(texts: list[str], toxic: np.ndarray, seed: int = 0) -> dict[str, np.ndarray]:
     """Weights fitted to labelled texts, with Adam.
 
-    A text's label holds for its most toxic window, so in each epoch every text takes part with
-    the window that scores highest.
+    A text's label holds for its most toxic window. The first round learns from random windows,
+    each later one from the window of every text that scores highest so far. Without texts, all
+    texts score below the threshold.
     """
     net = new_net(seed)
-    if not len(texts):
-        return net
+    if not texts:
+        net["out"][:] = 0
     random = np.random.default_rng(seed)
     mean = {k: np.zeros_like(v) for k, v in net.items()}
     square = {k: np.zeros_like(v) for k, v in net.items()}
-    batches = [np.arange(i, min(i + BATCH, len(texts))) for i in range(0, len(texts), BATCH)]
-    order = random.permutation(len(texts))
-    made = [WordBatch([texts[order[i]] for i in b]) for b in batches]
     step = 0
-    for _ in range(EPOCHS):
-        for k in random.permutation(len(batches)):
-            batch, step = made[k], step + 1
-            logits = window_logits(net, batch)
-            ends = np.append(batch.first_window[1:], len(logits))
-            top = [a + int(np.argmax(logits[a:b])) for a, b in zip(batch.first_window, ends, strict=True)]
-            for name, g in gradients(net, batch, batch.windows[top], toxic[order[batches[k]]]).items():
+    first = np.where(toxic == 1, FIRST_TOXIC, FIRST_CLEAN)
+    for turn in range(ROUNDS if texts else 0):
+        if turn == 0:
+            windows, owners = choose_windows(texts, lambda batch, i: (random.random(len(batch.windows)), first[i:]))
+        else:
+            windows, owners = choose_windows(texts, lambda batch, i: (window_logits(net, batch), np.ones(len(texts) - i, int)))
+        order, targets = random.permutation(len(windows)), toxic[owners]
+        parts = [order[i : i + BATCH] for i in range(0, len(windows), BATCH)]
+        batches = [(WordBatch([windows[i] for i in part]), targets[part]) for part in parts]
+        for k in np.concatenate([random.permutation(len(batches)) for _ in range(EPOCHS)]):
+            step += 1
+            for name, g in gradients(net, *batches[k]).items():
                 mean[name] += 0.1 * (g - mean[name])
                 square[name] += 0.01 * (g * g - square[name])
                 size = np.sqrt(square[name] / (1 - 0.99**step)) + 1e-6
@@ -246,8 +278,8 @@ def toxicity_scorer(spark: SparkSession, net: dict[str, np.ndarray]):
     def score(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         for texts in batches:
             scores = []
-            for i in range(0, len(texts), 512):
-                batch = WordBatch([t or "" for t in texts[i : i + 512]])
+            for i in range(0, len(texts), TEXTS_AT_ONCE):
+                batch = WordBatch([t or "" for t in texts[i : i + TEXTS_AT_ONCE]])
                 logits = window_logits(weights.value, batch)
                 scores.append(_sigmoid(np.maximum.reduceat(logits, batch.first_window).astype(np.float64)))
             yield pd.Series(np.concatenate(scores) if scores else np.empty(0))
