@@ -17,7 +17,7 @@ from functools import lru_cache
 import numpy as np
 import pandas as pd
 import xxhash
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tallyframe.operators.graph import connected_components
@@ -30,6 +30,8 @@ FREQUENT_FROM = 10
 MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 # Shingles with an upper hash half are not counted: half of them are enough to fill any prefix.
 COUNTED_BELOW = np.uint64(1 << 63)
+# The counts are kept by the upper 48 bits of a hash, which shortens the rows of their shuffle.
+COUNTED_SHIFT = np.uint64(16)
 
 
 @dataclass(frozen=True)
@@ -72,7 +74,7 @@ def shingle_frequencies(docs: DataFrame, words: int) -> DataFrame:
 
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            sets = [s[s < COUNTED_BELOW] for s in (shingles(t or "", words) for t in batch["text"])]
+            sets = [s[s < COUNTED_BELOW] >> COUNTED_SHIFT for s in (shingles(t or "", words) for t in batch["text"])]
             found, n = np.unique(np.concatenate([*sets, np.empty(0, np.uint64)]), return_counts=True)
             yield pd.DataFrame({"shingle": found.view(np.int64), "n": n})
 
@@ -92,8 +94,9 @@ def prefix(hashes: np.ndarray, size: int, frequent: np.ndarray, frequencies: np.
         return hashes
     rank = (hashes >= COUNTED_BELOW).astype(np.int64)
     if len(frequent):
-        at = np.minimum(np.searchsorted(frequent, hashes), len(frequent) - 1)
-        rank = np.where(frequent[at] == hashes, frequencies[at] + 1, rank)
+        counted = hashes >> COUNTED_SHIFT
+        at = np.minimum(np.searchsorted(frequent, counted), len(frequent) - 1)
+        rank = np.where(frequent[at] == counted, frequencies[at] + 1, rank)
     return np.sort(hashes[np.lexsort((hashes, rank))[:size]])
 
 
@@ -116,35 +119,82 @@ def profiles(docs: DataFrame, like: Similarity) -> DataFrame:
     return docs.select("doc_id", "text").mapInPandas(profile, schema)
 
 
-def candidate_pairs(sets: DataFrame, like: Similarity) -> DataFrame:
-    """Pairs ``(a, b)`` of ids in ``sets`` (``node``, ``n_shingles``, ``prefix``) that may be similar.
+def shared_postings(groups: DataFrame) -> DataFrame:
+    """``(shingle, group, n, first)``: prefix shingles that several groups have.
 
-    Prefixes that share ``c`` shingles leave room for at most ``c`` plus the rest of the larger
-    set in common; a pair below the similarity even then is dropped.
+    ``first`` (``group``, ``n``) is the smallest of these groups. Most shingles are in one group
+    only and end here, after the only shuffle of all prefixes.
     """
-    key = ["n_shingles", "prefix"]
-    groups = materialize(sets.groupBy(*key).agg(F.min("node").alias("group"), F.count(F.lit(1)).alias("members")), "shingle-groups")
     postings = groups.select(F.explode("prefix").alias("shingle"), "group", F.col("n_shingles").alias("n"))
-    a, b = postings.alias("a"), postings.alias("b")
+    same = Window.partitionBy("shingle")
+    first = F.min(F.struct("group", "n")).over(same)
+    return postings.select("*", first.alias("first"), F.count(F.lit(1)).over(same).alias("groups")).where("groups > 1").drop("groups")
+
+
+def star_pairs(members: DataFrame, postings: DataFrame, like: Similarity) -> DataFrame:
+    """At most two pairs per document: with the first of its group, and with a group before it.
+
+    The latter is the first group of most of its prefix shingles. In a large set of near copies
+    these pairs link nearly all, so that few are left to compare with each other.
+    """
+    near = 100 * F.least("n", "first.n") >= like.percent * F.greatest("n", "first.n")
+    counted = postings.where((F.col("group") != F.col("first.group")) & near).groupBy("group", F.col("first.group").alias("to")).agg(F.count(F.lit(1)).alias("c"))
+    best = counted.groupBy("group").agg(F.max_by("to", F.struct("c", "to")).alias("to"))
+    own = members.where(F.col("node") != F.col("group")).select(F.col("node").alias("a"), F.col("group").alias("b"))
+    return own.union(members.join(best, "group").select("node", "to")).select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
+
+
+def remaining_pairs(members: DataFrame, postings: DataFrame, like: Similarity) -> DataFrame:
+    """All pairs ``(a, b)`` that may be similar and are not in one ``component`` yet.
+
+    Prefixes that share ``c`` shingles leave room for at most ``c`` plus the rest of the larger
+    set in common; a pair of groups below the similarity even then is dropped.
+    """
+    # A group whose members are in several components differs from every other group.
+    spans = members.groupBy("group").agg(F.min("component").alias("low"), F.max("component").alias("high"))
+    part = F.when(F.col("low") == F.col("high"), F.col("low")).otherwise(-1 - F.col("group"))
+    labelled = postings.join(spans.select("group", part.alias("part")), "group")
+    same = Window.partitionBy("shingle")
+    mixed = labelled.select("shingle", "group", "n", "part", (F.min("part").over(same) != F.max("part").over(same)).alias("mixed"))
+    mixed = materialize(mixed.where("mixed").drop("mixed"), "shingle-mixed")
+    a, b = mixed.alias("a"), mixed.alias("b")
     near = (F.col("a.group") < F.col("b.group")) & (100 * F.least("a.n", "b.n") >= like.percent * F.greatest("a.n", "b.n"))
-    shared = a.join(b, (F.col("a.shingle") == F.col("b.shingle")) & near).groupBy(
-        F.col("a.group").alias("g"), F.col("b.group").alias("h"), F.col("a.n").alias("n"), F.col("b.n").alias("m")
-    ).agg(F.count(F.lit(1)).alias("c"))
+    apart = (F.col("a.shingle") == F.col("b.shingle")) & (F.col("a.part") != F.col("b.part")) & near
+    shared = a.join(b, apart).groupBy(F.col("a.group").alias("g"), F.col("b.group").alias("h"), F.col("a.n").alias("n"), F.col("b.n").alias("m"))
+    shared = shared.agg(F.count(F.lit(1)).alias("c"))
     most = F.col("c") + F.floor(like.percent * F.greatest("n", "m") / 100)
     pairs = shared.where((100 + like.percent) * most >= like.percent * (F.col("n") + F.col("m"))).select("g", "h")
-    within = groups.where("members > 1").select(F.col("group").alias("g"), F.col("group").alias("h"))
-    members = materialize(
-        sets.select("node", *key).join(groups.select("group", *key), key).select("group", "node"), "shingle-members"
-    )
+    within = spans.where("low != high").select(F.col("group").alias("g"), F.col("group").alias("h"))
+
+    def side(group: str, node: str, component: str) -> DataFrame:
+        return members.select(F.col("group").alias(group), F.col("node").alias(node), F.col("component").alias(component))
+
     return (
         pairs.union(within)
-        .join(members.select(F.col("group").alias("g"), F.col("node").alias("a")), "g")
-        .join(members.select(F.col("group").alias("h"), F.col("node").alias("b")), "h")
-        .where((F.col("g") != F.col("h")) | (F.col("a") < F.col("b")))
+        .join(side("g", "a", "c"), "g")
+        .join(side("h", "b", "d"), "h")
+        .where((F.col("c") != F.col("d")) & ((F.col("g") != F.col("h")) | (F.col("a") < F.col("b"))))
         .select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
     )
 
 
+def component_links(sets: DataFrame, docs: DataFrame, like: Similarity) -> DataFrame:
+    """Links ``(a, b)`` that connect what the links between all ``sets`` connect.
+
+    ``sets`` has ``node``, ``n_shingles`` and ``prefix``. Pairs that verified links connect
+    already are not compared, since they could not change a component.
+    """
+    key = ["n_shingles", "prefix"]
+    groups = materialize(sets.groupBy(*key).agg(F.min("node").alias("group")), "shingle-groups")
+    postings = materialize(shared_postings(groups), "shingle-postings")
+    members = materialize(sets.select("node", *key).join(groups, key).select("group", "node"), "shingle-members")
+    links = materialize(verified_pairs(star_pairs(members, postings, like), docs, like), "shingle-stars")
+    components = connected_components(links, "a", "b")
+    labelled = members.join(components, "node", "left").select("group", "node", F.coalesce("component", "node").alias("component"))
+    rest = remaining_pairs(materialize(labelled, "shingle-labelled"), postings, like)
+    return links.union(verified_pairs(rest, docs, like))
+
+
 def verified_pairs(pairs: DataFrame, docs: DataFrame, like: Similarity) -> DataFrame:
     """The pairs whose whole texts are similar."""
 
@@ -170,7 +220,7 @@ def link_similar(docs: DataFrame, like: Similarity = Similarity()) -> DataFrame:
     rows = materialize(profiles(docs, like), "shingle-profiles")
     sets = rows.where("n_shingles > 0 AND doc_id IS NOT NULL").groupBy("set_key", "n_shingles", "prefix").agg(F.min("doc_id").alias("node"))
     sets = materialize(sets, "shingle-sets")
-    links = verified_pairs(candidate_pairs(sets, like), docs, like)
+    links = component_links(sets, docs, like)
     nodes = rows.select("doc_id", "n_shingles", "set_key").join(sets.select("set_key", "node"), "set_key", "left")
     nodes = materialize(nodes.select("doc_id", "n_shingles", F.coalesce("node", "doc_id").alias("node")), "shingle-nodes")
     # An id with several different texts links the sets of all of them.
