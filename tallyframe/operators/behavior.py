@@ -49,7 +49,8 @@ def client_profiles(hits: DataFrame, pairs: DataFrame) -> DataFrame:
         "ip", "hits", "pages", "days", "hours", "asset_share", "referred_share", "bot_agent_share",
         F.coalesce("dwell_s", F.lit(0.0)).alias("dwell_s"),
         "gap_mean_s",
-        F.try_divide(F.col("gap_sd_s"), F.col("gap_mean_s")).alias("gap_cv"),
+        # All hits within one second are as regular as can be.
+        F.when(F.col("gap_mean_s") == 0, 0.0).otherwise(F.try_divide(F.col("gap_sd_s"), F.col("gap_mean_s"))).alias("gap_cv"),
     )
 
 
@@ -108,7 +109,7 @@ def forecast_next_day(daily: DataFrame, key: str, day: str, value: str, window_d
     """``(key, day, forecast, recent_mean)``: next-day value per key from a least-squares line.
 
     The line is fitted to the last ``window_days`` days up to the latest day of the whole
-    table, with days without rows counted as zero. Those zeros are never materialized: the
+    table, with days without rows counted as zero; a key without any recent row gets zero. Those zeros are never materialized: the
     fit needs only the sums of ``y`` and ``x*y`` over the days that have rows, and the sums
     over ``x`` are constants of the window. The forecast is never below zero.
     """
@@ -117,10 +118,8 @@ def forecast_next_day(daily: DataFrame, key: str, day: str, value: str, window_d
         return daily.sparkSession.createDataFrame([], f"{key} STRING, day DATE, forecast DOUBLE, recent_mean DOUBLE")
     n = window_days
     x = (F.lit(n - 1) - F.datediff(F.lit(last), F.col(day))).cast("double")
-    recent = daily.where(F.datediff(F.lit(last), F.col(day)) < n)
-    sums = recent.groupBy(key).agg(
-        F.sum(F.col(value).cast("double")).alias("_sy"), F.sum(x * F.col(value)).alias("_sxy")
-    )
+    y = F.when(F.datediff(F.lit(last), F.col(day)) < n, F.col(value)).otherwise(0).cast("double")
+    sums = daily.groupBy(key).agg(F.sum(y).alias("_sy"), F.sum(x * y).alias("_sxy"))
     sx = n * (n - 1) / 2.0
     sxx = (n - 1) * n * (2 * n - 1) / 6.0
     slope = (F.lit(n) * F.col("_sxy") - F.lit(sx) * F.col("_sy")) / F.lit(n * sxx - sx * sx)

@@ -116,8 +116,7 @@ def loops(ancestor_pairs: DataFrame) -> DataFrame:
 def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst", max_rounds: int = 200) -> DataFrame:
     """``(node, component)``: each node with the smallest node of its undirected component.
 
-    Alternating large-star and small-star rounds (Kiveris et al., "Connected Components in
-    MapReduce and Beyond", 2014): every round is a few aggregates and joins over the edge
+    Alternating large-star and small-star rounds (Kiveris et al., 2014): every round is a few aggregates and joins over the edge
     list, and the number of rounds grows with the logarithm of the graph size rather than
     its diameter. Nodes with only self-loops form their own component.
     """
@@ -277,5 +276,7 @@ def _power_iteration(
         q = F.try_divide(d2, d1)
         jump = F.when((q > 0) & (q < 1), d2 * q / (1 - q)).otherwise(F.lit(0.0))
         x = block.select("node", (F.col("x") + F.coalesce(jump, F.lit(0.0))).alias("x"))
+    else:
+        raise RuntimeError(f"PageRank did not converge in {max_rounds} rounds")
     total = x.agg(F.sum("x")).first()[0]
     return _checkpoint(x.select("node", (F.col("x") / F.lit(total)).alias("rank")))

@@ -44,7 +44,7 @@ def daily_referrer_hits(hits: DataFrame) -> DataFrame:
 
 
 def daily_status_hits(hits: DataFrame) -> DataFrame:
-    """``(day, status, hits)``: hits per day and HTTP status as written (``status`` field)."""
+    """``(day, status, hits)``: hits per day and HTTP status; null for lines without one."""
     return hits.groupBy("day", "status").agg(F.count(F.lit(1)).alias("hits"))
 
 

@@ -8,6 +8,7 @@ incremental jobs run once and then again, and the second run must change nothing
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tallyframe.session import fresh_path, table_path
 from tallyframe.sources.lines import read_line_table
@@ -56,14 +57,20 @@ def log_ingest_daily_table(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Whole ingest: typed hits partitioned by day plus a quarantine; run twice, written once."""
     target = fresh_path(spark, "log_ingest_daily_table")
     lines = read_line_table(spark, tables_dir, "access_log")
-    incremental.ingest_new_files(spark, lines, target)
-    incremental.ingest_new_files(spark, lines, target)
+    incremental.ingest_new_lines(spark, lines, target)
+    incremental.ingest_new_lines(spark, lines, target)
     return incremental.ingested_hits(spark, target)
 
 
 def log_incremental_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Incremental ingest of the access files into the hits table, repeated without effect."""
-    return log_ingest_daily_table(spark, tables_dir)
+    """Access lines that arrive in three deliveries, each with new lines of known files and all
+    earlier lines again, added to the hits table."""
+    target = fresh_path(spark, "log_incremental_ingest")
+    lines = read_line_table(spark, tables_dir, "access_log")
+    delivery = F.pmod(F.xxhash64("file", "offset"), F.lit(3))
+    for last in range(3):
+        incremental.ingest_new_lines(spark, lines.where(delivery <= last), target)
+    return incremental.ingested_hits(spark, target)
 
 
 def daily_uv_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -76,7 +83,7 @@ def daily_uv_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def word_count_incremental(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Word counts merged into a keyed table per newly arrived file; a repeated run adds nothing."""
+    """Word counts merged into a keyed table for newly arrived lines; a repeated run adds nothing."""
     target = fresh_path(spark, "word_count_incremental")
     lines = read_line_table(spark, tables_dir, "text_lines")
     incremental.add_word_counts(spark, lines, target)

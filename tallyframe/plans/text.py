@@ -85,7 +85,7 @@ def word_count_by_initial(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 WORD_COUNT_BY_INITIAL_SQL = f"""
-SELECT CASE WHEN regexp_matches(lower(left(word, 1)), '^[a-z]$') THEN lower(left(word, 1)) ELSE 'other' END AS bucket,
+SELECT CASE WHEN regexp_matches(left(word, 1), '^[A-Za-z]$') THEN lower(left(word, 1)) ELSE 'other' END AS bucket,
        word, n
 FROM ({WORD_COUNT_SQL})
 """

@@ -13,7 +13,7 @@ from tallyframe.plans.sql_common import fields_sql, hits_sql, strip_cr_sql
 from tallyframe.plans.output import written_report
 from tallyframe.session import fresh_path
 from tallyframe.sinks.text import write_delimited
-from tallyframe.sources.access_log import bad_access_lines, classify_access_lines, parse_access_log
+from tallyframe.sources.access_log import STATUS_PATTERN, bad_access_lines, classify_access_lines, parse_access_log
 from tallyframe.sources.lines import distinct_lines, read_line_table
 
 
@@ -303,8 +303,8 @@ def daily_status_hits(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 DAILY_STATUS_HITS_SQL = f"""
 SELECT day, status, count(*) AS hits FROM (
-    SELECT h.day, f[9] AS status FROM {hits_sql()} h
-    JOIN (SELECT DISTINCT file, "offset", {fields_sql(strip_cr_sql('line'), ' ')} AS f FROM access_log) l
+    SELECT h.day, status FROM {hits_sql()} h
+    JOIN (SELECT DISTINCT file, "offset", nullif(regexp_extract(line, '{STATUS_PATTERN}', 1), '') AS status FROM access_log) l
       ON h.file = l.file AND h."offset" = l."offset"
 ) GROUP BY day, status
 """

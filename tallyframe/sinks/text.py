@@ -34,8 +34,8 @@ def write_delimited(df: DataFrame, path: str, sep: str = "\t") -> None:
 def initial_bucket(word: str | Column) -> Column:
     """``a`` to ``z`` for a word whose first character is an ASCII letter (either case), else ``other``."""
     c = F.col(word) if isinstance(word, str) else word
-    first = F.lower(F.substring(c, 1, 1))
-    return F.when(first.rlike("^[a-z]\\z"), first).otherwise(F.lit("other"))
+    first = F.substring(c, 1, 1)
+    return F.when(first.rlike("^[A-Za-z]\\z"), F.lower(first)).otherwise(F.lit("other"))
 
 
 def write_by_initial(df: DataFrame, key: str, path: str, sep: str = ",") -> None:

@@ -21,6 +21,8 @@ HIT_SCHEMA = (
     "file STRING, offset BIGINT, ip STRING, ts TIMESTAMP_NTZ, day DATE, url STRING, referrer STRING"
 )
 MIN_FIELDS = 7
+# The three digits after the quoted request, whatever spaces the request holds.
+STATUS_PATTERN = r'^[^"]*"[^"]*" ([0-9]{3})(?: |$)'
 
 
 def _parsed(lines: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
@@ -33,7 +35,7 @@ def _parsed(lines: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
             F.get(f, 0).alias("ip"),
             parse_stamp(F.get(f, 3)).alias("ts"),
             F.get(f, 6).alias("url"),
-            F.get(f, 8).alias("status"),
+            F.nullif(F.regexp_extract("line", STATUS_PATTERN, 1), F.lit("")).alias("status"),
             unquote(F.get(f, 10)).alias("referrer"),
         )
 
@@ -47,7 +49,7 @@ def parse_access_log(lines: DataFrame, dedup: bool = True, keep: tuple[str, ...]
     With ``dedup`` each ``(file, offset)`` gives at most one hit; the duplicates are removed
     after parsing, so the shuffle carries the narrow parsed columns rather than whole lines.
     Reports that only count distinct values may pass ``dedup=False`` and skip that shuffle.
-    Columns named in ``keep`` are carried along: columns of ``lines``, or ``status`` (field 8).
+    Columns named in ``keep`` are carried along: columns of ``lines``, or ``status`` (null without one).
     """
     p = _parsed(lines, tuple(k for k in keep if k != "status")).where((F.col("_n") >= MIN_FIELDS) & F.col("ts").isNotNull())
     hits = p.select("file", "offset", "ip", "ts", F.col("ts").cast("date").alias("day"), "url", "referrer", *keep)

@@ -3,19 +3,15 @@
 A streaming ``foreachBatch`` sink writes each micro-batch into its own ``batch_id=<n>``
 folder, replacing it if Spark replays the batch after a failure, so every batch lands once.
 Batch jobs that run repeatedly record each finished run in a small commit log; rows of runs
-that stopped before committing are never read, and a later run redoes their work.
+that stopped before committing are never read, and the next run replaces them.
 """
 
 from __future__ import annotations
 
-import os
-import time
-import uuid
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.utils import AnalysisException
 
 
 def _exists(spark: SparkSession, path: str) -> bool:
@@ -49,58 +45,51 @@ def batch_writer(path: str, partition_by: Sequence[str] = ()) -> Callable[[DataF
 
 def latest_rows(spark: SparkSession, path: str, keys: Sequence[str], schema: str) -> DataFrame:
     """For each key, the row of the latest batch that updated it; the current table of a changelog."""
-    if not _exists(spark, path):
-        return spark.createDataFrame([], schema)
-    log = spark.read.parquet(path)
-    cols = [c.strip().split(" ")[0] for c in schema.split(",")]
-    if not keys:
-        w = Window.orderBy(F.desc("batch_id"))
-    else:
-        w = Window.partitionBy(*keys).orderBy(F.desc("batch_id"))
-    return log.withColumn("_r", F.row_number().over(w)).where("_r = 1").select(*cols)
+    log = table_or_empty(spark, path, f"{schema}, batch_id INT")
+    values = [c for c in log.columns if c not in (*keys, "batch_id")]
+    latest = F.max_by(F.struct(*values), "batch_id").alias("latest")
+    rows = log.groupBy(*keys).agg(latest).where("latest IS NOT NULL")
+    return rows.select(*keys, "latest.*").select(*(c for c in log.columns if c != "batch_id"))
 
 
 class RunLog:
-    """Commit log of a repeatedly run batch job, kept in ``<root>/_runs``.
+    """Tables under ``root`` that a repeated batch job writes, and the log of its finished runs.
 
-    ``begin`` gives a fresh run id; the job writes its rows tagged with it and then calls
-    ``commit`` with whatever it wants to remember (for example the input files it consumed).
-    ``committed`` lists the committed runs with their recorded rows.
+    ``begin`` gives the number of the next run. The job writes each table's rows with ``write``,
+    into a folder of that run, and then calls ``commit``. ``read`` gives the rows of committed
+    runs only. A run that never committed leaves its number, and thus its folders, to the next.
     """
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
-        self.path = f"{self.root}/_runs"
 
-    def begin(self) -> str:
-        """A new run id; ids sort in the order runs began."""
-        return f"{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
+    def _committed(self) -> DataFrame:
+        return table_or_empty(self.spark, f"{self.root}/_runs", "run_id INT")
 
-    def commit(self, run_id: str, record: DataFrame) -> None:
-        record.withColumn("run_id", F.lit(run_id)).write.mode("append").parquet(self.path)
+    def begin(self) -> int:
+        """The number of the run that starts now."""
+        return (self._committed().agg(F.max("run_id")).first()[0] or 0) + 1
 
-    def committed(self, schema: str) -> DataFrame:
-        full = f"{schema}, run_id STRING"
-        if not _exists(self.spark, self.path):
-            return self.spark.createDataFrame([], full)
-        try:
-            return self.spark.read.schema(full).parquet(self.path)
-        except AnalysisException:
-            return self.spark.createDataFrame([], full)
+    def write(self, run_id: int, table: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> None:
+        """Write this run's rows of ``table``, in place of what a stopped run left."""
+        rows.write.mode("overwrite").partitionBy(*partition_by).parquet(f"{self.root}/{table}/run_id={run_id}")
 
-    def visible(self, table: DataFrame, schema: str) -> DataFrame:
-        """Rows of ``table`` (with a ``run_id`` column) written by committed runs only."""
-        runs = self.committed(schema).select("run_id").distinct()
-        return table.join(runs, "run_id", "left_semi")
+    def commit(self, run_id: int) -> None:
+        """Make the run's rows visible."""
+        self.spark.range(1).select(F.lit(run_id).cast("int").alias("run_id")).write.mode("append").parquet(f"{self.root}/_runs")
+
+    def read(self, table: str, schema: str) -> DataFrame:
+        """The committed rows of ``table``, with their ``run_id``."""
+        rows = table_or_empty(self.spark, f"{self.root}/{table}", f"{schema}, run_id INT")
+        return rows.join(self._committed().distinct(), "run_id", "left_semi")
 
 
 def table_or_empty(spark: SparkSession, path: str, schema: str) -> DataFrame:
-    """The parquet table at ``path``, or an empty one with ``schema`` if nothing was written yet."""
+    """The parquet table at ``path``, or an empty one with ``schema`` if nothing was written yet.
+
+    The schema is given, not inferred, since a batch without rows leaves no file to infer from.
+    """
     if not _exists(spark, path):
         return spark.createDataFrame([], schema)
-    return spark.read.parquet(path)
-
-
-def join_path(*parts: str) -> str:
-    return os.path.join(*parts)
+    return spark.read.schema(schema).parquet(path)

@@ -1,156 +1,121 @@
 """Repeatable batch jobs that fold newly delivered lines into existing tables.
 
-Each run writes its rows tagged with a fresh run id and then commits the run to the table's
-commit log (see ``RunLog``). Readers see committed runs only, so a run stopped partway leaves
-nothing visible and the next run redoes its work; a repeated run finds nothing new.
+A line is new if its ``(file, offset)`` was not folded in before, so files may grow and their
+parts may come again in any later batch. Each run writes folders of its own and then commits
+(see ``RunLog``). Readers see committed runs only: a run stopped partway leaves nothing visible
+and the next run replaces what it wrote; a repeated run finds nothing new. One run at a time
+may write to a target.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyframe.functions.text import tokens
-from tallyframe.sources.access_log import HIT_SCHEMA, bad_access_lines, parse_access_log
-from tallyframe.sources.lines import distinct_lines
 from tallyframe.session import materialize
-from tallyframe.streaming.changelog import RunLog, table_or_empty
+from tallyframe.sources.access_log import HIT_COLUMNS, HIT_SCHEMA, bad_access_lines, parse_access_log
+from tallyframe.sources.lines import distinct_lines
+from tallyframe.streaming.changelog import RunLog
 
-FILES_SCHEMA = "file STRING"
+LINE_KEY = ["file", "offset"]
+QUARANTINE_SCHEMA = "file STRING, offset BIGINT, line STRING, reason STRING"
 
 
-def _latest(table: DataFrame, keys: list[str], cols: list[str]) -> DataFrame:
-    w = Window.partitionBy(*keys).orderBy(F.desc("run_id"))
-    return table.withColumn("_r", F.row_number().over(w)).where("_r = 1").select(*cols)
+def _latest(table: DataFrame, keys: list[str], value: str) -> DataFrame:
+    return table.groupBy(*keys).agg(F.max_by(value, "run_id").alias(value))
 
 
 # ---- hits table ----------------------------------------------------------------------------
 
-def ingest_new_files(spark: SparkSession, lines: DataFrame, target: str) -> int:
-    """Add the parsed hits of every file of ``lines`` not yet ingested into ``target``.
+def ingest_new_lines(spark: SparkSession, lines: DataFrame, target: str) -> int:
+    """Add the parsed hits of every line of ``lines`` not yet ingested into ``target``.
 
-    Hits go to ``target/hits`` partitioned by day, rejected lines to ``target/quarantine``,
-    and the consumed file names to the commit log. Returns the number of new files.
+    Hits go to ``target/hits`` by day, rejected lines to ``target/quarantine``; every ingested
+    line is in one of them. Returns the number of new lines.
     """
     log = RunLog(spark, target)
-    done = log.committed(FILES_SCHEMA).select("file").distinct()
-    fresh = lines.join(done, "file", "left_anti")
-    files = fresh.select("file").distinct().cache()
-    count = files.count()
-    if count == 0:
-        files.unpersist()
-        return 0
+    done = log.read("hits", HIT_SCHEMA).select(*LINE_KEY).union(log.read("quarantine", QUARANTINE_SCHEMA).select(*LINE_KEY))
+    fresh = materialize(lines.join(done, LINE_KEY, "left_anti"), "new-lines")
     run = log.begin()
-    parse_access_log(fresh).withColumn("run_id", F.lit(run)).write.mode("append").partitionBy(
-        "day", "run_id"
-    ).parquet(f"{target}/hits")
-    bad_access_lines(fresh).withColumn("run_id", F.lit(run)).write.mode("append").partitionBy("run_id").parquet(
-        f"{target}/quarantine"
-    )
-    log.commit(run, files)
-    files.unpersist()
-    return count
+    log.write(run, "hits", parse_access_log(fresh).hint("rebalance", "day"), ["day"])
+    log.write(run, "quarantine", bad_access_lines(fresh))
+    log.commit(run)
+    return fresh.select(*LINE_KEY).distinct().count()
 
 
 def ingested_hits(spark: SparkSession, target: str) -> DataFrame:
     """The committed rows of the hits table ``target/hits``."""
-    log = RunLog(spark, target)
-    cols = [c.strip().split(" ")[0] for c in HIT_SCHEMA.split(",")]
-    table = table_or_empty(spark, f"{target}/hits", HIT_SCHEMA + ", run_id STRING")
-    return log.visible(table, FILES_SCHEMA).select(*cols)
+    return RunLog(spark, target).read("hits", HIT_SCHEMA).select(*HIT_COLUMNS)
 
 
 def ingested_quarantine(spark: SparkSession, target: str) -> DataFrame:
-    log = RunLog(spark, target)
-    schema = "file STRING, offset BIGINT, line STRING, reason STRING"
-    table = table_or_empty(spark, f"{target}/quarantine", schema + ", run_id STRING")
-    return log.visible(table, FILES_SCHEMA).select("file", "offset", "line", "reason")
+    """The committed rejected lines, with the reason."""
+    return RunLog(spark, target).read("quarantine", QUARANTINE_SCHEMA).drop("run_id")
 
 
 # ---- daily unique visitors ------------------------------------------------------------------
 
 UV_KEYS = ["day", "url"]
+UV_SCHEMA = "day DATE, url STRING, uv BIGINT"
+TRIPLE_SCHEMA = "day DATE, url STRING, ip STRING"
 
 
-def current_daily_uv(spark: SparkSession, target: str, days: list | None = None) -> DataFrame:
-    """The current ``(day, url, uv)`` table: the latest committed value of every key.
-
-    With ``days``, only those day partitions are read.
-    """
-    log = RunLog(spark, target)
-    table = table_or_empty(spark, f"{target}/uv", "day DATE, url STRING, uv BIGINT, run_id STRING")
-    if days is not None:
-        table = table.where(F.col("day").isin(days))
-    return _latest(log.visible(table, "note STRING"), UV_KEYS, ["day", "url", "uv"])
+def current_daily_uv(spark: SparkSession, target: str) -> DataFrame:
+    """The current ``(day, url, uv)`` table: the latest committed value of every key."""
+    return _latest(RunLog(spark, target).read("uv", UV_SCHEMA), UV_KEYS, "uv")
 
 
 def upsert_daily_uv(spark: SparkSession, lines: DataFrame, target: str) -> None:
     """Merge a batch of newly delivered access lines into the daily unique-visitor table.
 
-    The table keeps the set of distinct ``(day, url, ip)`` seen so far, partitioned by day. A
-    batch's triples that are not in it yet raise their key's ``uv`` by one each, so late lines
-    update older days, and redelivered or repeated lines change nothing. A run reads only the
-    day partitions its batch touches.
+    The table keeps the set of distinct ``(day, url, ip)`` seen so far, stored by day. A batch's
+    triples that are not in it yet raise their key's ``uv`` by one each, so late lines update
+    older days, and redelivered or repeated lines change nothing. The joins on the batch's days
+    let Spark skip the folders of all other days.
     """
     log = RunLog(spark, target)
     run = log.begin()
-    triples = materialize(
-        parse_access_log(lines, dedup=False).select("day", "url", "ip").distinct(), "uv_batch_triples"
-    )
-    days = [r["day"] for r in triples.select("day").distinct().collect()]
-    seen = log.visible(
-        table_or_empty(spark, f"{target}/triples", "day DATE, url STRING, ip STRING, run_id STRING").where(
-            F.col("day").isin(days)
-        ),
-        "note STRING",
-    ).select("day", "url", "ip")
-    fresh = triples.join(seen, ["day", "url", "ip"], "left_anti")
-    fresh.withColumn("run_id", F.lit(run)).write.mode("append").partitionBy("day", "run_id").parquet(
-        f"{target}/triples"
-    )
-    added = (
-        spark.read.parquet(f"{target}/triples")
-        .where(F.col("day").isin(days) & (F.col("run_id") == run))
-        .groupBy("day", "url")
-        .agg(F.count(F.lit(1)).alias("_added"))
-    )
-    current = current_daily_uv(spark, target, days)
+    triples = materialize(parse_access_log(lines, dedup=False).select("day", "url", "ip").distinct(), "uv-batch")
+    days = triples.select("day").distinct()
+    seen = log.read("triples", TRIPLE_SCHEMA).join(days, "day", "left_semi").select("day", "url", "ip")
+    fresh = materialize(triples.join(seen, ["day", "url", "ip"], "left_anti"), "uv-fresh")
+    log.write(run, "triples", fresh.hint("rebalance", "day"), ["day"])
+    added = fresh.groupBy(*UV_KEYS).agg(F.count(F.lit(1)).alias("_added"))
+    current = _latest(log.read("uv", UV_SCHEMA).join(days, "day", "left_semi"), UV_KEYS, "uv")
     updated = added.join(current, UV_KEYS, "left").select(
         "day", "url", (F.coalesce(F.col("uv"), F.lit(0)) + F.col("_added")).cast("bigint").alias("uv")
     )
-    updated.withColumn("run_id", F.lit(run)).write.mode("append").partitionBy("day", "run_id").parquet(f"{target}/uv")
-    log.commit(run, spark.createDataFrame([("uv",)], "note STRING"))
+    log.write(run, "uv", updated.hint("rebalance", "day"), ["day"])
+    log.commit(run)
 
 
 # ---- word counts ----------------------------------------------------------------------------
 
+WORD_SCHEMA = "word STRING, n BIGINT"
+LINE_KEY_SCHEMA = "file STRING, offset BIGINT"
+
+
 def current_word_count(spark: SparkSession, target: str) -> DataFrame:
-    log = RunLog(spark, target)
-    table = table_or_empty(spark, f"{target}/words", "word STRING, n BIGINT, run_id STRING")
-    return _latest(log.visible(table, FILES_SCHEMA), ["word"], ["word", "n"])
+    """The current ``(word, n)`` table."""
+    return _latest(RunLog(spark, target).read("words", WORD_SCHEMA), ["word"], "n")
 
 
 def add_word_counts(spark: SparkSession, lines: DataFrame, target: str) -> int:
-    """Add the token counts of text files not yet counted to the word-count table.
+    """Add the token counts of text lines not yet counted to the word-count table.
 
-    Files already in the commit log are skipped whole, so redelivered lines and repeated
-    runs add nothing. Returns the number of newly counted files.
+    The keys of counted lines are kept in ``target/lines``, so redelivered lines and repeated
+    runs add nothing. Returns the number of newly counted lines.
     """
     log = RunLog(spark, target)
-    done = log.committed(FILES_SCHEMA).select("file").distinct()
-    fresh = distinct_lines(lines.join(done, "file", "left_anti"))
-    files = fresh.select("file").distinct().cache()
-    count = files.count()
-    if count == 0:
-        files.unpersist()
-        return 0
+    done = log.read("lines", LINE_KEY_SCHEMA).select(*LINE_KEY)
+    fresh = materialize(distinct_lines(lines.join(done, LINE_KEY, "left_anti")), "new-lines")
     run = log.begin()
     delta = fresh.select(F.explode(tokens("line")).alias("word")).groupBy("word").agg(F.count(F.lit(1)).alias("_d"))
-    current = current_word_count(spark, target)
-    updated = delta.join(current, "word", "left").select(
+    updated = delta.join(current_word_count(spark, target), "word", "left").select(
         "word", (F.coalesce(F.col("n"), F.lit(0)) + F.col("_d")).cast("bigint").alias("n")
     )
-    updated.withColumn("run_id", F.lit(run)).write.mode("append").partitionBy("run_id").parquet(f"{target}/words")
-    log.commit(run, files)
-    files.unpersist()
-    return count
+    log.write(run, "words", updated)
+    log.write(run, "lines", fresh.select(*LINE_KEY))
+    log.commit(run)
+    return fresh.count()

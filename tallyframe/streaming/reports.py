@@ -93,13 +93,15 @@ def stream_field_count_audit(
 
 def _ingest_batch(out: str):
     def write(batch: DataFrame, batch_id: int) -> None:
+        batch = batch.persist()  # two tables are written from it, and its state is costly
         classified = classify_access_lines(batch)
         parsed = parse_access_log(batch, dedup=False)
-        parsed.write.mode("overwrite").partitionBy("day").parquet(f"{out}/hits/batch_id={batch_id}")
+        parsed.hint("rebalance", "day").write.mode("overwrite").partitionBy("day").parquet(f"{out}/hits/batch_id={batch_id}")
         bad = classified.where(F.col("status") != "parsed").select(
             "file", "offset", "line", F.col("status").alias("reason")
         )
         bad.write.mode("overwrite").parquet(f"{out}/quarantine/batch_id={batch_id}")
+        batch.unpersist()
 
     return write
 
@@ -130,13 +132,14 @@ def _dwell_batch(spark: SparkSession, out: str):
     def write(batch: DataFrame, batch_id: int) -> None:
         fresh = parse_access_log(batch, dedup=False).select("ip", "ts", "url", "day")
         fresh.write.mode("overwrite").partitionBy("day").parquet(f"{out}/hits/batch_id={batch_id}")
-        fresh = spark.read.parquet(f"{out}/hits").where(F.col("batch_id") == batch_id).drop("batch_id")
+        hits = table_or_empty(spark, f"{out}/hits", "ip STRING, ts TIMESTAMP_NTZ, url STRING, day DATE, batch_id INT")
+        fresh = hits.where(F.col("batch_id") == batch_id).drop("batch_id")
 
         # First hit of every (client, day), kept as a changelog whose minimum is current.
         first = F.min(F.struct("ts", "url")).alias("first")
         fresh.groupBy("ip", "day").agg(first).write.mode("overwrite").parquet(f"{out}/days/batch_id={batch_id}")
         days = (
-            spark.read.parquet(f"{out}/days")
+            table_or_empty(spark, f"{out}/days", "ip STRING, day DATE, first STRUCT<ts: TIMESTAMP_NTZ, url: STRING>, batch_id INT")
             .where(F.col("batch_id") <= batch_id)
             .groupBy("ip", "day")
             .agg(F.min("first").alias("first"))
@@ -153,11 +156,9 @@ def _dwell_batch(spark: SparkSession, out: str):
             F.explode(F.array(F.col("day"), F.col("prev_day"))).alias("day"), "ip"
         ).where(F.col("day").isNotNull()).distinct()
         affected = days.join(affected_keys, ["ip", "day"], "left_semi").cache()
-        day_list = [r["day"] for r in affected.select("day").distinct().collect()]
 
         history = (
-            spark.read.parquet(f"{out}/hits")
-            .where((F.col("batch_id") <= batch_id) & F.col("day").isin(day_list))
+            hits.where(F.col("batch_id") <= batch_id)
             .select("ip", "ts", "url", "day")
             .join(affected.select("ip", "day"), ["ip", "day"], "left_semi")
             .withColumn("_own", F.lit(True))
@@ -194,8 +195,6 @@ def stream_daily_dwell(spark: SparkSession, source: str, out: str, max_files_per
     run_to_end(lines, _dwell_batch(spark, out), f"{out}/_checkpoint", mode="append")
     schema = "ip STRING, url STRING, day DATE, dwell_ms BIGINT"
     touched = table_or_empty(spark, f"{out}/touched", "ip STRING, day DATE, batch_id INT")
-    if "batch_id" not in touched.columns:
-        return spark.createDataFrame([], schema)
     last = touched.groupBy("ip", "day").agg(F.max("batch_id").alias("batch_id"))
-    dwell = spark.read.parquet(f"{out}/dwell")
+    dwell = table_or_empty(spark, f"{out}/dwell", f"{schema}, batch_id INT")
     return dwell.join(last, ["ip", "day", "batch_id"], "left_semi").select("ip", "url", "day", "dwell_ms")

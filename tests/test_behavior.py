@@ -21,8 +21,6 @@ def test_forecast_matches_brute_force(spark, sf001):
     expected = {}
     for url, by_day in series.items():
         y = np.array([by_day.get(d, 0) for d in days], dtype=float)
-        if y.sum() == 0:
-            continue
         slope, intercept = np.polyfit(np.arange(7.0), y, 1)
         expected[url] = (last + dt.timedelta(days=1), max(0.0, intercept + slope * 7), y.mean())
     assert set(got) == set(expected)

@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tallyframe.plans import streams, text, weblog
+from tallyframe.sources.access_log import parse_access_log
 from tallyframe.streaming import incremental, reports
 from tests.oracle import same_rows
 
@@ -18,6 +19,7 @@ WHOLE = [
     ("stream_word_count", streams.stream_word_count, text.WORD_COUNT_SQL),
     ("stream_field_count_audit", streams.stream_field_count_audit, text.FIELD_COUNT_AUDIT_SQL),
     ("log_ingest_daily_table", streams.log_ingest_daily_table, weblog.ACCESS_LOG_PARSE_SQL),
+    ("log_incremental_ingest", streams.log_incremental_ingest, weblog.ACCESS_LOG_PARSE_SQL),
     ("daily_uv_upsert", streams.daily_uv_upsert, weblog.DAILY_UNIQUE_VISITORS_SQL),
     ("word_count_incremental", streams.word_count_incremental, text.WORD_COUNT_SQL),
 ]
@@ -63,9 +65,45 @@ def test_incremental_batches(spark, sf001):
     uv_target = tempfile.mkdtemp(prefix="uv-", dir="/tmp")
     for p in sorted(os.listdir(src)):
         batch = spark.read.parquet(f"{src}/{p}")
-        incremental.ingest_new_files(spark, batch, target)
+        incremental.ingest_new_lines(spark, batch, target)
         incremental.upsert_daily_uv(spark, batch, uv_target)
         incremental.upsert_daily_uv(spark, batch, uv_target)
     same_rows(incremental.ingested_hits(spark, target), weblog.ACCESS_LOG_PARSE_SQL, sf001)
     same_rows(incremental.current_daily_uv(spark, uv_target), weblog.DAILY_UNIQUE_VISITORS_SQL, sf001)
     same_rows(incremental.ingested_quarantine(spark, target), weblog.LOG_BAD_LINES_SQL, sf001)
+
+
+HIT = '{ip} - - [0{day}/Sep/2024:10:00:00 +0800] "GET /{url} HTTP/1.1" 200 5 "-" "x" "-"'
+LINES = "file string, offset long, line string"
+
+
+def test_growing_file_with_junk_first_and_a_stopped_run(spark, tmp_path):
+    # Made-up lines of one file in three deliveries; the first holds nothing that parses.
+    junk = [("f", 0, "junk"), ("f", 5, "")]
+    more = [("f", 6, HIT.format(ip="a", day=1, url="x")), ("f", 90, HIT.format(ip="b", day=1, url="x"))]
+    last = [more[0], ("f", 180, HIT.format(ip="c", day=2, url="x")), ("f", 270, HIT.format(ip="a", day=1, url="x"))]
+    hits, uv, words = (str(tmp_path / n) for n in ("hits", "uv", "words"))
+    for i, rows in enumerate((junk, more, last, last)):
+        batch = spark.createDataFrame(rows, LINES)
+        assert incremental.ingest_new_lines(spark, batch, hits) == (2, 2, 2, 0)[i]
+        incremental.upsert_daily_uv(spark, batch, uv)
+        incremental.add_word_counts(spark, batch, words)
+        if i == 1:  # a run that stops between writing and committing
+            log = incremental.RunLog(spark, hits)
+            log.write(log.begin(), "hits", parse_access_log(spark.createDataFrame(last, LINES)), ["day"])
+    assert sorted(r["offset"] for r in incremental.ingested_hits(spark, hits).collect()) == [6, 90, 180, 270]
+    assert spark.read.parquet(f"{hits}/hits").count() == 4
+    assert incremental.ingested_quarantine(spark, hits).count() == 2
+    assert sorted((r["day"].day, r["uv"]) for r in incremental.current_daily_uv(spark, uv).collect()) == [(1, 2), (2, 1)]
+    counts = {r["word"]: r["n"] for r in incremental.current_word_count(spark, words).collect()}
+    assert (counts["a"], counts["b"], counts["junk"]) == (2, 1, 1)
+
+
+def test_streams_survive_a_first_batch_of_junk(spark, tmp_path):
+    source = str(tmp_path / "in")
+    spark.createDataFrame([("f", 0, "junk")], LINES).write.parquet(source)
+    assert reports.stream_log_ingest(spark, source, str(tmp_path / "log")).count() == 0
+    assert reports.stream_daily_dwell(spark, source, str(tmp_path / "dwell")).count() == 0
+    spark.createDataFrame([("f", 5, HIT.format(ip="a", day=1, url="x"))], LINES).write.mode("append").parquet(source)
+    assert reports.stream_log_ingest(spark, source, str(tmp_path / "log")).count() == 1
+    assert reports.stream_daily_dwell(spark, source, str(tmp_path / "dwell")).count() == 0
