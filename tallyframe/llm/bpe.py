@@ -10,8 +10,10 @@ import os
 import re
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import chain
 from pathlib import Path
 
+import numpy as np
 import pyarrow as pa
 import tiktoken
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -63,7 +65,9 @@ def encoder(spark: SparkSession, rank_file: str):
     @F.arrow_udf("array<int>")
     def encode(texts: pa.Array) -> pa.Array:
         encoding = load_encoding(ranks.value)
-        return pa.array((encode_text(encoding, t.as_py() or "") for t in texts), pa.list_(pa.int32()))
+        ids = [encode_text(encoding, t.as_py() or "") for t in texts]
+        offsets = np.cumsum([0, *map(len, ids)], dtype=np.int32)
+        return pa.ListArray.from_arrays(offsets, np.fromiter(chain.from_iterable(ids), np.int32, offsets[-1]))
 
     return encode
 
@@ -75,7 +79,9 @@ def decoder(spark: SparkSession, rank_file: str):
     @F.arrow_udf("binary")
     def decode(ids: pa.Array) -> pa.Array:
         encoding = load_encoding(ranks.value)
-        return pa.array((encoding.decode_bytes(i.as_py() or []) for i in ids), pa.binary())
+        values, offsets = ids.values.to_numpy(), ids.offsets.to_numpy()
+        parts = (values[a:b].tolist() for a, b in zip(offsets, offsets[1:]))
+        return pa.array((encoding.decode_bytes(part) for part in parts), pa.binary())
 
     return decode
 
