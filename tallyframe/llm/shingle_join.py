@@ -28,10 +28,6 @@ from tallyframe.session import materialize, table_path
 FREQUENT_SHINGLES = 1 << 20
 FREQUENT_FROM = 10
 MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
-# Shingles with an upper hash half are not counted: half of them are enough to fill any prefix.
-COUNTED_BELOW = np.uint64(1 << 63)
-# The counts are kept by the upper 48 bits of a hash, which shortens the rows of their shuffle.
-COUNTED_SHIFT = np.uint64(16)
 
 
 @dataclass(frozen=True)
@@ -63,6 +59,15 @@ def shingles(text: str, words: int) -> np.ndarray:
     return np.unique(mixed)
 
 
+def parity(hashes: np.ndarray) -> np.ndarray:
+    """512 bits: whether an odd number of the hashes falls into each of 512 ranges.
+
+    Two sets differ in at least as many shingles as these bits do.
+    """
+    counts = np.bincount((hashes >> np.uint64(55)).astype(np.int64), minlength=512)
+    return np.packbits((counts & 1).astype(np.uint8)).view(np.int64)
+
+
 def similar(a: np.ndarray, b: np.ndarray, percent: int) -> bool:
     """Whether two sets of hashes have at least this Jaccard similarity."""
     both = len(np.intersect1d(a, b, assume_unique=True))
@@ -70,13 +75,17 @@ def similar(a: np.ndarray, b: np.ndarray, percent: int) -> bool:
 
 
 def shingle_frequencies(docs: DataFrame, words: int) -> DataFrame:
-    """``(shingle, n)``: in how many rows each shingle of the lower hash half stands."""
+    """``(shingle, n)``: in how many rows each repeated shingle stands.
+
+    Lossy counting: what stands in one row of an Arrow batch only is not passed on, so a count is
+    short by at most one for each batch, and the many shingles that never repeat are not shuffled.
+    """
 
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            sets = [s[s < COUNTED_BELOW] >> COUNTED_SHIFT for s in (shingles(t or "", words) for t in batch["text"])]
+            sets = [shingles(t or "", words) for t in batch["text"]]
             found, n = np.unique(np.concatenate([*sets, np.empty(0, np.uint64)]), return_counts=True)
-            yield pd.DataFrame({"shingle": found.view(np.int64), "n": n})
+            yield pd.DataFrame({"shingle": found[n > 1].view(np.int64), "n": n[n > 1]})
 
     return docs.select("text").mapInPandas(count, "shingle long, n long").groupBy("shingle").agg(F.sum("n").alias("n"))
 
@@ -89,19 +98,19 @@ def frequent_shingles(docs: DataFrame, words: int) -> tuple[np.ndarray, np.ndarr
 
 
 def prefix(hashes: np.ndarray, size: int, frequent: np.ndarray, frequencies: np.ndarray) -> np.ndarray:
-    """The first ``size`` hashes: counted rare ones, then uncounted ones, then by frequency."""
-    if not len(hashes):
-        return hashes
-    rank = (hashes >= COUNTED_BELOW).astype(np.int64)
+    """The first ``size`` hashes in order: rare ones, then by frequency."""
+    rank = np.zeros(len(hashes), np.int64)
     if len(frequent):
-        counted = hashes >> COUNTED_SHIFT
-        at = np.minimum(np.searchsorted(frequent, counted), len(frequent) - 1)
-        rank = np.where(frequent[at] == counted, frequencies[at] + 1, rank)
-    return np.sort(hashes[np.lexsort((hashes, rank))[:size]])
+        at = np.minimum(np.searchsorted(frequent, hashes), len(frequent) - 1)
+        rank = np.where(frequent[at] == hashes, frequencies[at], rank)
+    return hashes[np.lexsort((hashes, rank))[:size]]
 
 
 def profiles(docs: DataFrame, like: Similarity) -> DataFrame:
-    """``doc_id``, ``n_shingles``, ``set_key`` (equal for equal sets) and ``prefix`` of each row."""
+    """``doc_id``, ``n_shingles``, ``set_key``, ``prefix_key``, ``parity`` and ``prefix`` of each row.
+
+    The keys are equal for equal sets, and for sets of equal size and prefix.
+    """
     frequent = docs.sparkSession.sparkContext.broadcast(frequent_shingles(docs, like.words))
 
     def profile(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -110,22 +119,23 @@ def profiles(docs: DataFrame, like: Similarity) -> DataFrame:
             for text in batch["text"]:
                 hashes = shingles(text or "", like.words)
                 first = prefix(hashes, like.prefix_size(len(hashes)), *frequent.value)
-                rows.append((len(hashes), xxhash.xxh3_128_digest(hashes.tobytes()), first.view(np.int64)))
-            out = pd.DataFrame(rows, columns=["n_shingles", "set_key", "prefix"], index=batch.index)
+                sized = len(hashes).to_bytes(8, "big") + first.tobytes()
+                rows.append((len(hashes), xxhash.xxh3_128_digest(hashes.tobytes()), xxhash.xxh3_128_digest(sized), parity(hashes), first.view(np.int64)))
+            out = pd.DataFrame(rows, columns=["n_shingles", "set_key", "prefix_key", "parity", "prefix"], index=batch.index)
             out.insert(0, "doc_id", batch["doc_id"].astype("Int64"))
             yield out
 
-    schema = "doc_id long, n_shingles long, set_key binary, prefix array<long>"
+    schema = "doc_id long, n_shingles long, set_key binary, prefix_key binary, parity array<long>, prefix array<long>"
     return docs.select("doc_id", "text").mapInPandas(profile, schema)
 
 
 def shared_postings(groups: DataFrame) -> DataFrame:
-    """``(shingle, group, n, first)``: prefix shingles that several groups have.
+    """``(shingle, place, group, n, first)``: prefix shingles that several groups have.
 
     ``first`` (``group``, ``n``) is the smallest of these groups. Most shingles are in one group
     only and end here, after the only shuffle of all prefixes.
     """
-    postings = groups.select(F.explode("prefix").alias("shingle"), "group", F.col("n_shingles").alias("n"))
+    postings = groups.select(F.posexplode("prefix").alias("place", "shingle"), "group", F.col("n_shingles").alias("n"))
     same = Window.partitionBy("shingle")
     first = F.min(F.struct("group", "n")).over(same)
     return postings.select("*", first.alias("first"), F.count(F.lit(1)).over(same).alias("groups")).where("groups > 1").drop("groups")
@@ -147,23 +157,27 @@ def star_pairs(members: DataFrame, postings: DataFrame, like: Similarity) -> Dat
 def remaining_pairs(members: DataFrame, postings: DataFrame, like: Similarity) -> DataFrame:
     """All pairs ``(a, b)`` that may be similar and are not in one ``component`` yet.
 
-    Prefixes that share ``c`` shingles leave room for at most ``c`` plus the rest of the larger
-    set in common; a pair of groups below the similarity even then is dropped.
+    Sets of ``n`` and ``m`` shingles need some number in common. If that is ``c``, they share one
+    among the first ``n - c + 1`` and ``m - c + 1`` of their order, and differ in at most
+    ``n + m - 2 * c``; other pairs are dropped.
     """
     # A group whose members are in several components differs from every other group.
-    spans = members.groupBy("group").agg(F.min("component").alias("low"), F.max("component").alias("high"))
+    bounds = [f(c).alias(f"{side}{c}") for side, f in (("low_", F.min), ("high_", F.max)) for c in ("component", "parity")]
+    spans = members.groupBy("group").agg(*bounds).withColumnsRenamed({"low_component": "low", "high_component": "high"})
     part = F.when(F.col("low") == F.col("high"), F.col("low")).otherwise(-1 - F.col("group"))
-    labelled = postings.join(spans.select("group", part.alias("part")), "group")
+    # The parity bits hold for a group only if all its members have the same.
+    bits = F.when(F.col("low_parity") == F.col("high_parity"), F.col("low_parity"))
+    labelled = postings.join(spans.select("group", part.alias("part"), bits.alias("parity")), "group")
     same = Window.partitionBy("shingle")
-    mixed = labelled.select("shingle", "group", "n", "part", (F.min("part").over(same) != F.max("part").over(same)).alias("mixed"))
+    mixed = labelled.select("shingle", "place", "group", "n", "part", "parity", (F.min("part").over(same) != F.max("part").over(same)).alias("mixed"))
     mixed = materialize(mixed.where("mixed").drop("mixed"), "shingle-mixed")
     a, b = mixed.alias("a"), mixed.alias("b")
-    near = (F.col("a.group") < F.col("b.group")) & (100 * F.least("a.n", "b.n") >= like.percent * F.greatest("a.n", "b.n"))
-    apart = (F.col("a.shingle") == F.col("b.shingle")) & (F.col("a.part") != F.col("b.part")) & near
-    shared = a.join(b, apart).groupBy(F.col("a.group").alias("g"), F.col("b.group").alias("h"), F.col("a.n").alias("n"), F.col("b.n").alias("m"))
-    shared = shared.agg(F.count(F.lit(1)).alias("c"))
-    most = F.col("c") + F.floor(like.percent * F.greatest("n", "m") / 100)
-    pairs = shared.where((100 + like.percent) * most >= like.percent * (F.col("n") + F.col("m"))).select("g", "h")
+    common = F.ceil(like.percent * (F.col("a.n") + F.col("b.n")) / (100 + like.percent))
+    early = (F.col("a.place") <= F.col("a.n") - common) & (F.col("b.place") <= F.col("b.n") - common)
+    apart = (F.col("a.shingle") == F.col("b.shingle")) & (F.col("a.part") != F.col("b.part")) & (F.col("a.group") < F.col("b.group"))
+    differing = sum((F.bit_count(F.col("a.parity")[i].bitwiseXOR(F.col("b.parity")[i])) for i in range(8)), F.lit(0))
+    close = F.coalesce(differing <= F.col("a.n") + F.col("b.n") - 2 * common, F.lit(True))
+    pairs = a.join(b, apart & early & close).select(F.col("a.group").alias("g"), F.col("b.group").alias("h")).distinct()
     within = spans.where("low != high").select(F.col("group").alias("g"), F.col("group").alias("h"))
 
     def side(group: str, node: str, component: str) -> DataFrame:
@@ -178,19 +192,20 @@ def remaining_pairs(members: DataFrame, postings: DataFrame, like: Similarity) -
     )
 
 
-def component_links(sets: DataFrame, docs: DataFrame, like: Similarity) -> DataFrame:
+def component_links(rows: DataFrame, sets: DataFrame, docs: DataFrame, like: Similarity) -> DataFrame:
     """Links ``(a, b)`` that connect what the links between all ``sets`` connect.
 
-    ``sets`` has ``node``, ``n_shingles`` and ``prefix``. Pairs that verified links connect
-    already are not compared, since they could not change a component.
+    ``rows`` are profiles with shingles, and ``sets`` has the ``node``, ``prefix_key`` and ``parity``
+    of each distinct set. Pairs that verified links connect already are not compared, since they could
+    not change a component.
     """
-    key = ["n_shingles", "prefix"]
-    groups = materialize(sets.groupBy(*key).agg(F.min("node").alias("group")), "shingle-groups")
-    postings = materialize(shared_postings(groups), "shingle-postings")
-    members = materialize(sets.select("node", *key).join(groups, key).select("group", "node"), "shingle-members")
+    prefixes = rows.groupBy("n_shingles", "prefix").agg(F.min("doc_id").alias("group"))
+    postings = materialize(shared_postings(prefixes), "shingle-postings")
+    groups = sets.groupBy("prefix_key").agg(F.min("node").alias("group"))
+    members = materialize(sets.join(groups, "prefix_key").select("group", "node", "parity"), "shingle-members")
     links = materialize(verified_pairs(star_pairs(members, postings, like), docs, like), "shingle-stars")
     components = connected_components(links, "a", "b")
-    labelled = members.join(components, "node", "left").select("group", "node", F.coalesce("component", "node").alias("component"))
+    labelled = members.join(components, "node", "left").select("group", "node", "parity", F.coalesce("component", "node").alias("component"))
     rest = remaining_pairs(materialize(labelled, "shingle-labelled"), postings, like)
     return links.union(verified_pairs(rest, docs, like))
 
@@ -218,9 +233,9 @@ def link_similar(docs: DataFrame, like: Similarity = Similarity()) -> DataFrame:
     nothing; a text without words links with nothing. Other columns of ``docs`` are not read.
     """
     rows = materialize(profiles(docs, like), "shingle-profiles")
-    sets = rows.where("n_shingles > 0 AND doc_id IS NOT NULL").groupBy("set_key", "n_shingles", "prefix").agg(F.min("doc_id").alias("node"))
-    sets = materialize(sets, "shingle-sets")
-    links = component_links(sets, docs, like)
+    comparable = rows.where("n_shingles > 0 AND doc_id IS NOT NULL")
+    sets = materialize(comparable.groupBy("set_key", "prefix_key", "parity").agg(F.min("doc_id").alias("node")), "shingle-sets")
+    links = component_links(comparable, sets, docs, like)
     nodes = rows.select("doc_id", "n_shingles", "set_key").join(sets.select("set_key", "node"), "set_key", "left")
     nodes = materialize(nodes.select("doc_id", "n_shingles", F.coalesce("node", "doc_id").alias("node")), "shingle-nodes")
     # An id with several different texts links the sets of all of them.

@@ -2,6 +2,7 @@
 
 import random
 
+import numpy as np
 import pytest
 
 from tallyframe.llm import shingle_join as join
@@ -68,3 +69,12 @@ def test_odd_rows(spark, odd_docs, no_docs):
     # One id with two texts connects the copies of both.
     twice = spark.createDataFrame([(1, "a b"), (2, "c d"), (3, "a b"), (3, "c d")], "doc_id long, text string")
     assert {r["component_id"] for r in join.link_similar(twice).collect()} == {1}
+
+
+def test_parity_bits_never_differ_in_more_places_than_the_sets():
+    rng = np.random.default_rng(5)
+    for size in (0, 1, 40, 3000):
+        a = np.unique(rng.integers(0, 1 << 63, size, dtype=np.uint64) * np.uint64(2))
+        b = np.unique(np.concatenate([a[size // 10 :], rng.integers(0, 1 << 63, 7, dtype=np.uint64)]))
+        bits = np.unpackbits((join.parity(a) ^ join.parity(b)).view(np.uint8)).sum()
+        assert bits <= len(np.setxor1d(a, b))
