@@ -75,17 +75,13 @@ def similar(a: np.ndarray, b: np.ndarray, percent: int) -> bool:
 
 
 def shingle_frequencies(docs: DataFrame, words: int) -> DataFrame:
-    """``(shingle, n)``: in how many rows each repeated shingle stands.
-
-    Lossy counting: what stands in one row of an Arrow batch only is not passed on, so a count is
-    short by at most one for each batch, and the many shingles that never repeat are not shuffled.
-    """
+    """``(shingle, n)``: in how many rows each shingle stands."""
 
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             sets = [shingles(t or "", words) for t in batch["text"]]
             found, n = np.unique(np.concatenate([*sets, np.empty(0, np.uint64)]), return_counts=True)
-            yield pd.DataFrame({"shingle": found[n > 1].view(np.int64), "n": n[n > 1]})
+            yield pd.DataFrame({"shingle": found.view(np.int64), "n": n})
 
     return docs.select("text").mapInPandas(count, "shingle long, n long").groupBy("shingle").agg(F.sum("n").alias("n"))
 
