@@ -57,6 +57,24 @@ class Slot:
     optional: bool = False
 
 
+def _hidden_end(html: str, name: str, at: int) -> int:
+    """End of the hidden element ``name`` whose content begins at ``at``; the page's end if it stays open.
+
+    Nothing in there is read as markup but the element's own end tag, and in a script's comment
+    the end tag of a script that stands inside the comment.
+    """
+    own_end = re.compile(rf"</{name}(?=[\s/>])[^>]*>", re.I)
+    end = own_end.search(html, at)
+    if not end:
+        return len(html)
+    comment = html.rfind("<!--", at, end.start()) if name == "script" else -1
+    if comment >= 0 and "<script" in (inner := html[comment : end.start()].lower()) and "-->" not in inner:
+        outer = own_end.search(html, end.end())
+        if outer and html.find("-->", end.end(), outer.start()) >= 0:
+            return outer.end()
+    return end.end()
+
+
 def text_blocks(html: str) -> Iterator[tuple[str, str]]:
     """Path and text of each visible block, in page order.
 
@@ -65,15 +83,9 @@ def text_blocks(html: str) -> Iterator[tuple[str, str]]:
     """
     stack: list[tuple[str, str]] = []  # element and its step in the path
     pieces: list[str] = []
-    at, hidden = 0, ""
-    for m in MARKUP.finditer(html):
+    at = 0
+    while m := MARKUP.search(html, at):
         ends, name = m[1], (m[2] or "").lower()
-        if hidden:
-            if not (ends and name == hidden):
-                continue
-            hidden = ""
-            at = m.end()
-            continue
         pieces.append(html[at : m.start()])
         at = m.end()
         if not name or name in INLINE:
@@ -82,7 +94,8 @@ def text_blocks(html: str) -> Iterator[tuple[str, str]]:
             pieces.append(" ")
             continue
         if name in HIDDEN:
-            hidden = "" if ends or m[3].endswith("/") else name
+            if not ends and not m[3].endswith("/"):
+                at = _hidden_end(html, name, at)
             continue
         if text := " ".join(unescape("".join(pieces)).split()):
             yield "/".join(step for _, step in stack), text
@@ -96,8 +109,7 @@ def text_blocks(html: str) -> Iterator[tuple[str, str]]:
             stack.pop()
         names = [w for a in ATTRIBUTE.findall(m[3]) for w in "".join(a).lower().split()]
         stack.append((name, ".".join([name, *names]).replace("/", "")))
-    if not hidden:
-        pieces.append(html[at:])
+    pieces.append(html[at:])
     if text := " ".join(unescape("".join(pieces)).split()):
         yield "/".join(step for _, step in stack), text
 

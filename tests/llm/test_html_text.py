@@ -23,6 +23,20 @@ def test_stored_pages_match_their_article_element(spark, sf001):
         assert r["n_chars"] == len(r["text"])
 
 
+def test_text_behind_scripts_is_read():
+    scripts = [
+        "<script>for(i=0;i<n;i++){f(i)}</script>",
+        "<script><!-- \nf()</script>",
+        "<SCRIPT>if (a<b) s = '</p>'</SCRIPT >",
+        "<script><!-- w('<script>f()</script>') --></script>",
+        "<style>a<b{}</style>",
+        "<script>'</scripts>'</script>",
+    ]
+    for script in scripts:
+        assert list(html_text.text_blocks(f"<p>one</p>{script}<p>two</p>{script}three")) == [("p", "one"), ("p", "two"), ("", "three")], script
+    assert list(html_text.text_blocks("<p>one</p><script>f()")) == [("p", "one")]
+
+
 def test_layout_without_article_element(spark):
     page = (
         "<html><head><title>t</title><script>if (a < b) '<p>no</p>'</script></head><body><header><h1>Site</h1></header>"
