@@ -42,6 +42,7 @@ OTHER_NAMES = set(
     "respond share sharing sidebar signup social sponsor sponsored subscribe toolbar widget".split()
 )
 ARTICLE_ELEMENTS = {"article", "main"}
+PAGE_ELEMENTS = {"html", "body"}
 TEMPLATE_PAGES = 3
 
 
@@ -149,19 +150,54 @@ def align(a: list[Slot], b: list[Slot]) -> list[Slot]:
     return merged
 
 
-def _is_other(path: str) -> bool:
-    """Whether an element on the path is named as something else than the article."""
+def _names_other(step: str) -> bool:
+    """Whether an element is named as something else than the article."""
+    element, *names = step.split(".")
+    if element in PAGE_ELEMENTS:
+        return False
+    return element in OTHER_ELEMENTS or not OTHER_NAMES.isdisjoint(w for n in names for w in re.split(r"[^a-z0-9]+", n))
+
+
+def _is_other(path: str, frames: set[str]) -> bool:
+    """Whether an element on the path that is not one of ``frames`` is named as something else."""
     inside = False
-    for step in path.split("/"):
-        element, *names = step.split(".")
+    steps = path.split("/")
+    for i, step in enumerate(steps, 1):
+        element = step.split(".")[0]
         inside |= element in ARTICLE_ELEMENTS
-        words = {w for n in names for w in re.split(r"[^a-z0-9]+", n)}
         # An article's own header holds its heading.
-        if (element in OTHER_ELEMENTS or words & OTHER_NAMES) and not (inside and element == "header"):
+        if _names_other(step) and not (inside and element == "header") and "/".join(steps[:i]) not in frames:
             return True
     return False
 
 
+def _frames(chars: dict[str, int]) -> set[str]:
+    """Elements that hold the article, so that their names tell about the page's layout only.
+
+    ``chars`` has the characters at each path. Such an element has most of the page's text or an
+    article element, and outside of it is little that could be the article instead.
+    """
+    below: dict[str, int] = {}
+    articles: dict[str, int] = {}
+    for path, n in chars.items():
+        steps = path.split("/")
+        article = next((i for i, s in enumerate(steps) if s.split(".")[0] in ARTICLE_ELEMENTS), 0)
+        for i, step in enumerate(steps, 1):
+            if _names_other(step) and step.split(".")[0] not in OTHER_ELEMENTS - {"form"}:
+                element = "/".join(steps[:i])
+                below[element] = below.get(element, 0) + n
+                articles[element] = articles.get(element, 0) + n * (i <= article)
+    frames: set[str] = set()
+    half = sum(chars.values()) / 2
+    for element in sorted(below, key=lambda e: e.count("/")):
+        if below[element] > half or articles[element]:
+            plain = {p: n for p, n in chars.items() if not _is_other(p, frames)}
+            rest = sum(plain.values())
+            if below[element] > max(half, 10 * rest) or articles[element] > rest and not any(map(_in_article, plain)):
+                frames.add(element)
+    return frames
+
+
 def _in_article(path: str) -> bool:
     return any(step.split(".")[0] in ARTICLE_ELEMENTS or step.endswith(".main") for step in path.split("/"))
 
@@ -174,8 +210,9 @@ def article_paths(wrapper: list[Slot]) -> set[str]:
     """
     chars: dict[str, int] = {}
     for slot in wrapper:
-        if not _is_other(slot.path):
-            chars[slot.path] = chars.get(slot.path, 0) + slot.chars
+        chars[slot.path] = chars.get(slot.path, 0) + slot.chars
+    frames = _frames(chars)
+    chars = {p: n for p, n in chars.items() if not _is_other(p, frames)}
     inside = {p for p in chars if _in_article(p)}
     if inside:
         return inside

@@ -48,6 +48,23 @@ def test_layout_without_article_element(spark):
     assert got == [f"Title {i}\n\nFirst & last words {i}.\n\nMore text that is long enough {i} new line" for i in range(4)]
 
 
+def test_names_of_the_page_layout_do_not_hide_the_article():
+    post = "<h1>Title</h1><p>A post of some length.</p>"
+    side = "<div class=sidebar><p>Other posts</p></div>"
+    pages = [
+        f"<body class='right-sidebar'><article>{post}</article>{side}</body>",
+        f"<html class='cookies-not-set'><body class='has-sidebar'><div>{post}</div>{side}</body></html>",
+        f"<body><div class='has-sidebar'><div class='content-sidebar-wrap'><article>{post}</article>{side}</div></div></body>",
+        f"<body><div id='no-banner'><div class='post'>{post}</div>{side}</div></body>",
+        f"<body><form id=f><div class='post'>{post}</div>{side}</form></body>",
+        f"<body><div class='has-sidebar'><article>{post}</article></div><div class='comments'>{'<p>A reader says more' * 9}</div></body>",
+        f"<body><div class='post'>{post}</div><div class='comments'>{'<p>A reader says more' * 9}</div></body>",
+    ]
+    for page in pages:
+        wrapper = html_text.page_wrapper(list(html_text.text_blocks(page)))
+        assert html_text.main_text(page, wrapper) == "Title\n\nA post of some length.", page
+
+
 def test_texts_of_the_template_go_but_copies_stay(spark):
     page = "<article><h1>{0}</h1><div><p>Follow us</p></div><section><p>Body {0}</p></section></article>"
     pages = [("http://b.example/", page.format(i)) for i in range(4)]
