@@ -4,14 +4,14 @@ A page is read as a stream of text blocks, each with the path of the elements ar
 streams of one host are aligned one after the other into a wrapper, a regular expression without
 unions over such blocks: equal neighbours become repeated groups, blocks that only one side has
 become optional, and texts that differ become text slots. The wrapper tells which paths hold the
-article; texts that all pages share are left out as part of the template.
+article. All text there is kept, also headings that all pages share.
 """
 
 from __future__ import annotations
 
 import json
 import re
-from collections.abc import Iterator
+from collections.abc import Collection, Iterator
 from dataclasses import asdict, dataclass
 from difflib import SequenceMatcher
 from html import unescape
@@ -43,7 +43,6 @@ OTHER_NAMES = set(
 )
 ARTICLE_ELEMENTS = {"article", "main"}
 PAGE_ELEMENTS = {"html", "body"}
-TEMPLATE_PAGES = 3
 
 
 @dataclass
@@ -202,11 +201,25 @@ def _in_article(path: str) -> bool:
     return any(step.split(".")[0] in ARTICLE_ELEMENTS or step.endswith(".main") for step in path.split("/"))
 
 
+def _own_chars(wrapper: list[Slot], paths: Collection[str]) -> dict[str, int]:
+    """Characters at ``paths`` without the texts that all pages share; empty if the pages are copies."""
+    slots = [s for s in wrapper if s.path in paths]
+    pages = max((s.pages for s in wrapper), default=0)
+    if not any(s.text is None and s.pages == pages and not s.repeated for s in slots):
+        return {}
+    chars: dict[str, int] = {}
+    for slot in slots:
+        if slot.text is None or slot.pages < pages:
+            chars[slot.path] = chars.get(slot.path, 0) + slot.chars
+    return chars
+
+
 def article_paths(wrapper: list[Slot]) -> set[str]:
     """Paths that hold the article.
 
     Those inside an article or main element, if there are any; else those below the deepest
-    element that holds most of the text that is not named as something else.
+    element that holds most of the text that is not named as something else, where texts that all
+    pages share count only if no others are there.
     """
     chars: dict[str, int] = {}
     for slot in wrapper:
@@ -217,37 +230,29 @@ def article_paths(wrapper: list[Slot]) -> set[str]:
     if inside:
         return inside
     root: list[str] = []
+    own = _own_chars(wrapper, chars.keys()) or chars
     while True:
         below: dict[str, int] = {}
-        for path, n in chars.items():
+        for path, n in own.items():
             steps = path.split("/")
             if steps[: len(root)] == root and len(steps) > len(root) + 1:
                 below[steps[len(root)]] = below.get(steps[len(root)], 0) + n
         best = max(below, key=below.get, default=None)
-        if best is None or below[best] <= 0.6 * sum(chars.values()):
+        if best is None or below[best] <= 0.6 * sum(own.values()):
             return {p for p in chars if p.split("/")[: len(root)] == root}
         root.append(best)
 
 
-def template_texts(wrapper: list[Slot]) -> set[tuple[str, str]]:
-    """Texts that every page of the host has at the same place, while others differ there."""
-    pages = max((s.pages for s in wrapper), default=0)
-    paths = article_paths(wrapper)
-    if pages < TEMPLATE_PAGES or not any(s.text is None and s.pages == pages and not s.repeated for s in wrapper if s.path in paths):
-        return set()
-    return {(s.path, s.text) for s in wrapper if s.text is not None and s.pages == pages and not s.optional}
-
-
 def main_text(html: str, wrapper: list[Slot]) -> str:
     """The article's blocks joined by empty lines.
 
     A page that has nothing at the places of its host's articles is read by itself.
     """
     blocks = list(text_blocks(html))
-    paths, template = article_paths(wrapper), template_texts(wrapper)
+    paths = article_paths(wrapper)
     if not any(path in paths for path, _ in blocks):
-        paths, template = article_paths(page_wrapper(blocks)), set()
-    return "\n\n".join(text for path, text in blocks if path in paths and (path, text) not in template)
+        paths = article_paths(page_wrapper(blocks))
+    return "\n\n".join(text for path, text in blocks if path in paths)
 
 
 def host(url: Column) -> Column:

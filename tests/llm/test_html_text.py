@@ -65,11 +65,15 @@ def test_names_of_the_page_layout_do_not_hide_the_article():
         assert html_text.main_text(page, wrapper) == "Title\n\nA post of some length.", page
 
 
-def test_texts_of_the_template_go_but_copies_stay(spark):
+def test_shared_texts_stay_in_the_article_and_go_outside(spark):
     page = "<article><h1>{0}</h1><div><p>Follow us</p></div><section><p>Body {0}</p></section></article>"
     pages = [("http://b.example/", page.format(i)) for i in range(4)]
-    assert _texts(spark, *pages)[2] == "2\n\nBody 2"
+    assert _texts(spark, *pages)[2] == "2\n\nFollow us\n\nBody 2"
     assert _texts(spark, *[("http://c.example/", page.format(7))] * 4)[0] == "7\n\nFollow us\n\nBody 7"
+    recipe = "<div class=top><p>{1}</p></div><div class=post><h1>Soup {0}</h1><h2>Ingredients</h2><p>{0} leeks</p><h3>Method</h3><div>Cook {0} minutes</div></div>"
+    for n in (2, 3, 5):
+        pages = [("http://f.example/", recipe.format(i, "The same words stand on top of every page. " * 5)) for i in range(n)]
+        assert _texts(spark, *pages)[1] == "Soup 1\n\nIngredients\n\n1 leeks\n\nMethod\n\nCook 1 minutes"
 
 
 def test_wrapper_marks_slots_repeats_and_options():
