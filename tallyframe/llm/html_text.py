@@ -23,7 +23,10 @@ from pyspark.sql import functions as F
 from tallyframe.session import materialize, table_path
 
 MARKUP = re.compile(r"""<!--.*?(?:-->|\Z)|<[!?][^>]*>|<(/?)([a-zA-Z][a-zA-Z0-9:-]*)((?:[^>"']|"[^"]*+"|'[^']*+')*+)>""", re.S)
-ATTRIBUTE = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
+ATTRIBUTE = re.compile(r"""\b(class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
+
+# Class names that tell pages apart and not their layouts.
+PAGE_NAME = re.compile(r"[0-9]|^(?:author|category|tag|term)-")
 
 # Elements whose content is not text to read.
 HIDDEN = {"script", "style", "title", "noscript", "template", "textarea", "svg", "iframe", "object", "select", "option", "button"}
@@ -43,6 +46,8 @@ OTHER_NAMES = set(
 )
 ARTICLE_ELEMENTS = {"article", "main"}
 PAGE_ELEMENTS = {"html", "body"}
+# Groups per host in which wrappers are aligned before the last step.
+MERGE_GROUPS = (4096, 64)
 
 
 @dataclass
@@ -57,6 +62,20 @@ class Slot:
     optional: bool = False
 
 
+def _step(element: str, attributes: str) -> str:
+    """An element with its class names and roles, as far as pages of one layout share them.
+
+    Of ids and of names that belong to a page, only the words that name something else than the
+    article are kept.
+    """
+    names: list[str] = []
+    for attribute, *values in ATTRIBUTE.findall(attributes):
+        for name in "".join(values).lower().split():
+            of_page = attribute.lower() == "id" or element in ARTICLE_ELEMENTS | PAGE_ELEMENTS or PAGE_NAME.search(name)
+            names += [w for w in re.split(r"[^a-z0-9]+", name) if w in OTHER_NAMES] if of_page and name != "main" else [name]
+    return ".".join([element, *names]).replace("/", "")
+
+
 def _hidden_end(html: str, name: str, at: int) -> int:
     """End of the hidden element ``name`` whose content begins at ``at``; the page's end if it stays open.
 
@@ -107,8 +126,7 @@ def text_blocks(html: str) -> Iterator[tuple[str, str]]:
             continue
         if stack and (stack[-1][0] == "p" or stack[-1][0] == name and name in SELF_ENDING):
             stack.pop()
-        names = [w for a in ATTRIBUTE.findall(m[3]) for w in "".join(a).lower().split()]
-        stack.append((name, ".".join([name, *names]).replace("/", "")))
+        stack.append((name, _step(name, m[3])))
     pieces.append(html[at:])
     if text := " ".join(unescape("".join(pieces)).split()):
         yield "/".join(step for _, step in stack), text
@@ -139,13 +157,25 @@ def _join(a: Slot, b: Slot) -> Slot:
 
 
 def align(a: list[Slot], b: list[Slot]) -> list[Slot]:
-    """The wrapper that matches what either wrapper matches."""
+    """The wrapper that matches what either wrapper matches.
+
+    A block of ``b`` that stands elsewhere in ``a`` makes the slot there a repeated one. So only
+    new paths add slots, and a wrapper grows with the layouts it has seen and not with the pages.
+    """
     merged: list[Slot] = []
+    known = {s.path for s in a}
+    moved: list[Slot] = []
     for kind, i, j, k, n in SequenceMatcher(None, [s.path for s in a], [s.path for s in b], autojunk=False).get_opcodes():
         if kind == "equal":
             merged += [_join(x, y) for x, y in zip(a[i:j], b[k:n], strict=True)]
         else:
-            merged += [Slot(**asdict(s) | {"optional": True}) for s in a[i:j] + b[k:n]]
+            moved += [s for s in b[k:n] if s.path in known]
+            merged += [Slot(**asdict(s) | {"optional": True}) for s in a[i:j] + [s for s in b[k:n] if s.path not in known]]
+    places = {s.path: s for s in merged}
+    for slot in moved:
+        place = places[slot.path]
+        place.text, place.repeated = None, True
+        place.chars += slot.chars
     return merged
 
 
@@ -243,13 +273,12 @@ def article_paths(wrapper: list[Slot]) -> set[str]:
         root.append(best)
 
 
-def main_text(html: str, wrapper: list[Slot]) -> str:
-    """The article's blocks joined by empty lines.
+def main_text(html: str, paths: set[str]) -> str:
+    """The blocks at the article's ``paths`` joined by empty lines.
 
     A page that has nothing at the places of its host's articles is read by itself.
     """
     blocks = list(text_blocks(html))
-    paths = article_paths(wrapper)
     if not any(path in paths for path, _ in blocks):
         paths = article_paths(page_wrapper(blocks))
     return "\n\n".join(text for path, text in blocks if path in paths)
@@ -271,8 +300,8 @@ def _load(wrapper: str) -> list[Slot]:
 def infer_wrappers(pages: DataFrame) -> DataFrame:
     """``(host, wrapper)`` of ``pages`` (``host``, ``html``), the wrapper as JSON.
 
-    Tasks align the pages they read first, so a host with most of all pages has one row per
-    batch of rows left to align.
+    Tasks align the pages they read first. What they have of a host is then aligned in groups, and
+    the groups' wrappers again, so that no task gets all of a host with most of the pages.
     """
 
     def by_batch(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -290,7 +319,11 @@ def infer_wrappers(pages: DataFrame) -> DataFrame:
         return pd.DataFrame({"host": part["host"].iloc[:1], "wrapper": [_dump(first)]})
 
     schema = "host string, wrapper string"
-    return pages.select("host", "html").mapInPandas(by_batch, schema).groupBy("host").applyInPandas(by_host, schema)
+    wrappers = pages.select("host", "html").mapInPandas(by_batch, schema)
+    for groups in MERGE_GROUPS:
+        salted = wrappers.withColumn("salt", F.spark_partition_id() % groups)
+        wrappers = salted.groupBy("host", "salt").applyInPandas(by_host, schema)
+    return wrappers.groupBy("host").applyInPandas(by_host, schema)
 
 
 def extract_main_text(pages: DataFrame) -> DataFrame:
@@ -304,7 +337,7 @@ def extract_main_text(pages: DataFrame) -> DataFrame:
 
     @F.pandas_udf("string")
     def extract(html: pd.Series, wrapper: pd.Series) -> pd.Series:
-        known = {w: _load(w) for w in wrapper.unique()}
+        known = {w: article_paths(_load(w)) for w in wrapper.unique()}
         return pd.Series([main_text(h or "", known[w]) for h, w in zip(html, wrapper, strict=True)], dtype=object)
 
     return hosted.join(wrappers, "host").select("page_id", "url", extract("html", "wrapper").alias("text"))

@@ -62,7 +62,7 @@ def test_names_of_the_page_layout_do_not_hide_the_article():
     ]
     for page in pages:
         wrapper = html_text.page_wrapper(list(html_text.text_blocks(page)))
-        assert html_text.main_text(page, wrapper) == "Title\n\nA post of some length.", page
+        assert html_text.main_text(page, html_text.article_paths(wrapper)) == "Title\n\nA post of some length.", page
 
 
 def test_shared_texts_stay_in_the_article_and_go_outside(spark):
@@ -85,6 +85,22 @@ def test_wrapper_marks_slots_repeats_and_options():
     ]
 
 
+def test_wrapper_size_depends_on_the_layout(spark):
+    bodies = ["<p>a</p><ul><li>b</ul>", "<h2>c</h2><p>d</p>", "<ul><li>e</ul><h2>f</h2><pre>g</pre>", "<pre>h</pre><p>i</p><h2>j</h2>"]
+    page = "<body class='postid-{0}'><div id='content-{0}' class='post-{0} post tag-t{0}'><h1 id='title-{0}'>T{0}</h1>{1}{2}</div><div id='comments-{0}'>No</div></body>"
+    rows = [("g.example", page.format(i, bodies[i % 4], bodies[i // 4 % 4])) for i in range(200)]
+    sizes = []
+    for n in (20, 200):
+        df = spark.createDataFrame(rows[:n], "host string, html string").repartition(7)
+        (row,) = html_text.infer_wrappers(df).collect()
+        slots = html_text._load(row["wrapper"])
+        assert sum(s.chars for s in slots) == sum(len(t) for _, h in rows[:n] for _, t in html_text.text_blocks(h))
+        sizes.append(len(slots))
+        paths = html_text.article_paths(slots)
+        assert html_text.main_text(rows[5][1], paths) == "T5\n\nc\n\nd\n\nc\n\nd"
+    assert max(sizes) <= 16
+
+
 def test_odd_pages(spark):
     pages = [(None, None), ("", ""), ("no url", "plain text"), ("http://d.example", "<p>cut <b>off"), ("http://d.example", "<div" * 2000), ("http://e.example", "<p>" + "long " * 50_000)]
     got = _texts(spark, *pages, pages[3])
