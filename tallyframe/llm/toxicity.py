@@ -2,7 +2,8 @@
 
 A word enters the network as the embedding of its character sequences and of the whole word,
 both hashed, so unseen and misspelt words still have a meaning. The network reads windows of
-``WINDOW`` words, each overlapping the next by a quarter, and a text scores as its most toxic one.
+``WINDOW`` words, each overlapping the next by half, so a passage of up to half a window is always
+read whole, and a text scores as its most toxic window.
 Training is plain numpy on a bounded sample of labelled texts; scoring covers every word.
 """
 
@@ -17,7 +18,7 @@ from pyspark.sql import functions as F
 
 from tallyframe.session import table_path
 
-WINDOW, STRIDE = 32, 24
+WINDOW, STRIDE = 32, 16
 GRAM = 4
 GRAM_ROWS, WORD_ROWS = 1 << 15, 1 << 13
 GRAM_DIM, WORD_DIM, HIDDEN = 12, 4, 8

@@ -45,6 +45,13 @@ def test_windows_cover_every_word_and_overlap():
         assert all(set(a) & set(b) for a, b in zip(seen, seen[1:]))
 
 
+def test_passages_of_half_a_window_are_read_whole():
+    batch = toxicity.WordBatch([" ".join(f"w{i}" for i in range(300))])
+    seen = [{batch.words[w] for w in row if w < len(batch.words)} for row in batch.windows]
+    for start in range(300 - 16):
+        assert any({f"w{i}" for i in range(start, start + 16)} <= words for words in seen), start
+
+
 def test_odd_rows(spark, odd_docs, no_docs):
     labels = spark.createDataFrame([(4, 1), (8, 0), (5, None), (None, 1)], "doc_id long, toxic int")
     scored = toxicity.score_documents(odd_docs, labels)
