@@ -7,6 +7,7 @@ Spark reaches, compressed or not, and a task reads one file part at a time.
 from __future__ import annotations
 
 import re
+import zlib
 
 import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -16,6 +17,7 @@ from tallyframe.llm.html_text import text_blocks
 
 END = "\r\n\r\n"
 VERSION = "WARC/1."
+CHUNK_SIZE = re.compile(rb"([0-9a-fA-F]+)[ \t]*(?:;[^\r\n]*)?\r\n")
 
 
 def header(headers: Column, name: str) -> Column:
@@ -55,18 +57,60 @@ def responses(records: DataFrame) -> DataFrame:
     )
 
 
-def plain_texts(payload: pd.Series, content_type: pd.Series) -> pd.Series:
-    """Visible text of payloads, one line per block, decoded as their content types say."""
+def _join_chunks(body: bytes) -> bytes:
+    """A body sent in chunks as a whole; one that is stored whole stays as it is."""
+    parts, at = [], 0
+    while size := CHUNK_SIZE.match(body, at):
+        at = size.end() + int(size[1], 16)
+        if at == size.end():
+            return b"".join(parts)
+        parts.append(body[size.end() : at])
+        at += 2
+    # Only a few bytes can be left of a body that is cut off.
+    return b"".join(parts) if parts and len(body) - at < 10 else body
 
-    def convert(content: bytes | None, kind: str | None) -> str:
+
+def _decompress(body: bytes, *formats: int) -> bytes:
+    """A compressed body unpacked, also if it is cut off; one that is stored unpacked stays as it is."""
+    for bits in formats:
+        parts, rest = [], body
+        try:
+            while rest:
+                stream = zlib.decompressobj(bits)
+                parts.append(stream.decompress(rest))
+                rest = stream.unused_data
+        except zlib.error:
+            if not parts:
+                continue
+        return b"".join(parts)
+    return body
+
+
+def decoded_body(body: bytes, transfer: str | None, encoding: str | None) -> bytes:
+    """A response's body without the transfer and content encodings that its headers state."""
+    for name in reversed(re.findall(r"[\w-]+", f"{encoding or ''},{transfer or ''}".lower())):
+        if name == "chunked":
+            body = _join_chunks(body)
+        elif name in ("gzip", "x-gzip"):
+            body = _decompress(body, zlib.MAX_WBITS | 16)
+        elif name == "deflate":  # sent with or without the zlib header
+            body = _decompress(body, zlib.MAX_WBITS, -zlib.MAX_WBITS)
+    return body
+
+
+def plain_texts(payload: pd.Series, content_type: pd.Series, transfer: pd.Series, encoding: pd.Series) -> pd.Series:
+    """Visible text of payloads, one line per block, decoded as their HTTP headers say."""
+
+    def convert(content: bytes | None, kind: str | None, *encodings: str | None) -> str:
+        content = decoded_body(bytes(content or b""), *encodings)
         charset = re.search(r"charset=[\"']?([\w.:-]+)", kind or "", re.I)
         try:
-            text = bytes(content or b"").decode(charset[1] if charset else "utf-8", "replace")
+            text = content.decode(charset[1] if charset else "utf-8", "replace")
         except LookupError:
-            text = bytes(content or b"").decode("utf-8", "replace")
+            text = content.decode("utf-8", "replace")
         return text if (kind or "").lower().startswith("text/plain") else "\n".join(t for _, t in text_blocks(text))
 
-    return pd.Series([convert(c, k) for c, k in zip(payload, content_type, strict=True)], dtype=object)
+    return pd.Series([convert(*row) for row in zip(payload, content_type, transfer, encoding, strict=True)], dtype=object)
 
 
 def _record_id(source: Column, kind: str) -> Column:
@@ -97,7 +141,7 @@ def derive_records(source: DataFrame) -> DataFrame:
         "date",
         F.coalesce("payload_digest", _digest(payload)).alias("payload_digest"),
         http.alias("source_headers"),
-        F.pandas_udf(plain_texts, "string")(payload, header(http, "Content-Type")).alias("text"),
+        F.pandas_udf(plain_texts, "string")(payload, *(header(http, n) for n in ("Content-Type", "Transfer-Encoding", "Content-Encoding"))).alias("text"),
     )
     fields = F.concat(
         F.lit("conversion: "),

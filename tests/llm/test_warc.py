@@ -2,6 +2,7 @@
 
 import gzip
 import hashlib
+import zlib
 
 from tallyframe.llm import warc
 
@@ -42,6 +43,19 @@ def test_derivatives_keep_links_headers_and_digests(spark, tmp_path):
         assert {r["target_uri"] for r in rows} == {"http://a.example/é"}
 
 
+def test_bodies_kept_as_sent_are_decoded(spark, tmp_path):
+    page = "<p>caf\u00e9<p>two".encode()
+    packed = gzip.compress(page)
+    chunks = b"".join(b"%x;a=b\r\n%s\r\n" % (len(c), c) for c in (packed[:9], packed[9:])) + b"0\r\n\r\n"
+    both = "Transfer-Encoding: chunked\r\nContent-Encoding: gzip"
+    raw = zlib.compress(page)[2:-4]
+    bodies = [(both, chunks), (both, page), ("Content-Encoding: deflate", zlib.compress(page)), ("content-encoding: deflate", raw)]
+    records = [_record("response", i, f"HTTP/1.1 200 OK\r\n{h}\r\n\r\n".encode() + b) for i, (h, b) in enumerate(bodies)]
+    (tmp_path / "sent.warc").write_bytes(b"".join(records))
+    rows = warc.derive_records(warc.responses(warc.read_warc(spark, str(tmp_path / "sent.warc")))).where("warc_type = 'conversion'").collect()
+    assert [r["block"] for r in rows] == ["caf\u00e9\ntwo"] * 4
+
+
 def test_written_records_read_back(spark, tmp_path):
     (tmp_path / "in.warc").write_bytes(b"".join(_archive()))
     derived = warc.derive_records(warc.responses(warc.read_warc(spark, str(tmp_path / "in.warc"))))
