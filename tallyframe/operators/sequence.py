@@ -1,15 +1,9 @@
 """Ordered scans per key (next row, previous row, carry a value forward) that stay balanced under skew.
 
 A window partitioned by key sends every row of a key to one task, so a client with a third of
-all hits would make one task do a third of the job. Here the heaviest keys are cut into
-chunks by time: each chunk holds about ``target_rows`` rows, the window runs per
-``(key, chunk)``, and the rows at chunk edges are completed from a small table of chunk
-boundaries. Keys below the threshold keep a single chunk, so for them this is a plain window.
-
-The split keys are the ``max_hot_keys`` heaviest above ``target_rows`` and each gets at most
-``max_chunks`` chunks, so the two broadcast tables are bounded by ``max_hot_keys`` rows and
-``max_hot_keys * max_chunks`` rows whatever the input size. Lighter keys are handled exactly
-by the unsplit path, so these limits change balance only, never results.
+all hits would make one task do a third of the job. Here the rows are first laid out in ranges of
+``(key, order)``, which cut a key of any size wherever a range is full. Windows run per key and
+range, and each range gets what it needs from the ones before or after it: one row per range.
 """
 
 from __future__ import annotations
@@ -19,130 +13,57 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallyframe.functions.wallclock import wall_seconds
-from tallyframe.session import materialize as materialize_table
-
-DEFAULT_TARGET_ROWS = 2_000_000
-DEFAULT_MAX_HOT_KEYS = 64
-DEFAULT_MAX_CHUNKS = 2048
-
-
-def epoch_seconds(ts: str | Column) -> Column:
-    """Whole seconds since 1970-01-01 of a wall-clock ``TIMESTAMP_NTZ``, whatever the session zone."""
-    return wall_seconds(ts)
+from tallyframe.session import materialize
 
 
 class KeyedSequence:
-    """Rows of ``df`` ordered by ``order`` within each value of ``key``, split by ``time_col``.
+    """Rows of ``df`` ordered by ``order`` within each value of ``key``.
 
-    ``order`` must start with ``time_col`` (a ``TIMESTAMP_NTZ``) so that cutting a key's
-    rows into time ranges keeps every chunk a contiguous run of the key's order.
+    The ranges are stored in the work folder, so that every later step sees the same ones. Rows
+    that are equal in ``key`` and ``order`` stay in one range.
     """
 
-    def __init__(
-        self,
-        df: DataFrame,
-        key: str,
-        order: Sequence[str],
-        time_col: str,
-        target_rows: int = DEFAULT_TARGET_ROWS,
-        max_hot_keys: int = DEFAULT_MAX_HOT_KEYS,
-        max_chunks: int = DEFAULT_MAX_CHUNKS,
-        materialize: bool = True,
-    ):
-        if not order or order[0] != time_col:
-            raise ValueError("order must start with the time column")
-        if materialize:
-            # The rows are read more than once (key sizes, the window, the chunk edges);
-            # write them once to the shared work folder rather than recompute the input.
-            df = materialize_table(df, "sequence_input")
+    def __init__(self, df: DataFrame, key: str, order: Sequence[str]):
         self.key = key
         self.order = list(order)
-        secs = epoch_seconds(time_col)
-        hot = (
-            df.groupBy(key)
-            .agg(F.count(F.lit(1)).alias("_n"), F.min(secs).alias("_lo"), F.max(secs).alias("_hi"))
-            .where(F.col("_n") > target_rows)
-            .orderBy(F.desc("_n"), F.asc(key))
-            .limit(max_hot_keys)
-            .select(
-                key,
-                F.least(F.ceil(F.col("_n") / F.lit(target_rows)), F.lit(max_chunks)).alias("_parts"),
-                "_lo",
-                "_hi",
-            )
-        )
-        # At most max_hot_keys rows, so the list may come to the driver; without any heavy
-        # key the rows keep one chunk per key and the edge steps below are skipped.
-        hot_rows = hot.collect()
-        self.split = bool(hot_rows)
-        if not self.split:
-            self.rows = df.withColumn("_hot", F.lit(False)).withColumn("_chunk", F.lit(0))
-            return
-        hot = df.sparkSession.createDataFrame(hot_rows, hot.schema)
-        chunk = F.floor((secs - F.col("_lo")) * F.col("_parts") / (F.col("_hi") - F.col("_lo") + 1))
-        self.rows = (
-            df.join(F.broadcast(hot), key, "left")
-            .withColumn("_hot", F.col("_parts").isNotNull())
-            .withColumn("_chunk", F.when(F.col("_hot"), chunk).otherwise(F.lit(0)).cast("int"))
-            .drop("_parts", "_lo", "_hi")
-        )
+        laid_out = df.repartitionByRange(key, *order).withColumn("_range", F.spark_partition_id())
+        self.rows = materialize(laid_out, "sequence")
 
     @property
     def window(self) -> Window:
-        return Window.partitionBy(self.key, "_chunk").orderBy(*self.order)
+        return Window.partitionBy(self.key, "_range").orderBy(*self.order)
 
-    def _order_struct(self) -> Column:
-        return F.struct(*[F.col(c) for c in self.order])
+    def _complete(self, near: Column, value: Column, pick, across) -> DataFrame:
+        """The rows with ``_near``: the window value ``near``, or if it is NULL, that of another range.
 
-    def with_neighbor(self, carry: Sequence[str], prefix: str, previous: bool = False) -> "KeyedSequence":
+        ``pick`` (min or max) takes the first or last ``value`` of a range in order, and ``across`` the one
+        to hand to each range from the picked ones of all ranges. It counts for rows of its own key only.
+        """
+        edge = F.struct(F.col(self.key).alias("key"), F.struct(*self.order).alias("at"), value.alias("value"))
+        picked = self.rows.groupBy("_range").agg(pick(F.when(value.isNotNull(), edge)).alias("_edge"))
+        handed = F.broadcast(picked.select("_range", across("_edge").alias("_edge")))
+        same_key = F.when(F.col("_edge.key").eqNullSafe(F.col(self.key)), F.col("_edge.value"))
+        rows = self.rows.withColumn("_near", near).join(handed, "_range")
+        return rows.withColumn("_near", F.coalesce("_near", same_key)).drop("_edge")
+
+    def with_neighbor(self, carry: Sequence[str], prefix: str, previous: bool = False) -> KeyedSequence:
         """Add ``prefix + c`` for each ``c`` in ``carry``: the value on the key's next row in order
         (or previous row with ``previous=True``), NULL on the key's last (first) row.
-
-        The chunk edges are aggregated from the windowed rows themselves, which are already
-        partitioned by ``(key, chunk)``: that aggregate needs no exchange of its own and reads
-        the window's shuffle output rather than scanning the input again.
         """
-        shift = F.lag if previous else F.lead
-        windowed = self.rows.withColumn("_near", shift(F.struct(*carry)).over(self.window))
-        if not self.split:
-            for c in carry:
-                windowed = windowed.withColumn(prefix + c, F.col("_near")[c])
-            self.rows = windowed.drop("_near")
-            return self
-        edge = F.struct(self._order_struct().alias("o"), F.struct(*carry).alias("c"))
-        edges = (
-            windowed.where("_hot")
-            .groupBy(self.key, "_chunk")
-            .agg((F.max(edge) if previous else F.min(edge)).alias("_edge"))
-        )
-        across = shift("_edge").over(Window.partitionBy(self.key).orderBy("_chunk"))
-        bound = edges.select(self.key, "_chunk", across["c"].alias("_across"))
-        out = windowed.join(F.broadcast(bound), [self.key, "_chunk"], "left")
-        got = F.coalesce(F.col("_near"), F.col("_across"))
-        for c in carry:
-            out = out.withColumn(prefix + c, got[c])
-        self.rows = out.drop("_near", "_across")
+        shift, pick = (F.lag, F.max) if previous else (F.lead, F.min)
+        value, ranges = F.struct(*carry), Window.orderBy("_range")
+        rows = self._complete(shift(value).over(self.window), value, pick, lambda edge: shift(edge).over(ranges))
+        self.rows = rows.withColumns({prefix + c: F.col("_near")[c] for c in carry}).drop("_near")
         return self
 
-    def with_filled(self, value: str, name: str) -> "KeyedSequence":
+    def with_filled(self, value: str, name: str) -> KeyedSequence:
         """Add ``name``: the last non-NULL ``value`` at or before each row of its key."""
-        frame = self.window.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-        windowed = self.rows.withColumn("_near", F.last(value, ignorenulls=True).over(frame))
-        if not self.split:
-            self.rows = windowed.withColumnRenamed("_near", name)
-            return self
-        tagged = F.when(
-            F.col(value).isNotNull(), F.struct(self._order_struct().alias("o"), F.col(value).alias("v"))
-        )
-        per_chunk = windowed.where("_hot").groupBy(self.key, "_chunk").agg(F.max(tagged).alias("_t"))
-        before = Window.partitionBy(self.key).orderBy("_chunk").rowsBetween(Window.unboundedPreceding, -1)
-        bound = per_chunk.select(
-            self.key, "_chunk", F.last(F.col("_t")["v"], ignorenulls=True).over(before).alias("_before")
-        )
-        out = windowed.join(F.broadcast(bound), [self.key, "_chunk"], "left")
-        self.rows = out.withColumn(name, F.coalesce(F.col("_near"), F.col("_before"))).drop("_near", "_before")
+        so_far = self.window.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+        before = Window.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+        last = F.last(value, ignorenulls=True).over(so_far)
+        rows = self._complete(last, F.col(value), F.max, lambda edge: F.last(edge, ignorenulls=True).over(before))
+        self.rows = rows.withColumnRenamed("_near", name)
         return self
 
     def result(self) -> DataFrame:
-        return self.rows.drop("_hot", "_chunk")
+        return self.rows.drop("_range")

@@ -2,8 +2,8 @@
 
 Counting reports are plain aggregates, so Spark combines partial counts before the shuffle and
 a hot URL or client never lands in one task whole. Reports that follow each visitor in time
-(transitions, dwell, sessions) go through ``KeyedSequence``, which splits the heaviest clients
-into time chunks instead of windowing each client in a single task.
+(transitions, dwell, sessions) go through ``KeyedSequence``, which cuts clients of any size into
+ranges instead of windowing each client in a single task.
 """
 
 from __future__ import annotations
@@ -14,12 +14,7 @@ from pyspark.sql import functions as F
 from tallyframe.functions.wallclock import gap_millis
 from tallyframe.functions.wallclock import gap_seconds as gap_secs
 from tallyframe.operators.relational import secondary_sort
-from tallyframe.operators.sequence import (
-    DEFAULT_MAX_CHUNKS,
-    DEFAULT_MAX_HOT_KEYS,
-    DEFAULT_TARGET_ROWS,
-    KeyedSequence,
-)
+from tallyframe.operators.sequence import KeyedSequence
 
 SESSION_GAP_SECONDS = 1800
 
@@ -116,21 +111,13 @@ def top_referrers(hits: DataFrame, k: int = 3) -> DataFrame:
     return top_ranked(per_ref, "referrer", "hits", k)
 
 
-def page_transitions(
-    hits: DataFrame,
-    target_rows: int = DEFAULT_TARGET_ROWS,
-    max_hot_keys: int = DEFAULT_MAX_HOT_KEYS,
-    max_chunks: int = DEFAULT_MAX_CHUNKS,
-    keep: tuple[str, ...] = (),
-) -> DataFrame:
+def page_transitions(hits: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """``(ip, ts, url, next_ts, next_url)``: each hit paired with the same client's next hit.
 
     Hits are ordered per client by ``(ts, url)``; a client's last hit has no pair. Pairs cross
     midnight and have no gap limit. Columns in ``keep`` are carried along from the earlier hit.
     """
-    seq = KeyedSequence(
-        hits.select("ip", "ts", "url", *keep), "ip", ["ts", "url"], "ts", target_rows, max_hot_keys, max_chunks
-    )
+    seq = KeyedSequence(hits.select("ip", "ts", "url", *keep), "ip", ["ts", "url"])
     pairs = seq.with_neighbor(["ts", "url"], "next_").result()
     return pairs.where(F.col("next_ts").isNotNull()).select("ip", "ts", "url", "next_ts", "next_url", *keep)
 
@@ -180,34 +167,22 @@ def next_page_top_successor(transitions: DataFrame) -> DataFrame:
     )
 
 
-def visitor_sessions(
-    hits: DataFrame,
-    gap_seconds: int = SESSION_GAP_SECONDS,
-    target_rows: int = DEFAULT_TARGET_ROWS,
-    max_hot_keys: int = DEFAULT_MAX_HOT_KEYS,
-    max_chunks: int = DEFAULT_MAX_CHUNKS,
-) -> DataFrame:
-    """``(ip, session_start, session_end, hits, pages)``: sessions split by more than ``gap_seconds`` idle.
+def hits_in_sessions(hits: DataFrame, gap_seconds: int = SESSION_GAP_SECONDS) -> DataFrame:
+    """``(ip, ts, url, session_start)``: each hit with the time its session began.
 
     A session starts at a client's first hit and at every hit more than ``gap_seconds`` after
     the previous one; a gap of exactly ``gap_seconds`` stays in the session.
     """
-    seq = KeyedSequence(
-        hits.select("ip", "ts", "url"), "ip", ["ts", "url"], "ts", target_rows, max_hot_keys, max_chunks
-    )
-    seq.with_neighbor(["ts"], "prev_", previous=True)
-    rows = seq.rows.withColumn(
-        "_start",
-        F.when(
-            F.col("prev_ts").isNull()
-            | (gap_secs("prev_ts", "ts") > gap_seconds),
-            F.col("ts"),
-        ),
-    )
-    seq.rows = rows
-    seq.with_filled("_start", "session_start")
+    seq = KeyedSequence(hits.select("ip", "ts", "url"), "ip", ["ts", "url"]).with_neighbor(["ts"], "prev_", previous=True)
+    starts = F.col("prev_ts").isNull() | (gap_secs("prev_ts", "ts") > gap_seconds)
+    seq.rows = seq.rows.withColumn("_start", F.when(starts, F.col("ts")))
+    return seq.with_filled("_start", "session_start").result().select("ip", "ts", "url", "session_start")
+
+
+def visitor_sessions(hits: DataFrame, gap_seconds: int = SESSION_GAP_SECONDS) -> DataFrame:
+    """``(ip, session_start, session_end, hits, pages)``: sessions split by more than ``gap_seconds`` idle."""
     return (
-        seq.result()
+        hits_in_sessions(hits, gap_seconds)
         .groupBy("ip", "session_start")
         .agg(
             F.max("ts").alias("session_end"),

@@ -26,8 +26,11 @@ STATUS_PATTERN = r'^[^"]*"[^"]*" ([0-9]{3})(?: |$)'
 
 
 def _parsed(lines: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
-    """Lines with ``_n`` (field count), ``ip``, ``ts``, ``url``, ``status`` and ``referrer``,
-    each line split once."""
+    """Lines with ``_n`` (field count), ``ip``, ``ts``, ``url`` and ``referrer``, each line split once.
+
+    Of ``keep``, ``status`` is cut from the line; the others are columns of ``lines``.
+    """
+    status = F.nullif(F.regexp_extract("line", STATUS_PATTERN, 1), F.lit("")).alias("status")
 
     def record(f):
         return F.struct(
@@ -35,12 +38,12 @@ def _parsed(lines: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
             F.get(f, 0).alias("ip"),
             parse_stamp(F.get(f, 3)).alias("ts"),
             F.get(f, 6).alias("url"),
-            F.nullif(F.regexp_extract("line", STATUS_PATTERN, 1), F.lit("")).alias("status"),
             unquote(F.get(f, 10)).alias("referrer"),
+            *([status] if "status" in keep else []),
         )
 
     rec = bind(split_fields(strip_cr(F.col("line")), " "), record)
-    return with_struct_columns(lines, rec, ["file", "offset", "line", *keep])
+    return with_struct_columns(lines, rec, ["file", "offset", "line", *(k for k in keep if k != "status")])
 
 
 def parse_access_log(lines: DataFrame, dedup: bool = True, keep: tuple[str, ...] = ()) -> DataFrame:
@@ -51,7 +54,7 @@ def parse_access_log(lines: DataFrame, dedup: bool = True, keep: tuple[str, ...]
     Reports that only count distinct values may pass ``dedup=False`` and skip that shuffle.
     Columns named in ``keep`` are carried along: columns of ``lines``, or ``status`` (null without one).
     """
-    p = _parsed(lines, tuple(k for k in keep if k != "status")).where((F.col("_n") >= MIN_FIELDS) & F.col("ts").isNotNull())
+    p = _parsed(lines, keep).where((F.col("_n") >= MIN_FIELDS) & F.col("ts").isNotNull())
     hits = p.select("file", "offset", "ip", "ts", F.col("ts").cast("date").alias("day"), "url", "referrer", *keep)
     return distinct_lines(hits) if dedup else hits
 

@@ -15,7 +15,7 @@ def _plan(df) -> str:
 def test_parse_reads_only_needed_columns_and_stays_in_jvm(spark, sf001):
     plan = _plan(weblog.daily_unique_visitors_report(spark, sf001))
     assert "EvalPython" not in plan and "ArrowEvalPython" not in plan
-    assert "ReadSchema: struct<file:string,offset:bigint,line:string>" in plan or "line:string" in plan
+    assert "ReadSchema: struct<line:string>" in plan
 
 
 def test_number_scan_prunes_columns(spark, sf001):
@@ -82,8 +82,13 @@ def test_results_ignore_partition_count(spark, sf001, job):
     assert before == after
 
 
-def test_dwell_shuffles_once_after_the_sequence_input(spark, sf001):
-    # Partitioning by client for the window already satisfies the per-client aggregate.
+def test_dwell_combines_before_its_last_shuffle(spark, sf001):
+    # One shuffle brings each client's ranges together; the next one carries sums, not hits.
     dwell = ops.daily_dwell(ops.page_transitions(weblog.hits(spark, sf001)))
-    plan = _plan(dwell)
-    assert plan.count("Exchange hashpartitioning") == 1, plan
+    shuffles = _plan(dwell).split("Exchange hashpartitioning(ip")
+    assert len(shuffles) == 3 and "partial_sum" in shuffles[1], shuffles
+
+
+def test_status_is_cut_only_where_asked_for(spark, sf001):
+    assert "regexp_extract" not in _plan(weblog.daily_unique_visitors_report(spark, sf001))
+    assert "regexp_extract" in _plan(weblog.daily_status_hits(spark, sf001))
