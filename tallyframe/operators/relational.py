@@ -1,22 +1,16 @@
 """Relational operators: filters, sorts, top-k, grouping, joins, unions and maxima.
 
 Joins are left to Catalyst and adaptive execution, which pick broadcast or sort-merge from
-runtime sizes and split skewed partitions. The one explicit broadcast, ``broadcast_lookup``,
-first checks the side table's row count against a bound.
+runtime sizes and split skewed partitions.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
-
-import numpy as np
-import pandas as pd
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-DEFAULT_BROADCAST_ROWS = 1_000_000
-
 
 def filter_above(df: DataFrame, col: str, threshold: int = 3) -> DataFrame:
     """Rows whose ``col`` is strictly above ``threshold``; duplicates kept."""
@@ -28,26 +22,13 @@ def sort_values(df: DataFrame, col: str) -> DataFrame:
     return df.orderBy(F.asc(col))
 
 
-def _top_distinct(batches: Iterator[pd.DataFrame], col: str, k: int) -> Iterator[pd.DataFrame]:
-    best = None
-    for batch in batches:
-        values = batch[col].dropna().to_numpy()
-        merged = values if best is None else np.concatenate([best, values])
-        best = np.unique(merged)[-k:]
-    if best is not None:
-        yield pd.DataFrame({col: best})
-
-
 def top_k_distinct(df: DataFrame, col: str, k: int = 3) -> DataFrame:
     """``(rank, col)``: the ``k`` largest distinct non-NULL values, in descending order.
 
-    Every partition first keeps only its own ``k`` largest distinct values, so at most ``k``
-    rows per partition reach the final, single top-k step, however many distinct values or
-    repeats the input holds.
+    Repeats are dropped in each partition first, and only ``k`` values per partition reach the
+    final step.
     """
-    schema = df.select(col).schema
-    local = df.select(col).mapInPandas(lambda it: _top_distinct(it, col, k), schema)
-    top = local.distinct().orderBy(F.desc(col)).limit(k)
+    top = df.select(col).where(F.col(col).isNotNull()).distinct().orderBy(F.desc(col)).limit(k)
     rank = F.row_number().over(Window.orderBy(F.desc(col))).cast("int")
     return top.select(rank.alias("rank"), col).orderBy("rank")
 
@@ -78,18 +59,12 @@ def join_tables(left: DataFrame, right: DataFrame, left_on: str, right_on: str,
     return left.join(right, left[left_on] == right[right_on], "inner").select(*select)
 
 
-def broadcast_lookup(
-    df: DataFrame, side: DataFrame, on: str | Sequence[str], how: str = "left", max_rows: int = DEFAULT_BROADCAST_ROWS
-) -> DataFrame:
-    """Join a side table that every task can see, when it is small enough to broadcast.
+def look_up(df: DataFrame, side: DataFrame, on: str | Sequence[str]) -> DataFrame:
+    """``df`` with the columns of every matching row of a side table, or NULLs if there is none.
 
-    The side table is counted first; at or under ``max_rows`` it is broadcast, so the large
-    input is joined where it lies without a shuffle. Above the bound the join falls back to
-    a regular shuffle join, with the same result.
+    Spark gives a small side table to every task and joins a large one by a shuffle.
     """
-    if side.count() <= max_rows:
-        side = F.broadcast(side)
-    return df.join(side, on, how)
+    return df.join(side, on, "left")
 
 
 def union_all(*dfs: DataFrame) -> DataFrame:

@@ -9,19 +9,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyframe.operators import graph, relational
-from tallyframe.plans.output import written_report
+from tallyframe.operators import graph, relational, roster
+from tallyframe.plans.output import output_folder, written_report
 from tallyframe.plans.sql_common import fields_sql, strict_int_sql, strip_cr_sql
-from tallyframe.session import fresh_path, materialize, table_path
+from tallyframe.session import materialize, table_path
 from tallyframe.sinks.text import write_delimited
 from tallyframe.sources.delimited import field, integer_lines, non_integer_lines, read_delimited, with_fields
 from tallyframe.sources.lines import distinct_lines, read_line_table, tag_by_file_name
 
 
-def _written(df: DataFrame, spark: SparkSession, name: str, sep: str = "\t") -> DataFrame:
-    return written_report(df, spark, name, sep)
-
-
 # ---- persons -----------------------------------------------------------------------------
 
 def persons(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -40,9 +36,9 @@ PERSONS_SQL = f"""
 """
 
 
-def person_parent(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Whole job: each person with their parent's name, by a one-hop self-join; written as text."""
-    return _written(graph.parent_pairs(persons(spark, tables_dir)), spark, "person_parent")
+def person_parent(spark: SparkSession, tables_dir: str, out: str | None = None) -> DataFrame:
+    """Whole job: each person with their parent's name, by a one-hop self-join; the names are written as text."""
+    return written_report(graph.parent_pairs(persons(spark, tables_dir)), spark, "person_parent", out, ["child_name", "parent_name"])
 
 
 PERSON_PARENT_SQL = f"""
@@ -127,13 +123,13 @@ def students_and_teachers(spark: SparkSession, tables_dir: str) -> tuple[DataFra
     return students, teachers
 
 
-def student_teacher(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Whole job: students joined to their teachers on teacher id as exact text; written as text."""
+def student_teacher(spark: SparkSession, tables_dir: str, out: str | None = None) -> DataFrame:
+    """Whole job: students joined to their teachers on teacher id as exact text; the names are written as text."""
     s, t = students_and_teachers(spark, tables_dir)
     joined = relational.join_tables(
         s, t, "teacher_id", "teacher_id", [s["student_id"], s["student_name"], s["teacher_id"], t["teacher_name"]]
     )
-    return _written(joined, spark, "student_teacher")
+    return written_report(joined, spark, "student_teacher", out, ["student_name", "teacher_name"])
 
 
 _ROSTER_FIELDS_SQL = f"""
@@ -172,10 +168,35 @@ LEFT JOIN (SELECT teacher_id, count(*) AS n FROM {STUDENTS_SQL} GROUP BY teacher
 """
 
 
+def roster_check(spark: SparkSession, tables_dir: str, strict: bool = False, out: str | None = None) -> DataFrame:
+    """Whole job: every fault of the student and teacher files, ``(file, offset, fault, line)``, written as text.
+
+    With ``strict``, a fault makes the job fail before it writes anything, naming file and offset.
+    """
+    folder = output_folder(spark, "roster_check", out)
+    faults = materialize(roster.roster_faults(with_fields(roster_lines(spark, tables_dir))), "roster_faults")
+    found = faults.limit(1).collect() if strict else []
+    if found:
+        raise ValueError(f"bad line in {found[0]['file']} at offset {found[0]['offset']}: {found[0]['fault']}")
+    write_delimited(faults, folder)
+    return faults
+
+
+ROSTER_CHECK_SQL = f"""
+WITH r AS (
+    SELECT file, "offset", line, {fields_sql(strip_cr_sql('line'), ',')} AS f, regexp_extract(file, '[^/]*$') LIKE 'students%' AS student
+    FROM (SELECT DISTINCT file, "offset", line FROM roster_lines) WHERE regexp_matches(file, '(^|/)(students|teachers)[^/]*$')
+), k AS (SELECT *, len(f) >= CASE WHEN student THEN 3 ELSE 2 END AS enough FROM r)
+SELECT file, "offset", 'fields' AS fault, line FROM k WHERE NOT enough
+UNION ALL SELECT file, "offset", 'teacher', line FROM k WHERE enough AND student AND f[3] NOT IN (SELECT f[1] FROM k WHERE enough AND NOT student)
+UNION ALL SELECT file, "offset", 'repeated', line FROM (SELECT *, count(*) OVER (PARTITION BY student, f[1]) AS n FROM k WHERE enough) WHERE n > 1
+"""
+
+
 # ---- numbers -----------------------------------------------------------------------------
 
-def numbers(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return integer_lines(read_line_table(spark, tables_dir, "number_lines"))
+def numbers(spark: SparkSession, tables_dir: str, strict: bool = False) -> DataFrame:
+    return integer_lines(read_line_table(spark, tables_dir, "number_lines"), strict)
 
 
 NUMBERS_SQL = f"""
@@ -185,29 +206,33 @@ NUMBERS_SQL = f"""
 """
 
 
-def numbers_above_threshold(spark: SparkSession, tables_dir: str) -> DataFrame:
+def numbers_above_threshold(spark: SparkSession, tables_dir: str, out: str | None = None) -> DataFrame:
     """Whole job: integer lines strictly above 3, duplicates kept, written one per line."""
-    return _written(relational.filter_above(numbers(spark, tables_dir), "value", 3), spark, "numbers_above_threshold")
+    return written_report(relational.filter_above(numbers(spark, tables_dir), "value", 3), spark, "numbers_above_threshold", out)
 
 
 NUMBERS_ABOVE_THRESHOLD_SQL = f"SELECT value FROM {NUMBERS_SQL} WHERE value > 3"
 
 
-def numbers_sorted(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Whole job: all integer lines in ascending numeric order across the output, written as text."""
-    values = materialize(numbers(spark, tables_dir), "numbers")
-    write_delimited(relational.sort_values(values, "value"), fresh_path(spark, "numbers_sorted"))
+def numbers_sorted(spark: SparkSession, tables_dir: str, out: str | None = None, strict: bool = False) -> DataFrame:
+    """Whole job: all integer lines in ascending numeric order across the output, written as text.
+
+    Other lines are skipped; with ``strict`` they make the job fail instead.
+    """
+    folder = output_folder(spark, "numbers_sorted", out)
+    values = materialize(numbers(spark, tables_dir, strict), "numbers")
+    write_delimited(relational.sort_values(values, "value"), folder)
     return relational.sort_values(values, "value")
 
 
 NUMBERS_SORTED_SQL = f"SELECT value FROM {NUMBERS_SQL} ORDER BY value"
 
 
-def top3_distinct_numbers(spark: SparkSession, tables_dir: str) -> DataFrame:
+def top3_distinct_numbers(spark: SparkSession, tables_dir: str, out: str | None = None) -> DataFrame:
     """The three largest distinct integers, in rank order; lines that are not integers are
     skipped and logged to a text folder with their file and offset."""
     lines = read_line_table(spark, tables_dir, "number_lines")
-    _written(non_integer_lines(lines), spark, "top3_distinct_numbers_skipped")
+    written_report(non_integer_lines(lines), spark, "top3_distinct_numbers_skipped", out)
     return relational.top_k_distinct(integer_lines(lines), "value", 3)
 
 
@@ -219,16 +244,15 @@ FROM (SELECT DISTINCT value FROM {NUMBERS_SQL}) ORDER BY value DESC LIMIT 3
 
 # ---- scores ------------------------------------------------------------------------------
 
-def score_rows(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, DataFrame]:
-    return read_delimited(
-        read_line_table(spark, tables_dir, "score_lines"), ["name", "subject", "score"], int_fields=["score"]
-    )
+def score_rows(spark: SparkSession, tables_dir: str, strict: bool = False) -> tuple[DataFrame, DataFrame]:
+    lines = read_line_table(spark, tables_dir, "score_lines")
+    return read_delimited(lines, ["name", "subject", "score"], int_fields=["score"], strict=strict)
 
 
-def delimited_score_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
+def delimited_score_rows(spark: SparkSession, tables_dir: str, out: str | None = None) -> DataFrame:
     """Typed score rows; the rejected lines are written to a quarantine folder as text."""
     rows, rejected = score_rows(spark, tables_dir)
-    _written(rejected, spark, "score_quarantine")
+    written_report(rejected, spark, "score_quarantine", out)
     return rows
 
 
@@ -241,10 +265,13 @@ SCORE_ROWS_SQL = f"""
 DELIMITED_SCORE_ROWS_SQL = f"SELECT * FROM {SCORE_ROWS_SQL}"
 
 
-def score_list_and_total(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Whole job: each name's scores in entry order and their total, written as text."""
-    rows, _ = score_rows(spark, tables_dir)
-    return _written(relational.group_list_sum(rows, "name", "score", ["file", "offset"]), spark, "score_list_and_total")
+def score_list_and_total(spark: SparkSession, tables_dir: str, out: str | None = None, strict: bool = False) -> DataFrame:
+    """Whole job: each name's scores in entry order and their total, written as text.
+
+    Lines without a score are skipped; with ``strict`` they make the job fail instead.
+    """
+    rows, _ = score_rows(spark, tables_dir, strict)
+    return written_report(relational.group_list_sum(rows, "name", "score", ["file", "offset"]), spark, "score_list_and_total", out)
 
 
 SCORE_LIST_AND_TOTAL_SQL = f"""
@@ -268,12 +295,17 @@ AMOUNT_ROWS_SQL = f"""
 
 
 def chained_filter_sum(
-    spark: SparkSession, tables_dir: str, cap: int = 10000, below: int = 100, key_len_below: int = 3
+    spark: SparkSession,
+    tables_dir: str,
+    out: str | None = None,
+    cap: int = 10000,
+    below: int = 100,
+    key_len_below: int = 3,
 ) -> DataFrame:
     """Whole job: amounts at most ``cap``, then below ``below``, summed per key; keys whose
     trimmed length is under ``key_len_below`` kept, shown untrimmed; written as text."""
     sums = relational.chained_filter_sum(amount_rows(spark, tables_dir), "key", "amount", cap, below, key_len_below)
-    return _written(sums, spark, "chained_filter_sum")
+    return written_report(sums, spark, "chained_filter_sum", out)
 
 
 CHAINED_FILTER_SUM_SQL = f"""
@@ -295,11 +327,11 @@ SELECT key, CAST(sum(amount) AS BIGINT) AS total, count(*) AS lines FROM {AMOUNT
 
 # ---- float vectors -----------------------------------------------------------------------
 
-def float_chunks_global_max(spark: SparkSession, tables_dir: str) -> DataFrame:
+def float_chunks_global_max(spark: SparkSession, tables_dir: str, out: str | None = None) -> DataFrame:
     """Whole job: the largest element of all float chunks (NaN counts largest) and the largest
-    number; written as one text line."""
+    number; the former is written as one text line."""
     chunks = spark.read.parquet(table_path(tables_dir, "float_chunks"))
-    return _written(relational.global_max(chunks, "values"), spark, "float_chunks_global_max")
+    return written_report(relational.global_max(chunks, "values"), spark, "float_chunks_global_max", out, ["max_value"])
 
 
 FLOAT_CHUNKS_GLOBAL_MAX_SQL = """

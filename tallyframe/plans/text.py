@@ -12,9 +12,10 @@ from pyspark.sql import functions as F
 from tallyframe.functions.text import strip_cr
 from tallyframe.operators import relational
 from tallyframe.operators import text as ops
+from tallyframe.operators.word_index import read_word_index, write_word_index
 from tallyframe.plans.sql_common import fields_sql, strip_cr_sql
-from tallyframe.plans.output import written_report
-from tallyframe.session import fresh_path, materialize, table_path
+from tallyframe.plans.output import output_folder, written_report
+from tallyframe.session import materialize, table_path
 from tallyframe.sinks.text import initial_bucket, write_by_initial
 from tallyframe.sources.lines import distinct_lines, read_line_table
 
@@ -32,10 +33,6 @@ def source_lines(spark: SparkSession, tables_dir: str, source: str) -> DataFrame
     return distinct_lines(lines.where(F.col("file").contains(SOURCES[source])))
 
 
-def _written(df: DataFrame, spark: SparkSession, name: str, sep: str = "\t") -> DataFrame:
-    return written_report(df, spark, name, sep)
-
-
 LINES_SQL = '(SELECT DISTINCT file, "offset", line FROM text_lines)'
 TOKENS_SQL = f"""
 (SELECT file, "offset", CAST(generate_subscripts(t, 1) AS INTEGER) AS pos, unnest(t) AS word FROM (
@@ -49,10 +46,10 @@ CHARS_SQL = f"""
 """
 
 
-def distinct_text_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+def distinct_text_lines(spark: SparkSession, tables_dir: str, out: str | None = None) -> DataFrame:
     """Whole job: every distinct line text once (one trailing CR removed), written as text."""
     lines = read_line_table(spark, tables_dir, "text_lines")
-    return _written(lines.select(strip_cr(F.col("line")).alias("line")).distinct(), spark, "distinct_lines")
+    return written_report(lines.select(strip_cr(F.col("line")).alias("line")).distinct(), spark, "distinct_lines", out)
 
 
 DISTINCT_LINES_SQL = f"SELECT DISTINCT {strip_cr_sql('line')} AS line FROM text_lines"
@@ -69,18 +66,19 @@ WHERE ch <> ''
 """
 
 
-def word_count(spark: SparkSession, tables_dir: str) -> DataFrame:
+def word_count(spark: SparkSession, tables_dir: str, out: str | None = None) -> DataFrame:
     """Whole job: occurrences of every token, case-sensitive, written as text."""
-    return _written(ops.word_count(corpus(spark, tables_dir)), spark, "word_count")
+    return written_report(ops.word_count(corpus(spark, tables_dir)), spark, "word_count", out)
 
 
 WORD_COUNT_SQL = f"SELECT word, count(*) AS n FROM {TOKENS_SQL} GROUP BY word"
 
 
-def word_count_by_initial(spark: SparkSession, tables_dir: str) -> DataFrame:
+def word_count_by_initial(spark: SparkSession, tables_dir: str, out: str | None = None) -> DataFrame:
     """Whole job: word counts filed into one folder per initial, ``a`` to ``z`` and ``other``."""
+    folder = output_folder(spark, "word_count_by_initial", out)
     counts = materialize(ops.word_count(corpus(spark, tables_dir)), "word_count_table")
-    write_by_initial(counts, "word", fresh_path(spark, "word_count_by_initial"))
+    write_by_initial(counts, "word", folder)
     return counts.select(initial_bucket("word").alias("bucket"), "word", "n")
 
 
@@ -91,12 +89,12 @@ FROM ({WORD_COUNT_SQL})
 """
 
 
-def word_lexicon_lookup(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Whole job: word counts looked up in the lexicon side table, broadcast to every task."""
+def word_lexicon_lookup(spark: SparkSession, tables_dir: str, out: str | None = None) -> DataFrame:
+    """Whole job: word counts looked up in the lexicon side table, written as text."""
     counts = ops.word_count(corpus(spark, tables_dir))
     lexicon = spark.read.parquet(table_path(tables_dir, "lexicon")).select("word", "tag", "weight")
-    joined = relational.broadcast_lookup(counts, lexicon, "word", "left")
-    return _written(joined.select("word", "n", "tag", "weight"), spark, "word_lexicon_lookup")
+    joined = relational.look_up(counts, lexicon, "word")
+    return written_report(joined.select("word", "n", "tag", "weight"), spark, "word_lexicon_lookup", out)
 
 
 WORD_LEXICON_LOOKUP_SQL = f"""
@@ -116,9 +114,9 @@ SELECT ch, count(*) AS n FROM (
 """
 
 
-def nondigit_char_count(spark: SparkSession, tables_dir: str) -> DataFrame:
+def nondigit_char_count(spark: SparkSession, tables_dir: str, out: str | None = None) -> DataFrame:
     """Whole job: digits of any script removed from source ``src_a``, then characters counted."""
-    return _written(ops.char_count(source_lines(spark, tables_dir, "src_a"), drop_digits=True), spark, "nondigit_char_count")
+    return written_report(ops.char_count(source_lines(spark, tables_dir, "src_a"), drop_digits=True), spark, "nondigit_char_count", out)
 
 
 def _nondigit_sql(where: str) -> str:
@@ -133,7 +131,7 @@ def _nondigit_sql(where: str) -> str:
 NONDIGIT_CHAR_COUNT_SQL = _nondigit_sql("file LIKE '%corpus/src_a/%'")
 
 
-def merged_nondigit_char_count(spark: SparkSession, tables_dir: str) -> DataFrame:
+def merged_nondigit_char_count(spark: SparkSession, tables_dir: str, out: str | None = None) -> DataFrame:
     """Whole job: each source digit-stripped on its own, merged with duplicates, characters counted."""
     parts = []
     for source in ("src_a", "src_b"):
@@ -141,7 +139,7 @@ def merged_nondigit_char_count(spark: SparkSession, tables_dir: str) -> DataFram
         pattern = "[\\r\\n" + ops.DIGIT_PATTERN + "]"
         parts.append(lines.select(F.explode(ops.chars_without("line", pattern)).alias("ch")))
     merged = relational.union_all(*parts)
-    return _written(merged.groupBy("ch").agg(F.count(F.lit(1)).alias("n")), spark, "merged_nondigit_char_count")
+    return written_report(merged.groupBy("ch").agg(F.count(F.lit(1)).alias("n")), spark, "merged_nondigit_char_count", out)
 
 
 MERGED_NONDIGIT_CHAR_COUNT_SQL = _nondigit_sql("file LIKE '%corpus/src_a/%' OR file LIKE '%corpus/src_b/%'")
@@ -195,3 +193,20 @@ TEXT_SOURCES_UNION_SQL = f"""
 SELECT CASE WHEN file LIKE '%corpus/src_a/%' THEN 'src_a' ELSE 'src_b' END AS source, file, "offset", line
 FROM {LINES_SQL} WHERE file LIKE '%corpus/src_a/%' OR file LIKE '%corpus/src_b/%'
 """
+
+
+def word_index(spark: SparkSession, tables_dir: str, out: str | None = None) -> DataFrame:
+    """Whole job: a search index of the corpus in the new folder ``out``; returns all its entries.
+
+    ``operators.word_index.find_term`` looks a word up in it.
+    """
+    folder = output_folder(spark, "word_index", out)
+    write_word_index(corpus(spark, tables_dir), folder)
+    return read_word_index(spark, folder)
+
+
+WORD_INDEX_SQL = f"""
+SELECT term, file, "offset", count(*) AS n FROM (
+    SELECT file, "offset", unnest(regexp_split_to_array(lower(line), '[^\\p{{L}}\\p{{M}}\\p{{N}}]+')) AS term FROM {LINES_SQL}
+) WHERE term <> '' GROUP BY ALL
+"""

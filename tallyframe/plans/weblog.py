@@ -46,20 +46,15 @@ def redelivered_line_dedup(spark: SparkSession, tables_dir: str) -> DataFrame:
 REDELIVERED_LINE_DEDUP_SQL = 'SELECT DISTINCT file, "offset", line FROM access_log'
 
 
-def report_job(report: DataFrame, spark: SparkSession, name: str) -> DataFrame:
-    """Write a report as tab-separated text in a fresh folder and return the stored report."""
-    return written_report(report, spark, name)
-
-
 def daily_unique_visitors_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Distinct clients per day and URL. Duplicate lines cannot change a distinct count,
     so this report skips the de-duplication shuffle."""
     return ops.daily_unique_visitors(hits(spark, tables_dir, dedup=False))
 
 
-def daily_unique_visitors(spark: SparkSession, tables_dir: str) -> DataFrame:
+def daily_unique_visitors(spark: SparkSession, tables_dir: str, out: str | None = None) -> DataFrame:
     """Whole job: raw lines in, ``(day, url, uv)`` out, written as tab-separated text."""
-    return report_job(daily_unique_visitors_report(spark, tables_dir), spark, "daily_unique_visitors")
+    return written_report(daily_unique_visitors_report(spark, tables_dir), spark, "daily_unique_visitors", out)
 
 
 DAILY_UNIQUE_VISITORS_SQL = (
@@ -67,9 +62,9 @@ DAILY_UNIQUE_VISITORS_SQL = (
 )
 
 
-def daily_referrer_hits(spark: SparkSession, tables_dir: str) -> DataFrame:
+def daily_referrer_hits(spark: SparkSession, tables_dir: str, out: str | None = None) -> DataFrame:
     """Whole job: ``(day, url, referrer, hits)`` written as tab-separated text."""
-    return report_job(ops.daily_referrer_hits(hits(spark, tables_dir)), spark, "daily_referrer_hits")
+    return written_report(ops.daily_referrer_hits(hits(spark, tables_dir)), spark, "daily_referrer_hits", out)
 
 
 DAILY_REFERRER_HITS_SQL = f"""
@@ -163,9 +158,9 @@ def daily_dwell_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ops.daily_dwell(pairs(spark, tables_dir))
 
 
-def daily_dwell(spark: SparkSession, tables_dir: str) -> DataFrame:
+def daily_dwell(spark: SparkSession, tables_dir: str, out: str | None = None) -> DataFrame:
     """Whole job: ``(ip, url, day, dwell_ms)`` written as tab-separated text."""
-    return report_job(daily_dwell_report(spark, tables_dir), spark, "daily_dwell")
+    return written_report(daily_dwell_report(spark, tables_dir), spark, "daily_dwell", out)
 
 
 DAILY_DWELL_SQL = f"SELECT * FROM {DWELL_SQL}"

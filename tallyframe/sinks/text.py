@@ -5,6 +5,8 @@ Writes refuse an existing output folder, so a finished report is never overwritt
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
@@ -55,3 +57,13 @@ def write_by_initial(df: DataFrame, key: str, path: str, sep: str = ",") -> None
         .partitionBy("bucket")
         .text(path)
     )
+
+
+def write_in_order(df: DataFrame, folder: str, order: Sequence[str], text: str, path: str) -> None:
+    """Write the column ``text`` as lines into one folder per value of ``folder``; fails if ``path`` exists.
+
+    A folder's files, read by name, have its lines in ``order``. Folders of any size are spread over many
+    tasks. Names keep their order for up to 100,000 tasks.
+    """
+    lines = df.repartitionByRange(folder, *order).sortWithinPartitions(folder, *order)
+    lines.select(folder, F.col(text).alias("value")).write.mode("errorifexists").partitionBy(folder).text(path)

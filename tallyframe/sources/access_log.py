@@ -43,7 +43,7 @@ def _parsed(lines: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
         )
 
     rec = bind(split_fields(strip_cr(F.col("line")), " "), record)
-    return with_struct_columns(lines, rec, ["file", "offset", "line", *(k for k in keep if k != "status")])
+    return with_struct_columns(lines, rec, ["file", "offset", "line", *(k for k in keep if k not in ("status", "line"))])
 
 
 def parse_access_log(lines: DataFrame, dedup: bool = True, keep: tuple[str, ...] = ()) -> DataFrame:

@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyframe.functions.text import split_fields, strict_int, strip_cr, with_struct_columns
@@ -25,19 +25,27 @@ def field(i: int):
     return F.get(F.col("_f"), i)
 
 
+def or_fail(ok: Column) -> Column:
+    """``ok``, but a line where it does not hold makes the job fail, naming its file and offset."""
+    place = F.concat(F.lit("bad line in "), "file", F.lit(" at offset "), F.col("offset").cast("string"))
+    return F.when(ok, True).otherwise(F.raise_error(place).cast("boolean"))
+
+
 def read_delimited(
     lines: DataFrame,
     names: Sequence[str],
     int_fields: Sequence[str] = (),
     sep: str = ",",
     min_fields: int | None = None,
+    strict: bool = False,
 ) -> tuple[DataFrame, DataFrame]:
     """Split lines into columns by position; return ``(rows, rejected)``.
 
     A line is accepted when it has at least ``min_fields`` fields (default: one per name)
     and every ``int_fields`` column parses as a strict 32-bit integer. Extra fields are
     ignored. ``rows`` keeps ``file`` and ``offset``; ``rejected`` holds the other lines as
-    ``(file, offset, line)``, so each line is in exactly one output.
+    ``(file, offset, line)``, so each line is in exactly one output. With ``strict``, reading
+    ``rows`` fails if a line is rejected, and names its file and offset.
     """
     need = len(names) if min_fields is None else min_fields
     parsed = with_fields(lines, sep)
@@ -50,15 +58,19 @@ def read_delimited(
     for name in int_fields:
         ok = ok & F.col(name).isNotNull()
     ok = F.coalesce(ok, F.lit(False))
-    rows = typed.where(ok).select("file", "offset", *names)
+    rows = typed.where(or_fail(ok) if strict else ok).select("file", "offset", *names)
     rejected = typed.where(~ok).select("file", "offset", "line")
     return rows, rejected
 
 
-def integer_lines(lines: DataFrame) -> DataFrame:
-    """``(value INT)`` for every distinct line that is a strict 32-bit integer."""
-    values = distinct_lines(lines).select(strict_int(strip_cr(F.col("line"))).alias("value"))
-    return values.where(F.col("value").isNotNull())
+def integer_lines(lines: DataFrame, strict: bool = False) -> DataFrame:
+    """``(value INT)`` for every distinct line that is a strict 32-bit integer.
+
+    Other lines are skipped; with ``strict`` the first one found makes the job fail.
+    """
+    values = distinct_lines(lines).select("file", "offset", strict_int(strip_cr(F.col("line"))).alias("value"))
+    ok = F.col("value").isNotNull()
+    return values.where(or_fail(ok) if strict else ok).select("value")
 
 
 def non_integer_lines(lines: DataFrame) -> DataFrame:

@@ -7,12 +7,16 @@ are equal in every column, and ``distinct_lines`` keeps one of each.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import os
+from collections.abc import Iterator, Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tallyframe.session import table_path
+from tallyframe.session import path_exists, table_path
 
 LINE_SCHEMA = "file STRING, offset BIGINT, line STRING"
 
@@ -31,17 +35,52 @@ def spread(df: DataFrame) -> DataFrame:
 
 
 def read_line_table(spark: SparkSession, tables_dir: str, name: str, spread_out: bool = True) -> DataFrame:
-    """Read the line table ``name`` (``file, offset, line``) from a folder of parquet tables."""
-    df = spark.read.parquet(table_path(tables_dir, name))
+    """The line table ``name`` of a folder of tables, or the raw text files in its folder ``name``."""
+    path = table_path(tables_dir, name)
+    raw = os.path.join(tables_dir, name)
+    df = spark.read.parquet(path) if path_exists(spark, path) or not path_exists(spark, raw) else read_text_files(spark, raw)
     return spread(df) if spread_out else df
 
 
+def _offsets_in_split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Add the bytes between each line and the first one that a task reads of the same split."""
+    split, end = None, 0
+    for batch in batches:
+        if not batch.num_rows:
+            continue
+        names, blocks = batch.column("file"), batch.column("block").to_numpy()
+        changed = pc.not_equal(names.slice(1), names.slice(0, len(names) - 1)).to_numpy(zero_copy_only=False)
+        first = np.flatnonzero(np.concatenate([[True], changed | (blocks[1:] != blocks[:-1])]))
+        sizes = batch.column("bytes").to_numpy()
+        before = np.cumsum(sizes) - sizes
+        start = before[first]
+        if split == (names[0].as_py(), blocks[0]):
+            start[0] -= end
+        offsets = before - np.repeat(start, np.diff(np.append(first, len(before))))
+        split, end = (names[-1].as_py(), blocks[-1]), offsets[-1] + sizes[-1]
+        yield pa.RecordBatch.from_arrays([names, batch.column("block"), pa.array(offsets), batch.column("line")], ["file", "block", "offset", "line"])
+
+
 def read_text_files(spark: SparkSession, paths: str | Sequence[str]) -> DataFrame:
-    """Read raw text files, directories or globs as ``(file, line)``, one row per line."""
+    """Raw text files, folders or globs as a line table; only LF ends a line.
+
+    Every line has its own byte offset, so equal lines of a file stay apart. Large files are read in
+    splits by several tasks. A task counts bytes from the start of its split, and the bytes of the splits
+    before it, one number for each split, are added.
+    """
     paths = [paths] if isinstance(paths, str) else list(paths)
-    return spark.read.text(paths).select(
-        F.col("_metadata.file_path").alias("file"), F.col("value").alias("line")
+    read = spark.read.option("lineSep", "\n").text(paths).select(
+        F.col("_metadata.file_path").alias("file"),
+        F.col("_metadata.file_block_start").alias("block"),
+        (F.octet_length("value") + 1).cast("long").alias("bytes"),
+        F.col("value").alias("line"),
     )
+    earlier = Window.partitionBy("file").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
+    splits = read.groupBy("file", "block").agg(F.sum("bytes").alias("bytes")).withColumn("start", F.sum("bytes").over(earlier))
+    later = F.broadcast(splits.where("start IS NOT NULL").select("file", "block", "start"))
+    placed = read.mapInArrow(_offsets_in_split, "file string, block long, offset long, line string")
+    offset = (F.coalesce("start", F.lit(0)) + F.col("offset")).alias("offset")
+    return placed.join(later, ["file", "block"], "left").select("file", offset, "line")
 
 
 def distinct_lines(lines: DataFrame) -> DataFrame:

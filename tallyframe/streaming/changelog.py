@@ -13,12 +13,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-
-def _exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return fs.exists(hpath)
+from tallyframe.session import path_exists
 
 
 def is_file(spark: SparkSession, path: str) -> bool:
@@ -90,6 +85,6 @@ def table_or_empty(spark: SparkSession, path: str, schema: str) -> DataFrame:
 
     The schema is given, not inferred, since a batch without rows leaves no file to infer from.
     """
-    if not _exists(spark, path):
+    if not path_exists(spark, path):
         return spark.createDataFrame([], schema)
     return spark.read.schema(schema).parquet(path)

@@ -29,11 +29,12 @@ def test_lexicon_lookup_is_broadcast(spark, sf001):
 
     counts = text_ops.word_count(text.corpus(spark, sf001))
     lexicon = spark.read.parquet(f"{sf001}/lexicon.parquet")
-    plan = _plan(relational.broadcast_lookup(counts, lexicon, "word"))
-    assert "BroadcastHashJoin" in plan
-    # Over the bound no hint is given; the planner still decides from its own size estimate.
-    hinted = relational.broadcast_lookup(counts, lexicon, "word", max_rows=10)
-    assert "broadcast" not in hinted._jdf.queryExecution().analyzed().toString().lower()
+    assert "BroadcastHashJoin" in _plan(relational.look_up(counts, lexicon, "word"))
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "10")
+    try:
+        assert "SortMergeJoin" in _plan(relational.look_up(counts, lexicon, "word"))
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
 
 
 def test_filters_reach_the_aggregate_input(spark, sf001):
