@@ -25,6 +25,8 @@ GRAM_DIM, WORD_DIM, HIDDEN = 12, 4, 8
 MULTIPLIER = 0x9E3779B97F4A7C15
 THRESHOLD = 0.3
 TEXTS_AT_ONCE = 4096
+# The driver holds the windows of this many texts at once while it trains.
+TRAINING_TEXTS_AT_ONCE = 256
 # The training sample: at most this many texts of each label, none longer than this.
 TOXIC_SAMPLE, CLEAN_SAMPLE, SAMPLE_CHARS = 1500, 2500, 50_000
 ROUNDS, EPOCHS, BATCH, RATE = 4, 2, 128, 0.01
@@ -203,8 +205,8 @@ def choose_windows(texts: list[str], choose) -> tuple[list[str], list[int]]:
     window of the batch and how many to take of each text.
     """
     found, owners = [], []
-    for i in range(0, len(texts), TEXTS_AT_ONCE):
-        batch = WordBatch(texts[i : i + TEXTS_AT_ONCE])
+    for i in range(0, len(texts), TRAINING_TEXTS_AT_ONCE):
+        batch = WordBatch(texts[i : i + TRAINING_TEXTS_AT_ONCE])
         preference, most = choose(batch, i)
         ends = np.append(batch.first_window[1:], len(batch.windows))
         for k, (a, b) in enumerate(zip(batch.first_window, ends, strict=True)):
