@@ -16,8 +16,10 @@ from functools import lru_cache
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 import xxhash
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tallyframe.operators.graph import connected_components
@@ -27,6 +29,8 @@ from tallyframe.session import materialize, table_path
 # of them that every task gets is 16 bytes for each. A shingle in fewer documents is rare.
 FREQUENT_SHINGLES = 1 << 20
 FREQUENT_FROM = 10
+# A task sends its shingles on for counting when it has this many.
+PACK_KEYS = 1 << 24
 MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -74,31 +78,74 @@ def similar(a: np.ndarray, b: np.ndarray, percent: int) -> bool:
     return both > 0 and 100 * both >= percent * (len(a) + len(b) - both)
 
 
-def shingle_frequencies(docs: DataFrame, words: int) -> DataFrame:
-    """``(shingle, n)``: in how many rows each shingle stands."""
+def pack_keys(keys: np.ndarray) -> pa.RecordBatch:
+    """32-bit keys as one row per upper half, holding the lower halves, so that each takes two bytes."""
+    keys = np.sort(keys)
+    ranges, sizes = np.unique(keys >> 16, return_counts=True)
+    ends = np.concatenate([[0], np.cumsum(2 * sizes)]).astype(np.int32)
+    lower = pa.Array.from_buffers(pa.binary(), len(ranges), [None, pa.py_buffer(ends), pa.py_buffer((keys & 0xFFFF).astype(np.uint16))])
+    return pa.RecordBatch.from_arrays([pa.array(ranges.astype(np.int32)), lower], ["upper", "lower"])
 
-    def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            sets = [shingles(t or "", words) for t in batch["text"]]
-            found, n = np.unique(np.concatenate([*sets, np.empty(0, np.uint64)]), return_counts=True)
-            yield pd.DataFrame({"shingle": found.view(np.int64), "n": n})
 
-    return docs.select("text").mapInPandas(count, "shingle long, n long").groupBy("shingle").agg(F.sum("n").alias("n"))
+def count_packed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """``(key, n)`` of keys that come ``FREQUENT_FROM`` times or more; rows come in order of ``upper``.
+
+    Only the counts of one upper half are kept from batch to batch, at most 65,536 of them.
+    """
+
+    def frequent(keys: np.ndarray, counts: np.ndarray) -> pa.RecordBatch:
+        often = counts >= FREQUENT_FROM
+        return pa.RecordBatch.from_arrays([pa.array(keys[often]), pa.array(counts[often])], ["key", "n"])
+
+    keys, counts = np.empty(0, np.int64), np.empty(0, np.int64)
+    for batch in batches:
+        if not batch.num_rows:
+            continue
+        upper, lower = batch.column("upper").to_numpy().astype(np.int64), batch.column("lower")
+        sizes = pc.binary_length(lower).to_numpy() // 2
+        values = np.frombuffer(b"".join(lower.to_pylist()), np.uint16)
+        found, more = np.unique(np.repeat(upper << 16, sizes) | values, return_counts=True)
+        keys, place = np.unique(np.concatenate([keys, found]), return_inverse=True)
+        total = np.zeros(len(keys), np.int64)
+        np.add.at(total, place, np.concatenate([counts, more]))
+        done = keys >> 16 < upper[-1]
+        yield frequent(keys[done], total[done])
+        keys, counts = keys[~done], total[~done]
+    yield frequent(keys, counts)
 
 
 def frequent_shingles(docs: DataFrame, words: int) -> tuple[np.ndarray, np.ndarray]:
-    """The most frequent shingles in order of their hash, and their frequencies."""
-    counted = shingle_frequencies(docs, words).where(F.col("n") >= FREQUENT_FROM)
-    top = counted.orderBy(F.desc("n"), "shingle").limit(FREQUENT_SHINGLES).toPandas().sort_values("shingle")
-    return top["shingle"].to_numpy(np.int64).view(np.uint64), top["n"].to_numpy(np.int64)
+    """The upper 32 bits of the most frequent shingles, in order, and in how many rows they stand.
+
+    All shingles of all rows are counted. Shingles with the same 32 bits are counted as one, which
+    can only move them back in the order.
+    """
+
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        waiting, number = [], 0
+        for batch in batches:
+            for text in batch.column("text"):
+                waiting.append((shingles(text.as_py() or "", words) >> np.uint64(32)).astype(np.uint32))
+                number += len(waiting[-1])
+                if number >= PACK_KEYS:
+                    yield pack_keys(np.concatenate(waiting))
+                    waiting, number = [], 0
+        if number:
+            yield pack_keys(np.concatenate(waiting))
+
+    packed = docs.select("text").mapInArrow(pack, "upper int, lower binary").repartition("upper").sortWithinPartitions("upper")
+    counted = packed.mapInArrow(count_packed, "key long, n long")
+    top = counted.orderBy(F.desc("n"), "key").limit(FREQUENT_SHINGLES).toPandas().sort_values("key")
+    return top["key"].to_numpy(np.int64).astype(np.uint64), top["n"].to_numpy(np.int64)
 
 
 def prefix(hashes: np.ndarray, size: int, frequent: np.ndarray, frequencies: np.ndarray) -> np.ndarray:
     """The first ``size`` hashes in order: rare ones, then by frequency."""
     rank = np.zeros(len(hashes), np.int64)
     if len(frequent):
-        at = np.minimum(np.searchsorted(frequent, hashes), len(frequent) - 1)
-        rank = np.where(frequent[at] == hashes, frequencies[at], rank)
+        keys = hashes >> np.uint64(32)
+        at = np.minimum(np.searchsorted(frequent, keys), len(frequent) - 1)
+        rank = np.where(frequent[at] == keys, frequencies[at], rank)
     return hashes[np.lexsort((hashes, rank))[:size]]
 
 
@@ -141,13 +188,28 @@ def star_pairs(members: DataFrame, postings: DataFrame, like: Similarity) -> Dat
     """At most two pairs per document: with the first of its group, and with a group before it.
 
     The latter is the first group of most of its prefix shingles. In a large set of near copies
-    these pairs link nearly all, so that few are left to compare with each other.
+    these pairs link nearly all, so that few are left to compare with each other. Pairs whose parity
+    bits rule out a link are dropped, which most pairs are that share a shingle by chance.
     """
     near = 100 * F.least("n", "first.n") >= like.percent * F.greatest("n", "first.n")
     counted = postings.where((F.col("group") != F.col("first.group")) & near).groupBy("group", F.col("first.group").alias("to")).agg(F.count(F.lit(1)).alias("c"))
     best = counted.groupBy("group").agg(F.max_by("to", F.struct("c", "to")).alias("to"))
     own = members.where(F.col("node") != F.col("group")).select(F.col("node").alias("a"), F.col("group").alias("b"))
-    return own.union(members.join(best, "group").select("node", "to")).select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
+    stars = own.union(members.join(best, "group").select("node", "to")).select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
+    sets = members.select("node", F.struct("n_shingles", "parity").alias("set"))
+    known = stars.join(sets.toDF("a", "set_a"), "a").join(sets.toDF("b", "set_b"), "b")
+    sizes = F.col("set_a.n_shingles") + F.col("set_b.n_shingles")
+    return known.where(differing_bits("set_a.parity", "set_b.parity") <= sizes - 2 * least_common(sizes, like)).select("a", "b")
+
+
+def least_common(sizes: Column, like: Similarity) -> Column:
+    """How many shingles two similar sets have in common at least, by the sum of their sizes."""
+    return F.ceil(like.percent * sizes / (100 + like.percent))
+
+
+def differing_bits(a: str, b: str) -> Column:
+    """In how many of their ``parity`` bits two sets differ; they differ in at least as many shingles."""
+    return sum((F.bit_count(F.col(a)[i].bitwiseXOR(F.col(b)[i])) for i in range(8)), F.lit(0))
 
 
 def remaining_pairs(members: DataFrame, postings: DataFrame, like: Similarity) -> DataFrame:
@@ -168,11 +230,10 @@ def remaining_pairs(members: DataFrame, postings: DataFrame, like: Similarity) -
     mixed = labelled.select("shingle", "place", "group", "n", "part", "parity", (F.min("part").over(same) != F.max("part").over(same)).alias("mixed"))
     mixed = materialize(mixed.where("mixed").drop("mixed"), "shingle-mixed")
     a, b = mixed.alias("a"), mixed.alias("b")
-    common = F.ceil(like.percent * (F.col("a.n") + F.col("b.n")) / (100 + like.percent))
+    common = least_common(F.col("a.n") + F.col("b.n"), like)
     early = (F.col("a.place") <= F.col("a.n") - common) & (F.col("b.place") <= F.col("b.n") - common)
     apart = (F.col("a.shingle") == F.col("b.shingle")) & (F.col("a.part") != F.col("b.part")) & (F.col("a.group") < F.col("b.group"))
-    differing = sum((F.bit_count(F.col("a.parity")[i].bitwiseXOR(F.col("b.parity")[i])) for i in range(8)), F.lit(0))
-    close = F.coalesce(differing <= F.col("a.n") + F.col("b.n") - 2 * common, F.lit(True))
+    close = F.coalesce(differing_bits("a.parity", "b.parity") <= F.col("a.n") + F.col("b.n") - 2 * common, F.lit(True))
     pairs = a.join(b, apart & early & close).select(F.col("a.group").alias("g"), F.col("b.group").alias("h")).distinct()
     within = spans.where("low != high").select(F.col("group").alias("g"), F.col("group").alias("h"))
 
@@ -191,14 +252,14 @@ def remaining_pairs(members: DataFrame, postings: DataFrame, like: Similarity) -
 def component_links(rows: DataFrame, sets: DataFrame, docs: DataFrame, like: Similarity) -> DataFrame:
     """Links ``(a, b)`` that connect what the links between all ``sets`` connect.
 
-    ``rows`` are profiles with shingles, and ``sets`` has the ``node``, ``prefix_key`` and ``parity``
-    of each distinct set. Pairs that verified links connect already are not compared, since they could
+    ``rows`` are profiles with shingles, and ``sets`` has the ``node``, ``prefix_key``,
+    ``n_shingles`` and ``parity`` of each distinct set. Pairs that verified links connect already are not compared, since they could
     not change a component.
     """
     prefixes = rows.groupBy("n_shingles", "prefix").agg(F.min("doc_id").alias("group"))
     postings = materialize(shared_postings(prefixes), "shingle-postings")
     groups = sets.groupBy("prefix_key").agg(F.min("node").alias("group"))
-    members = materialize(sets.join(groups, "prefix_key").select("group", "node", "parity"), "shingle-members")
+    members = materialize(sets.join(groups, "prefix_key").select("group", "node", "n_shingles", "parity"), "shingle-members")
     links = materialize(verified_pairs(star_pairs(members, postings, like), docs, like), "shingle-stars")
     components = connected_components(links, "a", "b")
     labelled = members.join(components, "node", "left").select("group", "node", "parity", F.coalesce("component", "node").alias("component"))
@@ -207,7 +268,12 @@ def component_links(rows: DataFrame, sets: DataFrame, docs: DataFrame, like: Sim
 
 
 def verified_pairs(pairs: DataFrame, docs: DataFrame, like: Similarity) -> DataFrame:
-    """The pairs whose whole texts are similar."""
+    """The pairs whose whole texts are similar.
+
+    Only texts that stand in a pair are brought together, so the rest of ``docs`` stays where it is.
+    """
+    pairs = materialize(pairs, "shingle-pairs")
+    paired = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
 
     @F.pandas_udf("boolean")
     def verify(batches: Iterator[tuple[pd.Series, pd.Series]]) -> Iterator[pd.Series]:
@@ -215,7 +281,7 @@ def verified_pairs(pairs: DataFrame, docs: DataFrame, like: Similarity) -> DataF
         for left, right in batches:
             yield pd.Series([similar(known(a), known(b), like.percent) for a, b in zip(left, right, strict=True)], dtype=bool)
 
-    texts = docs.where("doc_id IS NOT NULL AND text IS NOT NULL").select("doc_id", "text")
+    texts = docs.where("text IS NOT NULL").select("doc_id", "text").join(paired, "doc_id", "left_semi")
     a = texts.select(F.col("doc_id").alias("a"), F.col("text").alias("text_a"))
     b = texts.select(F.col("doc_id").alias("b"), F.col("text").alias("text_b"))
     return pairs.join(a, "a").join(b, "b").where(verify("text_a", "text_b")).select("a", "b")
@@ -230,7 +296,7 @@ def link_similar(docs: DataFrame, like: Similarity = Similarity()) -> DataFrame:
     """
     rows = materialize(profiles(docs, like), "shingle-profiles")
     comparable = rows.where("n_shingles > 0 AND doc_id IS NOT NULL")
-    sets = materialize(comparable.groupBy("set_key", "prefix_key", "parity").agg(F.min("doc_id").alias("node")), "shingle-sets")
+    sets = materialize(comparable.groupBy("set_key", "prefix_key", "n_shingles", "parity").agg(F.min("doc_id").alias("node")), "shingle-sets")
     links = component_links(comparable, sets, docs, like)
     nodes = rows.select("doc_id", "n_shingles", "set_key").join(sets.select("set_key", "node"), "set_key", "left")
     nodes = materialize(nodes.select("doc_id", "n_shingles", F.coalesce("node", "doc_id").alias("node")), "shingle-nodes")

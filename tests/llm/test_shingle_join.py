@@ -1,6 +1,7 @@
 """Links and components against a comparison of all pairs."""
 
 import random
+from collections import Counter
 
 import numpy as np
 import pytest
@@ -78,3 +79,17 @@ def test_parity_bits_never_differ_in_more_places_than_the_sets():
         b = np.unique(np.concatenate([a[size // 10 :], rng.integers(0, 1 << 63, 7, dtype=np.uint64)]))
         bits = np.unpackbits((join.parity(a) ^ join.parity(b)).view(np.uint8)).sum()
         assert bits <= len(np.setxor1d(a, b))
+
+
+def test_all_shingles_are_counted(spark, sf001, monkeypatch):
+    """However few rows and keys are packed at once."""
+    docs = spark.read.parquet(f"{sf001}/documents.parquet").repartition(5)
+    want = Counter(int(h) >> 32 for r in docs.collect() for h in join.shingles(r["text"] or "", 4))
+    monkeypatch.setattr(join, "PACK_KEYS", 2000)
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "70")
+    try:
+        keys, counts = join.frequent_shingles(docs, 4)
+    finally:
+        spark.conf.unset("spark.sql.execution.arrow.maxRecordsPerBatch")
+    assert dict(zip(keys.tolist(), counts.tolist())) == {k: n for k, n in want.items() if n >= join.FREQUENT_FROM}
+    assert len(keys) > 100 and (np.diff(keys.astype(np.int64)) > 0).all()
