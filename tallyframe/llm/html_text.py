@@ -22,14 +22,17 @@ from pyspark.sql import functions as F
 
 from tallyframe.session import materialize, table_path
 
-MARKUP = re.compile(r"""<!--.*?(?:-->|\Z)|<[!?][^>]*>|<(/?)([a-zA-Z][a-zA-Z0-9:-]*)((?:[^>"']|"[^"]*+"|'[^']*+')*+)>""", re.S)
+MARKUP = re.compile(r"""<!--.*?(?:-->|\Z)|<[!?][^>]*>|<(/?)([a-zA-Z][a-zA-Z0-9:-]*)((?:=\s*(?:"[^"]*+"|'[^']*+')|[^>])*+)>""", re.S)
 ATTRIBUTE = re.compile(r"""\b(class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
 
 # Class names that tell pages apart and not their layouts.
 PAGE_NAME = re.compile(r"[0-9]|^(?:author|category|tag|term)-")
 
-# Elements whose content is not text to read.
-HIDDEN = {"script", "style", "title", "noscript", "template", "textarea", "svg", "iframe", "object", "select", "option", "button"}
+# Elements whose content is not text to read: those that hold no markup, and others.
+RAW_TEXT = {"script", "style", "title", "textarea", "iframe"}
+HIDDEN = RAW_TEXT | {"noscript", "template", "svg", "object", "select", "datalist", "option", "button"}
+# Hidden elements that never hold one of their own kind.
+UNNESTED = {"select", "datalist", "button"}
 # Elements that stand inside a line of text.
 INLINE = set("a abbr acronym b bdi bdo big cite code data del dfn em font i ins kbd label mark q s samp small span strike strong sub sup time tt u var wbr".split())
 # Elements without content; the first two separate words.
@@ -44,6 +47,8 @@ OTHER_NAMES = set(
     "header login menu modal nav navbar navigation newsletter notice notices pagination popup promo related "
     "respond share sharing sidebar signup social sponsor sponsored subscribe toolbar widget".split()
 )
+# What "related" names if it is not a part of the article, such as "related work".
+RELATED = set("articles block box content entries entry item items links list news post posts products reading stories topics widget".split())
 ARTICLE_ELEMENTS = {"article", "main"}
 PAGE_ELEMENTS = {"html", "body"}
 # Groups per host in which wrappers are aligned before the last step.
@@ -62,6 +67,13 @@ class Slot:
     optional: bool = False
 
 
+def _other_words(name: str) -> list[str]:
+    """The words of a class, id or role that name something else than the article."""
+    words = re.split(r"[^a-z0-9]+", name)
+    related = RELATED.issuperset(w for w in words if w and w not in OTHER_NAMES)
+    return [w for w in words if w in OTHER_NAMES and (w != "related" or related)]
+
+
 def _step(element: str, attributes: str) -> str:
     """An element with its class names and roles, as far as pages of one layout share them.
 
@@ -72,18 +84,24 @@ def _step(element: str, attributes: str) -> str:
     for attribute, *values in ATTRIBUTE.findall(attributes):
         for name in "".join(values).lower().split():
             of_page = attribute.lower() == "id" or element in ARTICLE_ELEMENTS | PAGE_ELEMENTS or PAGE_NAME.search(name)
-            names += [w for w in re.split(r"[^a-z0-9]+", name) if w in OTHER_NAMES] if of_page and name != "main" else [name]
+            names += _other_words(name) if of_page and name != "main" else [name]
     return ".".join([element, *names]).replace("/", "")
 
 
 def _hidden_end(html: str, name: str, at: int) -> int:
-    """End of the hidden element ``name`` whose content begins at ``at``; the page's end if it stays open.
+    """End of the hidden element ``name`` whose content begins at ``at``.
 
-    Nothing in there is read as markup but the element's own end tag, and in a script's comment
+    An element that stays open ends with the page if it holds no markup, else at the next tag, so
+    that a forgotten end tag hides only a label. Nothing in there is read as markup but the element's own end tag, and in a script's comment
     the end tag of a script that stands inside the comment.
     """
     own_end = re.compile(rf"</{name}(?=[\s/>])[^>]*>", re.I)
-    end = own_end.search(html, at)
+    end = None if name == "option" else own_end.search(html, at)
+    if name not in RAW_TEXT:
+        again = name in UNNESTED and end and re.compile(rf"<{name}(?=[\s/>])", re.I).search(html, at, end.start())
+        if not end or again:
+            end = MARKUP.search(html, at)
+            return end.start() if end else len(html)
     if not end:
         return len(html)
     comment = html.rfind("<!--", at, end.start()) if name == "script" else -1
@@ -179,12 +197,13 @@ def align(a: list[Slot], b: list[Slot]) -> list[Slot]:
     return merged
 
 
-def _names_other(step: str) -> bool:
-    """Whether an element is named as something else than the article."""
+def _names_other(step: str, in_article: bool = False) -> bool:
+    """Whether an element is named as something else than the article; an article's header is not."""
     element, *names = step.split(".")
     if element in PAGE_ELEMENTS:
         return False
-    return element in OTHER_ELEMENTS or not OTHER_NAMES.isdisjoint(w for n in names for w in re.split(r"[^a-z0-9]+", n))
+    words = {element} & OTHER_ELEMENTS | {w for n in names for w in _other_words(n)}
+    return bool(words - {"header"} if in_article else words)
 
 
 def _is_other(path: str, frames: set[str]) -> bool:
@@ -192,10 +211,8 @@ def _is_other(path: str, frames: set[str]) -> bool:
     inside = False
     steps = path.split("/")
     for i, step in enumerate(steps, 1):
-        element = step.split(".")[0]
-        inside |= element in ARTICLE_ELEMENTS
-        # An article's own header holds its heading.
-        if _names_other(step) and not (inside and element == "header") and "/".join(steps[:i]) not in frames:
+        inside |= step.split(".")[0] in ARTICLE_ELEMENTS
+        if _names_other(step, inside) and "/".join(steps[:i]) not in frames:
             return True
     return False
 
@@ -244,12 +261,27 @@ def _own_chars(wrapper: list[Slot], paths: Collection[str]) -> dict[str, int]:
     return chars
 
 
+def _densest(own: dict[str, int]) -> list[str]:
+    """Steps to the deepest element that holds most of the characters ``own``."""
+    root: list[str] = []
+    while True:
+        below: dict[str, int] = {}
+        for path, n in own.items():
+            steps = path.split("/")
+            if steps[: len(root)] == root and len(steps) > len(root) + 1:
+                below[steps[len(root)]] = below.get(steps[len(root)], 0) + n
+        best = max(below, key=below.get, default=None)
+        if best is None or below[best] <= 0.6 * sum(own.values()):
+            return root
+        root.append(best)
+
+
 def article_paths(wrapper: list[Slot]) -> set[str]:
     """Paths that hold the article.
 
-    Those inside an article or main element, if there are any; else those below the deepest
-    element that holds most of the text that is not named as something else, where texts that all
-    pages share count only if no others are there.
+    Those below the deepest element that holds most of the text that is not named as something else,
+    where texts that all pages share count only if no others are there. If there are article or main
+    elements, it is those instead, unless they hold less than half as much, as teasers do.
     """
     chars: dict[str, int] = {}
     for slot in wrapper:
@@ -257,20 +289,13 @@ def article_paths(wrapper: list[Slot]) -> set[str]:
     frames = _frames(chars)
     chars = {p: n for p, n in chars.items() if not _is_other(p, frames)}
     inside = {p for p in chars if _in_article(p)}
-    if inside:
+    outside = chars.keys() - inside
+    own = _own_chars(wrapper, outside) or {p: chars[p] for p in outside}
+    root = _densest(own)
+    region = {p for p in outside if p.split("/")[: len(root)] == root}
+    if inside and 2 * sum(chars[p] for p in inside) >= sum(own.get(p, 0) for p in region):
         return inside
-    root: list[str] = []
-    own = _own_chars(wrapper, chars.keys()) or chars
-    while True:
-        below: dict[str, int] = {}
-        for path, n in own.items():
-            steps = path.split("/")
-            if steps[: len(root)] == root and len(steps) > len(root) + 1:
-                below[steps[len(root)]] = below.get(steps[len(root)], 0) + n
-        best = max(below, key=below.get, default=None)
-        if best is None or below[best] <= 0.6 * sum(own.values()):
-            return {p for p in chars if p.split("/")[: len(root)] == root}
-        root.append(best)
+    return region
 
 
 def main_text(html: str, paths: set[str]) -> str:

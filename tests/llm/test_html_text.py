@@ -37,6 +37,37 @@ def test_text_behind_scripts_is_read():
     assert list(html_text.text_blocks("<p>one</p><script>f()")) == [("p", "one")]
 
 
+def test_forgotten_end_tags_and_quotes_hide_no_text():
+    for part in (
+        "<datalist id=d><option value=a><option value=b></datalist>",
+        "<select><option>a<option>b</select>",
+        "<select><option>a<option>b",
+        "<button>Buy",
+        "<button>Buy<i></i>",
+        "<option value=1>One",
+        "<button>Buy</button><button>Sell</button>",
+        "<svg><text>a</text></svg>",
+    ):
+        assert [t for _, t in html_text.text_blocks(f"<p>one</p>{part}<p>two</p><p>three</p><button>x</button>")] == ["one", "two", "three"], part
+    for tag in ("<a title=John's>", "<a title='>' href=\"a>b\">", "<a x=1 \">", "<a title = 'b>c'>"):
+        assert list(html_text.text_blocks(f"<p>one {tag}two</a> it's</p>three")) == [("p", "one two it's"), ("", "three")], tag
+
+
+def test_parts_of_an_article_stay():
+    body = "<p>A sentence of the article.</p>" * 3
+    text = "\n\n".join(["A sentence of the article."] * 3)
+    pages = {
+        f"<article><div class='entry-header'><h1>Title</h1></div>{body}</article>": f"Title\n\n{text}",
+        f"<article><h1>T</h1>{body}<div class='section related-work'><p>Others</p></div><div id='related-posts'><p>More</p></div></article>": f"T\n\n{text}\n\nOthers",
+        f"<div class=post><h1>T</h1>{body}</div><div><article><h2>Next</h2><p>A teaser.</p></article></div>": f"T\n\n{text}",
+        f"<div class=tips><p>Short text.</p></div><article>{body}</article>": text,
+    }
+    for page, want in pages.items():
+        blocks = list(html_text.text_blocks(f"<body>{page}</body>"))
+        assert html_text.main_text(page, set()) == want, page
+        assert html_text.article_paths(html_text.page_wrapper(blocks)), page
+
+
 def test_layout_without_article_element(spark):
     page = (
         "<html><head><title>t</title><script>if (a < b) '<p>no</p>'</script></head><body><header><h1>Site</h1></header>"
