@@ -3,21 +3,14 @@
 Distinct counts use Spark's HyperLogLog sketches (``hll_sketch_agg``), which stay exact while
 a group holds few values and merge across partitions. Quantiles use ``percentile_approx``,
 whose summaries merge with a rank error of at most ``1/accuracy``. Heavy hitters use
-mergeable Misra-Gries summaries (Agarwal et al., "Mergeable Summaries", 2012): every task
-keeps at most ``capacity`` counters, and counts summed over tasks undercount by at most
-``N / (capacity + 1)``.
+``approx_top_k``, which keeps a fixed number of counters.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyframe.session import work_dir
-
 HLL_LG_K = 12
 
 
@@ -43,50 +36,14 @@ def approx_quantiles(
     return agg.select(key, count_as, *[F.col("_q")[i].alias(name) for i, name in enumerate(probs)])
 
 
-def _misra_gries(batches: Iterator[pd.DataFrame], col: str, capacity: int) -> Iterator[pd.DataFrame]:
-    counters: dict = {}
-    total = 0
-    for batch in batches:
-        values = batch[col].dropna()
-        total += len(values)
-        for item, c in values.value_counts().items():
-            counters[item] = counters.get(item, 0) + int(c)
-        if len(counters) > capacity:
-            # Subtract the (capacity+1)-th largest count from every counter and drop the
-            # ones that reach zero: at most capacity counters survive.
-            cut = sorted(counters.values(), reverse=True)[capacity]
-            counters = {k: v - cut for k, v in counters.items() if v > cut}
-    rows = list(counters.items())
-    yield pd.DataFrame(
-        {
-            "item": [k for k, _ in rows],
-            "count": [v for _, v in rows],
-            "seen": [0] * len(rows),
-        }
-    )
-    yield pd.DataFrame({"item": [None], "count": [0], "seen": [total]})
-
-
-def heavy_hitters(df: DataFrame, col: str, report_share: float, capacity: int) -> DataFrame:
+def heavy_hitters(df: DataFrame, col: str, report_share: float, tracked: int = 10_000) -> DataFrame:
     """``(col, n)``: items whose estimated count exceeds ``report_share`` of all non-NULL rows.
 
-    One pass: each partition reduces its rows to a Misra-Gries summary of ``capacity``
-    counters and its row count, and the summaries are summed per item. The merged summary
-    (at most ``capacity`` rows per input partition) is checkpointed, its grand total read as
-    one number, and the threshold applied to the checkpointed rows. Estimates are never
-    above the exact count and at most ``N / (capacity + 1)`` below it.
+    One pass with Spark's frequent-items sketch, which keeps at most ``tracked`` counters however many
+    items there are. Estimates are never below the exact count, and above it by at most ``3.5 / tracked``
+    of all rows.
     """
-    item_type = df.schema[col].dataType.simpleString()
-    schema = f"item {item_type}, count long, seen long"
-    summaries = df.select(col).mapInPandas(lambda it: _misra_gries(it, col, capacity), schema)
-    work_dir(df.sparkSession)
-    merged = (
-        summaries.groupBy("item")
-        .agg(F.sum("count").alias("n"), F.sum("seen").alias("seen"))
-        .checkpoint(eager=True)
-    )
-    total = merged.where(F.col("item").isNull()).select("seen").first()
-    n_rows = total[0] if total is not None and total[0] is not None else 0
-    return merged.where(F.col("item").isNotNull() & (F.col("n") > F.lit(report_share * n_rows))).select(
-        F.col("item").alias(col), F.col("n").cast("bigint").alias("n")
-    )
+    most = min(tracked, int(1 / report_share) * 2 + 1)
+    summary = df.where(F.col(col).isNotNull()).agg(F.count(F.lit(1)).alias("rows"), F.call_function("approx_top_k", F.col(col), F.lit(most), F.lit(tracked)).alias("top"))
+    items = summary.select("rows", F.inline("top"))
+    return items.where(F.col("count") > report_share * F.col("rows")).select(F.col("item").alias(col), F.col("count").alias("n"))

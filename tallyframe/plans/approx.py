@@ -15,9 +15,6 @@ from tallyframe.operators import sketches
 from tallyframe.operators.weblog import gap_ms
 from tallyframe.plans import text, weblog
 
-# Misra-Gries counters per task: estimates undercount by at most N / 2000.
-HEAVY_HITTER_CAPACITY = 1999
-
 
 def approx_daily_unique_visitors(spark: SparkSession, tables_dir: str) -> DataFrame:
     """``(day, url, uv)`` with ``uv`` from an HLL sketch: exact keys, estimated counts."""
@@ -28,10 +25,10 @@ def approx_daily_unique_visitors(spark: SparkSession, tables_dir: str) -> DataFr
 def approx_top_urls(spark: SparkSession, tables_dir: str) -> DataFrame:
     """``(url, hits)``: every URL with over 1% of all hits, from one bounded-memory pass.
 
-    With 1999 counters per task the estimate is at most 0.05% of N low, so reporting
-    estimates above 0.95% of N keeps every URL above 1% and none at or below 0.9%.
+    Estimates are at most 0.035% of N high, so reporting those above 0.95% of N keeps every URL
+    above 1% and none at or below 0.9%.
     """
-    hh = sketches.heavy_hitters(weblog.hits(spark, tables_dir).select("url"), "url", 0.0095, HEAVY_HITTER_CAPACITY)
+    hh = sketches.heavy_hitters(weblog.hits(spark, tables_dir).select("url"), "url", 0.0095)
     return hh.select("url", F.col("n").alias("hits"))
 
 
@@ -56,8 +53,8 @@ def approx_distinct_words(spark: SparkSession, tables_dir: str) -> DataFrame:
 def approx_top_words(spark: SparkSession, tables_dir: str) -> DataFrame:
     """``(word, n)``: every token with over 0.5% of all token occurrences, in one bounded pass.
 
-    Estimates are at most 0.05% of N low; reporting those above 0.45% of N keeps every token
+    Estimates are at most 0.035% of N high; reporting those above 0.45% of N keeps every token
     above 0.5% and none at or below 0.4%.
     """
     words = text.corpus(spark, tables_dir).select(F.explode(tokens("line")).alias("word"))
-    return sketches.heavy_hitters(words, "word", 0.0045, HEAVY_HITTER_CAPACITY)
+    return sketches.heavy_hitters(words, "word", 0.0045)

@@ -41,15 +41,16 @@ def test_approx_top_words_bounds(spark, sf001):
     assert got
 
 
-def test_heavy_hitters_with_tiny_capacity(spark):
+def test_heavy_hitters_with_few_counters(spark):
     from tallyframe.operators.sketches import heavy_hitters
 
     # Made-up stream: one item at 30%, one at 10%, the rest spread thin.
     items = ["hot"] * 3000 + ["warm"] * 1000 + [f"cold{i % 600}" for i in range(6000)]
     df = spark.createDataFrame([(x,) for x in items], "w string").repartition(7)
-    got = {r.w: r.n for r in heavy_hitters(df, "w", 0.05, 19).collect()}
+    got = {r.w: r.n for r in heavy_hitters(df, "w", 0.05, 128).collect()}
     assert set(got) == {"hot", "warm"}
-    assert 3000 - 10000 / 20 <= got["hot"] <= 3000
+    assert 3000 <= got["hot"] <= 3000 + 3.5 / 128 * 10000 and 1000 <= got["warm"] <= 1000 + 3.5 / 128 * 10000
+    assert heavy_hitters(df.where("w IS NULL"), "w", 0.05).count() == 0
 
 
 def test_approx_distinct_words_bounds(spark, sf001):
