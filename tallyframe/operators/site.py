@@ -122,3 +122,37 @@ def site_search_terms(hits: DataFrame) -> DataFrame:
     terms = hits.select("ip", F.trim(F.lower(decoded_parameter(F.substr(first, F.lit(3))))).alias("term")).where("term <> ''")
     per_visitor = terms.groupBy("term", "ip").agg(F.count(F.lit(1)).alias("n"))
     return per_visitor.groupBy("term").agg(F.sum("n").alias("searches"), F.count(F.lit(1)).alias("visitors"))
+
+
+def session_landing_pages(hits: DataFrame) -> DataFrame:
+    """``(day, url, sessions, bounces, bounce_rate)``: where sessions begin, and how many end there at once."""
+    first = F.min(F.struct("ts", "url")).alias("first")
+    sessions = hits_in_sessions(hits).groupBy("ip", "session_start").agg(first, F.count(F.lit(1)).alias("hits"))
+    landed = sessions.groupBy(F.to_date("session_start").alias("day"), F.col("first.url").alias("url"))
+    counts = landed.agg(F.count(F.lit(1)).alias("sessions"), F.count_if(F.col("hits") == 1).alias("bounces"))
+    return counts.withColumn("bounce_rate", F.col("bounces") / F.col("sessions"))
+
+
+# Product names that nearly every browser sends, whoever made it.
+COMMON_PRODUCTS = ["Mozilla", "Gecko", "AppleWebKit", "Version"]
+PRODUCT = "([A-Za-z_-]+)/[0-9]"
+
+
+def client_agent_mix(hits: DataFrame) -> DataFrame:
+    """``(day, kind, family, hits)``: hits by what sent them: browsers, crawlers, tools or unknown.
+
+    ``hits`` also need their ``line``. ``family`` is the first product that the user agent names
+    besides the common ones, or empty.
+    """
+    agent = F.regexp_extract("line", '^(?:[^"]*"){5}([^"]*)"', 1)
+    kind = (
+        F.when(F.col("agent").isin("", "-"), "unknown")
+        .when(F.col("agent").rlike("(?i)bot|crawl|spider|probe"), "crawler")
+        .when(F.col("agent").startswith("Mozilla/"), "browser")
+        .otherwise("tool")
+    )
+    products = F.filter(F.regexp_extract_all("agent", F.lit(PRODUCT), F.lit(1)), lambda p: ~p.isin(COMMON_PRODUCTS))
+    # Few agents send most hits, so they are counted as written before they are taken apart.
+    counts = hits.select("day", agent.alias("agent")).groupBy("day", "agent").agg(F.count(F.lit(1)).alias("n"))
+    named = counts.groupBy("day", kind.alias("kind"), F.coalesce(F.get(products, 0), F.lit("")).alias("family"))
+    return named.agg(F.sum("n").alias("hits"))

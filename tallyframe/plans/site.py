@@ -104,3 +104,34 @@ WHERE status = '404' AND page NOT IN ('', '-') GROUP BY url, page
 def site_search_terms(spark: SparkSession, tables_dir: str) -> DataFrame:
     """What visitors search for on the site, with the number of searches and of visitors."""
     return ops.site_search_terms(hits(spark, tables_dir))
+
+
+def session_landing_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per day, the URLs that visitor sessions start on, with the share of one-hit sessions."""
+    return ops.session_landing_pages(hits(spark, tables_dir))
+
+
+SESSION_LANDING_PAGES_SQL = f"""
+SELECT CAST(s.session_start AS DATE) AS day, f.url, count(*) AS sessions, count(*) FILTER (WHERE s.hits = 1) AS bounces,
+       count(*) FILTER (WHERE s.hits = 1) / count(*) AS bounce_rate
+FROM ({VISITOR_SESSIONS_SQL}) s JOIN (SELECT ip, ts, min(url) AS url FROM {hits_sql()} GROUP BY ip, ts) f
+  ON s.ip = f.ip AND s.session_start = f.ts
+GROUP BY CAST(s.session_start AS DATE), f.url
+"""
+
+
+def client_agent_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Hits per day by kind and family of user agent: browsers, crawlers and tools."""
+    return ops.client_agent_mix(parse_access_log(access_lines(spark, tables_dir), keep=("line",)))
+
+
+CLIENT_AGENT_MIX_SQL = f"""
+WITH l AS (SELECT file, "offset", string_split(line, '"') AS q FROM {LINES_SQL}),
+a AS (SELECT day, CASE WHEN len(q) > 6 THEN q[6] ELSE '' END AS agent FROM {hits_sql()} h JOIN l ON h.file = l.file AND h."offset" = l."offset")
+SELECT day, CASE WHEN agent IN ('', '-') THEN 'unknown' WHEN regexp_matches(agent, '(?i)bot|crawl|spider|probe') THEN 'crawler'
+                 WHEN agent LIKE 'Mozilla/%' THEN 'browser' ELSE 'tool' END AS kind,
+       coalesce(list_filter(regexp_extract_all(agent, '([A-Za-z_-]+)/[0-9]', 1),
+                            lambda p: p NOT IN ('Mozilla', 'Gecko', 'AppleWebKit', 'Version'))[1], '') AS family,
+       count(*) AS hits
+FROM a GROUP BY ALL
+"""

@@ -19,6 +19,8 @@ CASES = [
     (site.checkout_funnel, site.CHECKOUT_FUNNEL_SQL),
     (site.visitor_retention, site.VISITOR_RETENTION_SQL),
     (site.broken_links, site.BROKEN_LINKS_SQL),
+    (site.session_landing_pages, site.SESSION_LANDING_PAGES_SQL),
+    (site.client_agent_mix, site.CLIENT_AGENT_MIX_SQL),
     (tables.roster_check, tables.ROSTER_CHECK_SQL),
     (text.word_index, text.WORD_INDEX_SQL),
 ]
