@@ -24,12 +24,13 @@ from tallyframe.session import table_path
 UNKNOWN = "und"
 BLOCK_LETTERS = 1 << 20
 ROWS_AT_ONCE = 256
+SAMPLE_SHARES = 60
 MIXERS = np.array([0x9E3779B1, 0x85EBCA77, 0xC2B2AE3D], np.uint32)
 
 
 @dataclass(frozen=True)
 class LanguageSettings:
-    """``features`` is a power of two; ``sample`` bounds the labelled texts per language that are clustered.
+    """``features`` is a power of two; ``sample``, a multiple of 60, bounds the labelled texts per language that are clustered.
 
     Weights of letter runs are counted over all labelled texts. ``outliers`` is the share of a
     centroid's own texts that its radius leaves out.
@@ -126,13 +127,14 @@ def cluster_language(vectors: np.ndarray, settings: LanguageSettings) -> tuple[n
 def learn_languages(labelled: DataFrame, settings: LanguageSettings = LanguageSettings()) -> LanguageModel:
     """A model from the columns ``text`` and ``lang``; rows without a letter or a language teach nothing.
 
-    Up to ``settings.sample`` different texts per language are clustered, those with the smallest
-    hashes. Without labelled rows the model knows no language.
+    Up to ``settings.sample`` different texts per language are clustered, chosen by their hashes. Without labelled rows the model knows no language.
     """
     labelled = labelled.where(F.col("lang").isNotNull() & has_letter(F.col("text"))).select("lang", "text", F.xxhash64("text").alias("hash"))
     weights = run_weights(labelled, settings.features)
-    smallest = F.row_number().over(Window.partitionBy("lang").orderBy("hash"))
-    chosen = labelled.select("lang", "hash").distinct().withColumn("n", smallest).where(F.col("n") <= settings.sample).drop("n")
+    # Every share of the hashes gives its smallest ones, so that no task has to rank all of a language.
+    smallest = F.row_number().over(Window.partitionBy("lang", F.pmod("hash", F.lit(SAMPLE_SHARES))).orderBy("hash"))
+    ranked = labelled.select("lang", "hash").distinct().withColumn("n", smallest)
+    chosen = ranked.where(F.col("n") <= settings.sample // SAMPLE_SHARES).drop("n")
     sample = labelled.join(F.broadcast(chosen), ["lang", "hash"]).groupBy("lang", "hash").agg(F.first("text").alias("text"))
 
     def vectors(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
