@@ -13,6 +13,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tallyframe.llm.columns import free_name
 from tallyframe.session import materialize, table_path
 
 MAX_COPIES = 3
@@ -146,13 +147,13 @@ def take_mix(docs: DataFrame, seed: int = 0) -> DataFrame:
 
     Rows with the same id, source and text are one document here, taken as often as all of them.
     """
-    key = F.struct("doc_id", F.xxhash64("text", "source").alias("text"))
-    keyed = docs.withColumn("_key", key)
-    mixed = mix_sources(keyed.select(F.col("_key").alias("doc_id"), "source", word_count(F.col("text")).alias("size")), seed)
-    copies = F.sum("copies").cast("int")
-    taken = materialize(mixed.groupBy(F.col("doc_id").alias("_key")).agg(copies.alias("_copies")).where("_copies > 0"), "taken")
-    rows = keyed.join(taken, "_key").dropDuplicates(["_key"])
-    return rows.withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("_copies")))).select(*docs.columns)
+    key, copies, copy = (free_name(docs, n) for n in ("key", "copies", "copy"))
+    keyed = docs.withColumn(key, F.struct("doc_id", F.xxhash64("text", "source").alias("text")))
+    mixed = mix_sources(keyed.select(F.col(key).alias("doc_id"), "source", word_count(F.col("text")).alias("size")), seed)
+    total = mixed.groupBy(F.col("doc_id").alias(key)).agg(F.sum("copies").cast("int").alias(copies))
+    taken = materialize(total.where(F.col(copies) > 0), "taken")
+    rows = keyed.join(taken, key).dropDuplicates([key])
+    return rows.withColumn(copy, F.explode(F.sequence(F.lit(1), F.col(copies)))).select(*docs.columns)
 
 
 def source_mix(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -23,6 +23,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tallyframe.operators.graph import connected_components
+from tallyframe.llm.columns import free_name
 from tallyframe.session import materialize, table_path
 
 # At most this many shingles are ordered by their frequency, the most frequent ones; the table
@@ -314,8 +315,9 @@ def drop_similar(docs: DataFrame, like: Similarity = Similarity()) -> DataFrame:
 
     Rows without an id stay.
     """
-    keepers = link_similar(docs, like).where("doc_id = component_id").select(F.col("doc_id").alias("_keep_id")).distinct()
-    return docs.join(keepers, F.col("doc_id") == F.col("_keep_id"), "left_semi").unionByName(docs.where("doc_id IS NULL"))
+    keep_id = free_name(docs, "keep_id")
+    keepers = link_similar(docs, like).where("doc_id = component_id").select(F.col("doc_id").alias(keep_id)).distinct()
+    return docs.join(keepers, F.col("doc_id") == F.col(keep_id), "left_semi").unionByName(docs.where("doc_id IS NULL"))
 
 
 def similar_documents(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -16,6 +16,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyframe.llm.columns import free_name
 from tallyframe.session import table_path
 
 WINDOW, STRIDE = 32, 16
@@ -311,9 +312,13 @@ def score_documents(docs: DataFrame, labels: DataFrame) -> DataFrame:
 
 
 def drop_toxic(docs: DataFrame, labels: DataFrame) -> DataFrame:
-    """``docs`` without the rows that score ``THRESHOLD`` or more; all columns stay."""
-    scored = docs.withColumn("_toxicity", toxicity_scorer(docs.sparkSession, fit_toxicity(docs, training_labels(labels)))("text"))
-    return scored.where(F.col("_toxicity") < THRESHOLD).select(*docs.columns)
+    """``docs`` without the rows that score ``THRESHOLD`` or more; all columns stay.
+
+    Null and empty texts are scored like others, and repeated rows stay or go together.
+    """
+    score = free_name(docs, "score")
+    scored = docs.withColumn(score, toxicity_scorer(docs.sparkSession, fit_toxicity(docs, training_labels(labels)))("text"))
+    return scored.where(F.col(score) < THRESHOLD).select(*docs.columns)
 
 
 def document_toxicity(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -2,6 +2,7 @@
 
 import hashlib
 import random
+import sys
 
 import duckdb
 
@@ -33,8 +34,7 @@ def test_index_behaves_like_a_dictionary():
                 if not live[key]:
                     del live[key]
     assert {e[0]: (e[1], e[2]) for e in index.items()} == {k: (smallest[k], n) for k, n in live.items()}
-    assert index.size == len(live)
-    assert all(len(b) <= dedup.BUCKET_SLOTS for b in index.entries)
+    assert len(index) == len(live) == sum(f > 0 for f in index.fingerprints)
 
 
 def _index(spark, rows):
@@ -43,8 +43,24 @@ def _index(spark, rows):
 
 def test_later_documents_and_withdrawals(spark):
     first = dedup.index_digests(_index(spark, [(3, "a"), (5, "a"), (4, "b")]))
-    second = dedup.index_digests(_index(spark, [(1, "a"), (9, "c")]), first, _index(spark, [(4, "b"), (5, "a")]))
-    assert sorted((r["keep_id"], r["live"]) for r in second.collect()) == [(1, 2), (9, 1)]
+    second = dedup.index_digests(_index(spark, [(1, "a"), (9, "c")]), first)
+    live = _index(spark, [(3, "a"), (1, "a"), (9, "c")])
+    third = dedup.withdraw_digests(second, _index(spark, [(4, "b"), (5, "a")]), live)
+    assert sorted((r["keep_id"], r["live"]) for r in third.collect()) == [(1, 2), (9, 1)]
+
+
+def test_a_withdrawn_document_is_kept_no_longer(spark):
+    index = dedup.index_digests(_index(spark, [(3, "a"), (5, "a"), (8, "a"), (4, "b"), (2, "c"), (None, "c")]))
+    left = dedup.withdraw_digests(index, _index(spark, [(3, "a"), (2, "c")]), _index(spark, [(8, "a"), (5, "a"), (4, "b"), (None, "c")]))
+    assert sorted(((r["keep_id"], r["live"]) for r in left.collect()), key=str) == [(4, 1), (5, 2), (None, 1)]
+
+
+def test_memory_per_digest():
+    index = dedup.CuckooIndex()
+    for i in range(100_000):
+        index.add(hashlib.sha256(str(i).encode()).digest(), i)
+    parts = (index.digests, index.ids, index.counts, index.fingerprints, index.entries)
+    assert sum(map(sys.getsizeof, parts)) < 100 * len(index)
 
 
 def test_odd_rows(odd_docs, no_docs):
