@@ -55,11 +55,22 @@ def test_counts_match_the_library(spark, sf001, odd_docs):
         assert r["over_limit"] == (r["n_tokens"] > 512)
 
 
-def test_forgetting_pieces_changes_no_count(monkeypatch):
+@pytest.mark.parametrize("frequent", [0, 10])
+def test_joined_counts_match_the_library(spark, odd_docs, monkeypatch, frequent):
+    """Nearly all pre-tokens go through the join, and each is gathered several times."""
+    monkeypatch.setattr(token_counts, "FREQUENT", frequent)
+    monkeypatch.setattr(token_counts, "GATHERED_CHARS", 100)
     tokenizer = Tokenizer.from_file(TOKENIZER)
-    texts = [f"word{i} and word{i // 2}, then" for i in range(600)]
-    monkeypatch.setattr(token_counts, "KNOWN_PIECES", 10)
-    assert token_counts.count_tokens(texts, tokenizer, {}) == [len(tokenizer.encode(t)) for t in texts]
+    texts = [f"word{i} and word{i // 2}, then and then" for i in range(300)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").unionByName(odd_docs.select("doc_id", "text"))
+    want = sorted(len(tokenizer.encode(r["text"] or "")) for r in docs.collect())
+    assert sorted(r["n_tokens"] for r in token_counts.count_document_tokens(docs, TOKENIZER).collect()) == want
+
+
+def test_each_pre_token_is_counted_once(spark):
+    docs = spark.createDataFrame([("a b b",), ("b",), ("x b",)], "text string").repartition(3)
+    rows = token_counts.count_pieces(docs, TOKENIZER).collect()
+    assert sorted((r["token"], r["n"]) for r in rows) == [(" b", 3), ("a", 1), ("b", 1), ("x", 1)]
 
 
 def test_empty_tables(no_docs):
