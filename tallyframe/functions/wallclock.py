@@ -11,6 +11,9 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
+MILLIS_PER_DAY = 86_400_000
+
+
 def _col(c: str | Column) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
@@ -29,6 +32,19 @@ def wall_millis(ts: str | Column) -> Column:
     return wall_seconds(t) * 1000 + millis
 
 
+def wall_time(millis: str | Column) -> Column:
+    """The wall-clock time so many milliseconds after 1970-01-01 00:00:00: the reverse of ``wall_millis``."""
+    of_day = F.pmod(_col(millis), F.lit(MILLIS_PER_DAY))
+    seconds = (of_day / 1000).cast("decimal(18,6)")
+    return F.lit("1970-01-01").cast("timestamp_ntz") + F.make_dt_interval(wall_day(millis), F.lit(0), F.lit(0), seconds)
+
+
+def wall_day(millis: str | Column) -> Column:
+    """Whole days from 1970-01-01 to a time given as in ``wall_millis``."""
+    m = _col(millis)
+    return ((m - F.pmod(m, F.lit(MILLIS_PER_DAY))) / MILLIS_PER_DAY).cast("int")
+
+
 def gap_millis(start: str | Column, end: str | Column) -> Column:
     """Wall-clock milliseconds from ``start`` to ``end``."""
     return wall_millis(end) - wall_millis(start)

@@ -11,6 +11,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tallyframe.operators.sequence import KeyedSequence
+from tallyframe.session import materialize
+
 
 def filter_above(df: DataFrame, col: str, threshold: int = 3) -> DataFrame:
     """Rows whose ``col`` is strictly above ``threshold``; duplicates kept."""
@@ -113,3 +116,24 @@ def chained_filter_sum(
     sums = kept.groupBy(key).agg(F.sum(F.col(value).cast("bigint")).alias("total"))
     trimmed = F.regexp_replace(F.col(key), "^[\\x00-\\x20]+|[\\x00-\\x20]+\\z", "")
     return sums.where(F.length(trimmed) < key_len_below)
+
+
+def rank_by_average(rows: DataFrame, group: str, name: str, value: str, count: str, members: str) -> DataFrame:
+    """``(group, name, count, average, rank, members)``: each name's average of an integer, ranked in its group.
+
+    The highest average has rank 1, equal ones share a rank, and the ranks behind them are skipped.
+    Averages are compared exactly: by their whole part, then by the rest as a fraction of the count.
+    Names are counted per average first, and a group with very many averages is cut into ranges.
+    """
+    sums = rows.groupBy(group, name).agg(F.count(F.lit(1)).alias(count), F.sum(value).alias("_total"))
+    rest = F.pmod("_total", F.col(count))
+    # Two fractions whose counts are below a billion differ by at least one part in 10**18.
+    parts = F.expr(f"CAST(_rest AS DECIMAL(10, 0)) * 1000000000000000000 div `{count}`")
+    whole = F.expr(f"(_total - _rest) div `{count}`")
+    averages = materialize(sums.withColumn("_rest", rest).withColumns({"_whole": -whole, "_part": -parts}).drop("_rest"), "averages")
+    level = [group, "_whole", "_part"]
+    levels = KeyedSequence(averages.groupBy(*level).agg(F.count(F.lit(1)).alias("_n")), group, level[1:])
+    ranks = levels.with_running_sum("_n", "_through").result().select(*level, (F.col("_through") - F.col("_n") + 1).alias("rank"))
+    sizes = averages.groupBy(group).agg(F.count(F.lit(1)).alias(members))
+    ranked = averages.join(ranks, level).join(sizes, group)
+    return ranked.select(group, name, count, (F.col("_total") / F.col(count)).alias("average"), "rank", members)

@@ -1,4 +1,4 @@
-"""Ordered scans per key (next row, previous row, carry a value forward) that stay balanced under skew.
+"""Ordered scans per key (next row, previous row, carry a value forward, running sum) that stay balanced under skew.
 
 A window partitioned by key sends every row of a key to one task, so a client with a third of
 all hits would make one task do a third of the job. Here the rows are first laid out in ranges of
@@ -65,5 +65,18 @@ class KeyedSequence:
         self.rows = rows.withColumnRenamed("_near", name)
         return self
 
+    def with_running_sum(self, value: str, name: str) -> KeyedSequence:
+        """Add ``name``: the sum of ``value`` over the key's rows up to and including each row.
+
+        Keys are never null. Each range hands on one sum per key in it.
+        """
+        sums = self.rows.groupBy(self.key, "_range").agg(F.sum(value).alias("_sum"))
+        earlier = Window.partitionBy(self.key).orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+        before = sums.select(self.key, "_range", F.coalesce(F.sum("_sum").over(earlier), F.lit(0)).alias("_before"))
+        here = F.sum(value).over(self.window.rowsBetween(Window.unboundedPreceding, Window.currentRow))
+        rows = self.rows.withColumn(name, here).join(before, [self.key, "_range"])
+        self.rows = rows.withColumn(name, F.col(name) + F.col("_before")).drop("_before")
+        return self
+
     def result(self) -> DataFrame:
         return self.rows.drop("_range")

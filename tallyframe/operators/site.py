@@ -6,16 +6,28 @@ rows that Spark may split, so no report gathers one URL's or one client's hits i
 
 from __future__ import annotations
 
+import hmac
+
+import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyframe.functions.text import strip_cr
-from tallyframe.functions.wallclock import wall_millis
-from tallyframe.operators.weblog import hits_in_sessions
+from tallyframe.functions.wallclock import MILLIS_PER_DAY, wall_day, wall_millis, wall_time
+from tallyframe.operators.sequence import KeyedSequence
+from tallyframe.operators.weblog import hits_in_sessions, with_session_start
 
 PERCENTILES = (50, 95, 99)
 
 
+def timed_hits(hits: DataFrame, times: DataFrame, column: str) -> DataFrame:
+    """``file``, ``offset``, ``column`` and ``ms`` of the hits that have a time; copies count once."""
+    known = times.where("ms IS NOT NULL").groupBy("file", "offset").agg(F.max("ms").alias("ms"))
+    # Brought together by line first, the hits need no other shuffle to drop copies and join.
+    once = hits.select("file", "offset", column).repartition("file", "offset").distinct()
+    return once.join(known, ["file", "offset"])
+
+
 def url_response_times(hits: DataFrame, times: DataFrame) -> DataFrame:
     """``(url, requests, p50_ms, p95_ms, p99_ms, max_ms)`` over hits that have a time.
 
@@ -23,10 +35,7 @@ def url_response_times(hits: DataFrame, times: DataFrame) -> DataFrame:
     are exact: the smallest time that at least so many percent of the URL's times do not exceed.
     They come from the number of hits per URL and time, never from a list of all times.
     """
-    known = times.where("ms IS NOT NULL").groupBy("file", "offset").agg(F.max("ms").alias("ms"))
-    # Brought together by line first, the hits need no other shuffle to drop copies and join.
-    once = hits.select("file", "offset", "url").repartition("file", "offset").distinct()
-    counts = once.join(known, ["file", "offset"]).groupBy("url", "ms").agg(F.count(F.lit(1)).alias("n"))
+    counts = timed_hits(hits, times, "url").groupBy("url", "ms").agg(F.count(F.lit(1)).alias("n"))
     by_url = Window.partitionBy("url")
     so_far = F.sum("n").over(by_url.orderBy("ms").rowsBetween(Window.unboundedPreceding, Window.currentRow))
     ranked = counts.withColumns({"so_far": so_far, "all": F.sum("n").over(by_url)})
@@ -156,3 +165,64 @@ def client_agent_mix(hits: DataFrame) -> DataFrame:
     counts = hits.select("day", agent.alias("agent")).groupBy("day", "agent").agg(F.count(F.lit(1)).alias("n"))
     named = counts.groupBy("day", kind.alias("kind"), F.coalesce(F.get(products, 0), F.lit("")).alias("family"))
     return named.agg(F.sum("n").alias("hits"))
+
+
+def peak_open_requests(hits: DataFrame, times: DataFrame) -> DataFrame:
+    """``(host, day, open_requests, first_at)``: the most requests a server had open at once, and when first.
+
+    A request is open from its time before ``ts`` until ``ts``, both included; negative times are left
+    out. It counts on every day it is open, but a day without a timed hit has no row. Starts and ends are
+    summed per millisecond, and the running sum cuts a busy server into ranges of time.
+    """
+    timed = timed_hits(hits, times, "ts").where("ms >= 0")
+    end = wall_millis("ts")
+
+    def change(at: Column, step: int, midnight: bool = False) -> Column:
+        return F.struct(at.alias("at"), F.lit(step).alias("step"), F.lit(midnight).alias("midnight"))
+
+    # The day begins with what is still open from the day before.
+    day_start = change(end - F.pmod(end, F.lit(MILLIS_PER_DAY)), 0, midnight=True)
+    changes = F.array(change(end - F.col("ms"), 1), change(end + 1, -1), day_start)
+    events = timed.select(F.substring_index("file", "/", 1).alias("host"), F.inline(changes))
+    by_time = events.groupBy("host", "at").agg(F.sum("step").alias("step"), F.max("midnight").alias("midnight"))
+    counted = KeyedSequence(by_time, "host", ["at"]).with_running_sum("step", "open").result()
+    peak = F.max(F.struct("open", (-F.col("at")).alias("before"))).alias("peak")
+    days = counted.groupBy("host", wall_day("at").alias("d")).agg(peak, F.max("midnight").alias("hit")).where("hit")
+    day = F.date_add(F.lit("1970-01-01").cast("date"), F.col("d"))
+    return days.select("host", day.alias("day"), F.col("peak.open").alias("open_requests"), wall_time(-F.col("peak.before")).alias("first_at"))
+
+
+def checkout_sources(hits: DataFrame, own_site: str) -> DataFrame:
+    """``(site, arrivals, checkouts)``: which outside sites bring visitors, and how many sessions check out.
+
+    ``hits`` also need their ``line``. A session that checks out counts for the site of the client's last
+    arrival until then, in whatever session that was, or for ``-`` if there was none.
+    """
+    site = F.lower(F.regexp_extract("line", r'(?i)^(?:[^"]*"){3}https?://([^/?#:"]*)[^"]*"', 1))
+    order = ["ts", "url", "file", "offset"]
+    rows = hits.select("ip", *order, F.when(~site.isin("", own_site), site).alias("arrival"))
+    seq = with_session_start(KeyedSequence(rows, "ip", order)).with_filled("arrival", "source")
+    paying = seq.result().where(F.col("url").rlike(r"(?i)^/checkout(?:\?|\z)"))
+    sessions = paying.groupBy("ip", "session_start").agg(F.min_by("source", F.struct(*order)).alias("source"))
+    checkouts = sessions.groupBy(F.coalesce("source", F.lit("-")).alias("site")).agg(F.count(F.lit(1)).alias("n"))
+    arrivals = rows.where("arrival IS NOT NULL").groupBy(F.col("arrival").alias("site")).agg(F.count(F.lit(1)).alias("n"))
+    both = arrivals.select("site", F.col("n").alias("arrivals"), F.lit(0).alias("checkouts")).union(checkouts.select("site", F.lit(0), "n"))
+    return both.groupBy("site").agg(F.sum("arrivals").alias("arrivals"), F.sum("checkouts").alias("checkouts"))
+
+
+def anonymous_lines(hits: DataFrame, secret: bytes) -> DataFrame:
+    """``(file, offset, visitor, rest)``: access lines without client addresses and user names.
+
+    ``hits`` also need their ``line``. ``visitor`` is a keyed hash (HMAC-SHA-256) of the address, so equal
+    addresses stay equal, and nobody without the secret can test whether an address is in the log. The
+    forwarded-for field, which names addresses too, becomes ``-``. The hash is computed in Python because a
+    secret within a Spark expression would show in query plans and event logs.
+    """
+
+    @F.pandas_udf("string")
+    def visitor(ips: pd.Series) -> pd.Series:
+        return ips.map(lambda ip: hmac.digest(secret, ip.encode(), "sha256").hex())
+
+    forwarded = F.regexp_replace(strip_cr("line"), '^((?:[^"]*"){7})[^"]*', "$1-")
+    rest = F.regexp_replace(forwarded, "^[^ ]* ([^ ]*) [^ ]* ", "$1 - ")
+    return hits.select("file", "offset", visitor("ip").alias("visitor"), rest.alias("rest"))

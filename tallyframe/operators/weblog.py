@@ -173,10 +173,16 @@ def hits_in_sessions(hits: DataFrame, gap_seconds: int = SESSION_GAP_SECONDS) ->
     A session starts at a client's first hit and at every hit more than ``gap_seconds`` after
     the previous one; a gap of exactly ``gap_seconds`` stays in the session.
     """
-    seq = KeyedSequence(hits.select("ip", "ts", "url"), "ip", ["ts", "url"]).with_neighbor(["ts"], "prev_", previous=True)
+    seq = KeyedSequence(hits.select("ip", "ts", "url"), "ip", ["ts", "url"])
+    return with_session_start(seq, gap_seconds).result().select("ip", "ts", "url", "session_start")
+
+
+def with_session_start(seq: KeyedSequence, gap_seconds: int = SESSION_GAP_SECONDS) -> KeyedSequence:
+    """Add ``session_start`` to hits that are laid out by client and time."""
+    seq = seq.with_neighbor(["ts"], "prev_", previous=True)
     starts = F.col("prev_ts").isNull() | (gap_secs("prev_ts", "ts") > gap_seconds)
     seq.rows = seq.rows.withColumn("_start", F.when(starts, F.col("ts")))
-    return seq.with_filled("_start", "session_start").result().select("ip", "ts", "url", "session_start")
+    return seq.with_filled("_start", "session_start")
 
 
 def visitor_sessions(hits: DataFrame, gap_seconds: int = SESSION_GAP_SECONDS) -> DataFrame:

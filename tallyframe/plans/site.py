@@ -6,6 +6,8 @@ constants state the same results in SQL.
 
 from __future__ import annotations
 
+import secrets
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyframe.functions.text import strip_cr
@@ -14,9 +16,11 @@ from tallyframe.plans.output import output_folder
 from tallyframe.plans.sql_common import hits_sql, strip_cr_sql
 from tallyframe.plans.weblog import VISITOR_SESSIONS_SQL, access_lines, hits
 from tallyframe.session import materialize, table_path
-from tallyframe.sinks.text import write_in_order
+from tallyframe.sinks.text import write_delimited, write_in_order
 from tallyframe.sources.access_log import parse_access_log
 
+# The site's own name, which links between its pages carry.
+OWN_SITE = "www.shop.example"
 LINES_SQL = '(SELECT DISTINCT file, "offset", line FROM access_log)'
 
 
@@ -135,3 +139,58 @@ SELECT day, CASE WHEN agent IN ('', '-') THEN 'unknown' WHEN regexp_matches(agen
        count(*) AS hits
 FROM a GROUP BY ALL
 """
+
+
+def peak_open_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per server and day, the most requests open at the same time, and when that was first so."""
+    times = spark.read.parquet(table_path(tables_dir, "response_times"))
+    return ops.peak_open_requests(hits(spark, tables_dir, dedup=False), times)
+
+
+# Counts, at every time a request starts and at midnight, which requests are open.
+PEAK_OPEN_REQUESTS_SQL = f"""
+WITH t AS (SELECT split_part(h.file, '/', 1) AS host, h.day, h.ts - to_milliseconds(r.ms) AS s, h.ts AS e
+           FROM {hits_sql()} h JOIN (SELECT DISTINCT * FROM response_times WHERE ms >= 0) r
+             ON h.file = r.file AND h."offset" = r."offset"),
+d AS (SELECT DISTINCT host, day, CAST(day AS TIMESTAMP) AS midnight FROM t),
+c AS (SELECT DISTINCT d.host, d.day, greatest(t.s, d.midnight) AS moment
+      FROM d JOIN t ON d.host = t.host AND t.s < d.midnight + INTERVAL 1 DAY AND t.e >= d.midnight),
+n AS (SELECT c.host, c.day, c.moment, count(t.host) AS open_requests
+      FROM c LEFT JOIN t ON t.host = c.host AND t.s <= c.moment AND t.e >= c.moment GROUP BY ALL
+      UNION ALL SELECT host, day, midnight, 0 FROM d)
+SELECT DISTINCT ON (host, day) host, day, open_requests, moment AS first_at FROM n ORDER BY host, day, open_requests DESC, moment
+"""
+
+
+def checkout_sources(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Outside sites by the visitors they bring and the checkouts that follow."""
+    return ops.checkout_sources(parse_access_log(access_lines(spark, tables_dir), keep=("line",)), OWN_SITE)
+
+
+CHECKOUT_SOURCES_SQL = f"""
+WITH l AS (SELECT file, "offset", string_split(line, '"') AS q FROM {LINES_SQL}),
+a AS (SELECT h.*, nullif(nullif(CASE WHEN len(q) > 4 THEN regexp_extract(lower(q[4]), '^https?://([^/?#:]*)', 1) END, ''), '{OWN_SITE}') AS arrival
+      FROM {hits_sql()} h JOIN l ON h.file = l.file AND h."offset" = l."offset"),
+f AS (SELECT *, last_value(arrival IGNORE NULLS) OVER (PARTITION BY ip ORDER BY ts, url, file, "offset"
+                                                       ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS source FROM a),
+c AS (SELECT DISTINCT ON (s.ip, s.session_start) coalesce(f.source, '-') AS site
+      FROM f JOIN ({VISITOR_SESSIONS_SQL}) s ON f.ip = s.ip AND f.ts BETWEEN s.session_start AND s.session_end
+      WHERE lower(split_part(f.url, '?', 1)) = '/checkout' ORDER BY s.ip, s.session_start, f.ts, f.url, f.file, f."offset")
+SELECT site, CAST(sum(a) AS BIGINT) AS arrivals, CAST(sum(c) AS BIGINT) AS checkouts
+FROM (SELECT arrival AS site, 1 AS a, 0 AS c FROM a WHERE arrival IS NOT NULL UNION ALL SELECT site, 0, 1 FROM c) GROUP BY site
+"""
+
+
+def shared_site_log(spark: SparkSession, tables_dir: str, secret: str | None = None, out: str | None = None) -> DataFrame:
+    """Whole job: the access log fit to be handed on, ``(file, offset, visitor, rest)``.
+
+    The text lines ``visitor rest`` go to the new folder ``out``. Reports that only tell visitors apart
+    give the same numbers on them. The same ``secret`` gives the same visitors in every run. Without
+    one, a random secret is used and forgotten, so no later copy can be matched with this one.
+    """
+    folder = output_folder(spark, "shared_site_log", out)
+    key = secrets.token_bytes(32) if secret is None else secret.encode()
+    parsed = parse_access_log(access_lines(spark, tables_dir), keep=("line",))
+    shared = materialize(ops.anonymous_lines(parsed, key), "shared_site_log_table")
+    write_delimited(shared.select("visitor", "rest"), folder, sep=" ")
+    return shared

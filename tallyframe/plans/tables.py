@@ -280,6 +280,22 @@ FROM {SCORE_ROWS_SQL} GROUP BY name
 """
 
 
+def subject_rankings(spark: SparkSession, tables_dir: str, out: str | None = None) -> DataFrame:
+    """Whole job: each student's average and rank in every subject, written as text."""
+    rows = score_rows(spark, tables_dir)[0].withColumn("subject", F.lower("subject"))
+    ranked = relational.rank_by_average(rows, "subject", "name", "score", "scores", "students")
+    return written_report(ranked, spark, "subject_rankings", out)
+
+
+SUBJECT_RANKINGS_SQL = f"""
+WITH a AS (SELECT lower(subject) AS subject, name, count(*) AS scores, sum(score) AS total FROM {SCORE_ROWS_SQL} GROUP BY ALL)
+SELECT subject, name, scores, total / scores AS average,
+       1 + (SELECT count(*) FROM a b WHERE b.subject = a.subject AND b.total * a.scores > a.total * b.scores) AS rank,
+       count(*) OVER (PARTITION BY subject) AS students
+FROM a
+"""
+
+
 # ---- amounts -----------------------------------------------------------------------------
 
 def amount_rows(spark: SparkSession, tables_dir: str) -> DataFrame:

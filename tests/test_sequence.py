@@ -96,3 +96,10 @@ def test_edge_rows(spark):
     }
     sessions = sorted((r.ip, r.hits, r.pages) for r in ops.visitor_sessions(h).collect())
     assert sessions == [("a", 4, 4), ("a", 1, 1), ("b", 1, 1)] or sessions == [("a", 1, 1), ("a", 4, 4), ("b", 1, 1)]
+
+
+def test_running_sum_equals_plain_window(hits):
+    rows = hits.withColumn("n", F.length("url")).groupBy("ip", "ts").agg(F.sum("n").alias("n"))
+    w = Window.partitionBy("ip").orderBy("ts")
+    got = KeyedSequence(rows, "ip", ["ts"]).with_running_sum("n", "so_far").result()
+    assert sorted(got.collect()) == sorted(rows.withColumn("so_far", F.sum("n").over(w)).collect())

@@ -1,6 +1,8 @@
 """Site jobs against their SQL, on stored tables and on small made-up logs."""
 
 import datetime as dt
+import hashlib
+import hmac
 import os
 import random
 import re
@@ -21,6 +23,9 @@ CASES = [
     (site.broken_links, site.BROKEN_LINKS_SQL),
     (site.session_landing_pages, site.SESSION_LANDING_PAGES_SQL),
     (site.client_agent_mix, site.CLIENT_AGENT_MIX_SQL),
+    (site.peak_open_requests, site.PEAK_OPEN_REQUESTS_SQL),
+    (site.checkout_sources, site.CHECKOUT_SOURCES_SQL),
+    (tables.subject_rankings, tables.SUBJECT_RANKINGS_SQL),
     (tables.roster_check, tables.ROSTER_CHECK_SQL),
     (text.word_index, text.WORD_INDEX_SQL),
 ]
@@ -183,3 +188,41 @@ def test_strict_reading_names_the_bad_line(spark, odd, tmp_path):
         with pytest.raises(Exception, match=r"bad line in \S+ at offset \d+"):
             job(spark, odd, out=str(out), strict=True)
         assert not out.exists()
+
+
+def _written_rest(line: str) -> str:
+    """The line behind its address, without user name and forwarded addresses, by plain splitting."""
+    quoted = line.removesuffix("\r").split('"')
+    if len(quoted) > 7:
+        quoted[7] = "-"
+    _, ident, _, rest = '"'.join(quoted).split(" ", 3)
+    return f"{ident} - {rest}"
+
+
+def test_shared_log_hides_addresses_only(spark, odd, tmp_path):
+    """The same secret gives the same visitors, another one others, and no address is left."""
+    lines = {(r["file"], r["offset"]): r["line"] for r in weblog.access_lines(spark, odd).collect()}
+    hits = {(r["file"], r["offset"]): r["ip"] for r in weblog.hits(spark, odd).collect()}
+    rows = site.shared_site_log(spark, odd, "made-up secret", str(tmp_path / "out")).collect()
+    assert len(rows) == len(hits) > 0
+    for r in rows:
+        place = (r["file"], r["offset"])
+        assert r["visitor"] == hmac.new(b"made-up secret", hits[place].encode(), hashlib.sha256).hexdigest()
+        assert r["rest"] == _written_rest(lines[place])
+    written = [line for part in _files(tmp_path / "out").values() for line in part]
+    assert sorted(written) == sorted(f"{r['visitor']} {r['rest']}" for r in rows)
+    others = {r["visitor"] for r in site.shared_site_log(spark, odd).collect()}
+    assert len(others) == len({r["visitor"] for r in rows}) and not others & {r["visitor"] for r in rows}
+
+
+def test_open_requests_touch_and_cross_midnight(spark):
+    """Made-up requests: one ends as another starts, and one is open over midnight."""
+    day = dt.datetime(2024, 9, 1)
+    ends = [(day + dt.timedelta(seconds=s), ms) for s, ms in [(10, 4000), (12, 2000), (15, 3000), (86400 + 5, 10_000), (86400 + 1, 0), (90, -5)]]
+    hits = spark.createDataFrame([("h/log", i, ts) for i, (ts, _) in enumerate(ends)], "file string, offset long, ts timestamp_ntz")
+    times = spark.createDataFrame([("h/log", i, ms) for i, (_, ms) in enumerate(ends)], "file string, offset long, ms long")
+    got = sorted(tuple(r) for r in ops.peak_open_requests(hits.union(hits), times).collect())
+    assert got == [
+        ("h", day.date(), 2, day + dt.timedelta(seconds=10)),
+        ("h", day.date() + dt.timedelta(days=1), 2, day + dt.timedelta(seconds=86401)),
+    ]
