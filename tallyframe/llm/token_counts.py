@@ -31,7 +31,8 @@ PRE_TOKEN_START = re.compile(r"(?<=\S)(?= )")
 FREQUENT = 262_144
 FREQUENT_LENGTH = 64
 # Characters of text whose pre-tokens are gathered before they are passed on.
-GATHERED_CHARS = 1 << 25
+GATHERED_CHARS = 1 << 22
+TEXTS_AT_ONCE = 1000
 TOKENS_AT_ONCE = 10_000
 TOKEN_LIMIT = 512
 GATHERED = pa.schema({"token": pa.string(), "n": pa.int64()})
@@ -41,7 +42,8 @@ def _gather(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Distinct pre-tokens with their frequency, each once per ``GATHERED_CHARS`` of text."""
     counts, chars = Counter(), 0
     for batch in batches:
-        for text in batch["text"].to_pylist():
+        for value in batch["text"]:
+            text = value.as_py()
             counts.update(PRE_TOKEN_START.split(text))
             chars += len(text)
             if chars >= GATHERED_CHARS:
@@ -77,11 +79,13 @@ def split_counts(texts: DataFrame, pieces: DataFrame) -> DataFrame:
     These are in the arrays ``rare`` and ``times``. At most ``FREQUENT`` short rows of ``pieces`` are collected.
     """
     common = pieces.where(F.length("token") <= FREQUENT_LENGTH).orderBy(F.desc("n"), "token").limit(FREQUENT)
-    frequent = texts.sparkSession.sparkContext.broadcast({r["token"]: r["pieces"] for r in common.select("token", "pieces").collect()})
+    # Stored first: a collected limit would send that many rows of every partition to the driver.
+    chosen = materialize(common.select("token", "pieces"), "frequent-pre-tokens").toArrow()
+    frequent = texts.sparkSession.sparkContext.broadcast(dict(zip(chosen["token"].to_pylist(), chosen["pieces"].to_pylist(), strict=True)))
 
     def look_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pieces_of = frequent.value
-        for batch in batches:
+        for batch in (b.slice(i, TEXTS_AT_ONCE) for b in batches for i in range(0, b.num_rows, TEXTS_AT_ONCE)):
             known, rare, times = [], [], []
             for text in batch["text"].to_pylist():
                 counts = Counter(PRE_TOKEN_START.split(text))
