@@ -1,16 +1,22 @@
 """License scans by a positional index of rare words.
 
-License notices are kept as templates: their words in order, and a phrase that must stand in
-the text. The words of that phrase that the fewest documents contain are its rare words. A
-document is looked up by those only: each place of a template's rarest word suggests where the
-template would start, the other rare words must stand at their distances from it, and the
-mandatory phrase is then checked word by word. Everything runs in Spark's own expressions, in
-one pass after the one that counts the words, and without a shuffle of texts.
+License notices are kept as templates: their words in order, and a key phrase that must stand in
+the text. The words of that phrase that the fewest documents contain are its rare words, and an
+index maps the rarest one to the template and its position there.
+
+Of the license words in a document, only the rarest are looked up: those that are the rarest of a
+phrase whose words the document has all. Each of their places suggests where a template would
+start, the other rare words must stand at their distances from it, and the phrase is then checked
+word by word. A lookup reads one bucket of the index, so its cost does not depend on how many
+templates there are. Everything runs in Spark's own expressions, in one pass after the one that
+counts the words, and without a shuffle of texts.
 """
 
 from __future__ import annotations
 
+import json
 import re
+import zlib
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -40,18 +46,55 @@ PHRASES = (
     Template("reserved", "all rights reserved"),
 )
 
-# Notices that name one license.
+# Notices that name one license, as its publisher words them.
 NOTICES = (
+    Template("afl-3.0", "licensed under the academic free license version 3 0", "academic free license version 3 0"),
+    Template("agpl", "gnu affero general public license"),
+    Template("apache-1.1", "this product includes software developed by the apache software foundation", "developed by the apache software foundation"),
     Template("apache-2.0", "licensed under the apache license version 2 0", "apache license version 2 0"),
-    Template("mit", "released under the mit license", "mit license"),
-    Template("mit", "permission is hereby granted free of charge to any person obtaining a copy", "hereby granted free of charge"),
-    Template("gpl-3.0", "licensed under the gnu general public license version 3", "gnu general public license version 3"),
+    Template("artistic-2.0", "the artistic license 2 0", "artistic license 2 0"),
+    Template("bsd", "redistribution and use in source and binary forms with or without modification", "source and binary forms"),
+    Template("bsd-3-clause", "nor the names of its contributors may be used to endorse or promote products", "contributors may be used to endorse or promote"),
+    Template("bsl-1.0", "boost software license version 1 0", "boost software license"),
+    Template("cc-by-4.0", "creative commons attribution 4 0 international license", "commons attribution 4 0 international"),
+    Template("cc-by-nc-4.0", "creative commons attribution noncommercial 4 0 international license", "attribution noncommercial 4 0 international"),
+    Template("cc-by-nc-4.0", "licensed under cc by nc 4 0", "cc by nc 4 0"),
+    Template("cc-by-nc-sa-4.0", "creative commons attribution noncommercial sharealike 4 0 international license", "noncommercial sharealike 4 0 international"),
+    Template("cc-by-nc-sa-4.0", "licensed under cc by nc sa 4 0", "cc by nc sa 4 0"),
+    Template("cc-by-sa-4.0", "creative commons attribution sharealike 4 0 international license", "attribution sharealike 4 0 international"),
+    Template("cc-by-sa-4.0", "licensed under cc by sa 4 0", "cc by sa 4 0"),
+    Template("cc0-1.0", "cc0 1 0 universal"),
+    Template("cddl", "common development and distribution license"),
+    Template("epl-1.0", "eclipse public license v1 0"),
+    Template("epl-2.0", "eclipse public license 2 0"),
+    Template("eupl", "european union public licence"),
     Template("gpl-2.0", "licensed under the gnu general public license version 2", "gnu general public license version 2"),
+    Template("gpl-3.0", "licensed under the gnu general public license version 3", "gnu general public license version 3"),
+    Template("isc", "for any purpose with or without fee is hereby granted provided that", "without fee is hereby granted provided"),
     Template("lgpl", "gnu lesser general public license", "lesser general public license"),
-    Template("cc-by-nc-4.0", "licensed under cc by nc 4 0", "cc by nc 4 0"),
-    Template("cc-by-4.0", "creative commons attribution 4 0 international license", "commons attribution 4 0 international"),
-    Template("bsd", "redistribution and use in source and binary forms with or without modification", "source and binary forms"),
+    Template("mit", "permission is hereby granted free of charge to any person obtaining a copy", "hereby granted free of charge"),
+    Template("mit", "released under the mit license", "mit license"),
     Template("mpl-2.0", "subject to the terms of the mozilla public license v 2 0", "mozilla public license"),
+    Template("ms-pl", "microsoft public license"),
+    Template("ncsa", "university of illinois ncsa open source license", "ncsa open source license"),
+    Template("ofl-1.1", "licensed under the sil open font license version 1 1", "sil open font license"),
+    Template("postgresql", "for any purpose without fee and without a written agreement is hereby granted", "without a written agreement is hereby granted"),
+    Template("psf-2.0", "python software foundation license version 2", "python software foundation license"),
+    Template("unlicense", "this is free and unencumbered software released into the public domain", "free and unencumbered software"),
+    Template("upl-1.0", "universal permissive license"),
+    Template("zlib", "in no event will the authors be held liable for any damages", "will the authors be held liable"),
+)
+
+# Identifiers of the SPDX license list; those of the GNU licenses also come with a suffix.
+SPDX_IDS = (
+    "0BSD AFL-3.0 Apache-1.1 Apache-2.0 Artistic-2.0 BSD-2-Clause BSD-3-Clause BSD-4-Clause BSL-1.0 CC-BY-3.0 CC-BY-4.0 "
+    "CC-BY-NC-4.0 CC-BY-NC-SA-4.0 CC-BY-SA-3.0 CC-BY-SA-4.0 CC0-1.0 CDDL-1.0 EPL-1.0 EPL-2.0 EUPL-1.2 ISC MIT MIT-0 MPL-1.1 "
+    "MPL-2.0 MS-PL NCSA OFL-1.1 PostgreSQL PSF-2.0 Unlicense UPL-1.0 WTFPL Zlib"
+).split()
+SPDX_GNU_IDS = "AGPL-3.0 GPL-2.0 GPL-3.0 LGPL-2.1 LGPL-3.0".split()
+SPDX = tuple(
+    Template(name.lower(), f"spdx license identifier {name}")
+    for name in SPDX_IDS + [i + suffix for i in SPDX_GNU_IDS for suffix in ("", "-only", "-or-later")]
 )
 
 
@@ -81,31 +124,57 @@ def _words(text: str) -> list[str]:
     return [w for w in re.split(NOT_WORD, text.lower()) if w]
 
 
-def _literal_words(words: list[str]) -> Column:
-    return F.array(*map(F.lit, words))
+def _find(part: list[str], words: list[str]) -> int:
+    """Where ``part`` first stands in ``words``."""
+    return next(i for i in range(len(words)) if words[i : i + len(part)] == part)
+
+
+@dataclass(frozen=True)
+class TemplateIndex:
+    """Templates in buckets by the checksum of their rarest word, as one constant column."""
+
+    buckets: Column
+    n_buckets: int
+    vocabulary: Column
+
+    def starting_from(self, word: Column) -> Column:
+        """The templates whose rarest word is ``word``."""
+        bucket = F.get(self.buckets, (F.crc32(word) % self.n_buckets).cast("int"))
+        return F.filter(bucket, lambda t: t["rare"][0]["word"] == word)
+
 
+INDEX_SCHEMA = """array<array<struct<label: string, base: boolean, rare: array<struct<word: string, at: int>>,
+    phrase: array<string>, phrase_at: int, notice: array<string>, longer: array<array<string>>>>>"""
 
-def template_index(templates: tuple[Template, ...], frequencies: dict[str, int]) -> list[Column]:
-    """One struct literal per template: its rare words with their positions, rarest first."""
-    index = []
+
+def phrase_vocabulary(templates: tuple[Template, ...]) -> list[str]:
+    """The words of all key phrases."""
+    return sorted({w for t in templates for w in _words(t.phrase or t.notice)})
+
+
+def template_index(templates: tuple[Template, ...], frequencies: dict[str, int]) -> TemplateIndex:
+    """An index of ``templates`` by the word of each key phrase that the fewest documents have."""
+    n_buckets = 4 * len(templates)
+    buckets = [[] for _ in range(n_buckets)]
+    notices = [_words(t.notice) for t in templates if t not in PHRASES]
     for t in templates:
         notice, phrase = _words(t.notice), _words(t.phrase or t.notice)
-        offset = next(i for i in range(len(notice)) if notice[i : i + len(phrase)] == phrase)
+        offset = _find(phrase, notice)
         places = range(offset, offset + len(phrase))
         rare = sorted(places, key=lambda i: (frequencies[notice[i]], notice[i], i))[:RARE_WORDS]
-        index.append(
-            F.struct(
-                F.lit(t.label).alias("label"),
-                F.lit(t in PHRASES).alias("base"),
-                F.lit(notice[rare[0]]).alias("rarest"),
-                F.lit(rare[0]).alias("at"),
-                F.array(*(F.struct(F.lit(notice[i]).alias("word"), F.lit(i).alias("at")) for i in rare)).alias("rare"),
-                _literal_words(phrase).alias("phrase"),
-                F.lit(offset).alias("phrase_at"),
-                _literal_words(notice).alias("notice"),
-            )
-        )
-    return index
+        longer = [n[len(notice) :] for n in notices if len(n) > len(notice) and n[: len(notice)] == notice]
+        entry = {
+            "label": t.label,
+            "base": t in PHRASES,
+            "rare": [{"word": notice[i], "at": i} for i in rare],
+            "phrase": phrase,
+            "phrase_at": offset,
+            "notice": notice,
+            "longer": [] if t in PHRASES else longer,
+        }
+        buckets[zlib.crc32(notice[rare[0]].encode()) % n_buckets].append(entry)
+    vocabulary = F.array(*map(F.lit, phrase_vocabulary(templates)))
+    return TemplateIndex(F.from_json(F.lit(json.dumps(buckets)), INDEX_SCHEMA), n_buckets, vocabulary)
 
 
 def _word_at(words: Column, position: Column) -> Column:
@@ -113,25 +182,41 @@ def _word_at(words: Column, position: Column) -> Column:
     return F.when(position >= 0, F.get(words, position))
 
 
-def find_templates(words: Column, index: list[Column]) -> Column:
+def _stands_at(words: Column, position: Column, phrase: Column) -> Column:
+    """Whether the text has ``phrase`` at a position."""
+    return (position >= 0) & (F.slice(words, F.greatest(position, F.lit(0)) + 1, F.size(phrase)) == phrase)
+
+
+def rarest_words(words: Column, index: TemplateIndex) -> Column:
+    """The words to look up: each is the rarest of a key phrase whose words the text has all."""
+
+    def of_known(known: Column) -> Column:
+        def is_complete(t: Column) -> Column:
+            return F.size(F.array_except(t["phrase"], known)) == 0
+
+        return F.filter(known, lambda w: F.exists(index.starting_from(w), is_complete))
+
+    return bind(F.array_intersect(words, index.vocabulary), of_known)
+
+
+def find_templates(words: Column, rarest: Column, index: TemplateIndex) -> Column:
     """Places of templates in a word array: label, base, start and the share of words that agree."""
-    templates = F.array(*index)
-    rarest = F.transform(templates, lambda t: t["rarest"])
     hits = F.filter(
         F.transform(words, lambda w, i: F.struct(w.alias("word"), i.alias("at"))),
         lambda h: F.array_contains(rarest, h["word"]),
     )
 
     def candidates(hit: Column) -> Column:
-        matching = F.filter(templates, lambda t: t["rarest"] == hit["word"])
-        return F.transform(matching, lambda t: F.struct((hit["at"] - t["at"]).alias("start"), t.alias("template")))
+        return F.transform(
+            index.starting_from(hit["word"]),
+            lambda t: F.struct((hit["at"] - t["rare"][0]["at"]).alias("start"), t.alias("template")),
+        )
 
     def stands(c: Column) -> Column:
         start, t = c["start"], c["template"]
         rare = F.forall(t["rare"], lambda r: F.coalesce(_word_at(words, start + r["at"]) == r["word"], F.lit(False)))
-        phrase_start = start + t["phrase_at"]
-        phrase = F.slice(words, F.greatest(phrase_start, F.lit(0)) + 1, F.size(t["phrase"])) == t["phrase"]
-        return rare & (phrase_start >= 0) & phrase
+        goes_on = F.exists(t["longer"], lambda rest: _stands_at(words, start + F.size(t["notice"]), rest))
+        return rare & _stands_at(words, start + t["phrase_at"], t["phrase"]) & ~goes_on
 
     def place(c: Column) -> Column:
         agree = F.filter(c["template"]["notice"], lambda w, i: _word_at(words, c["start"] + i) == w)
@@ -143,24 +228,25 @@ def find_templates(words: Column, index: list[Column]) -> Column:
         )
 
     places = F.transform(F.filter(F.flatten(F.transform(hits, candidates)), stands), place)
-    return F.when(F.arrays_overlap(words, rarest), places).otherwise(F.filter(places, lambda _: F.lit(False)))
+    return F.when(F.size(rarest) > 0, places).otherwise(F.filter(places, lambda _: F.lit(False)))
 
 
-def scan_licenses(docs: DataFrame, templates: tuple[Template, ...] = PHRASES + NOTICES) -> DataFrame:
+def scan_licenses(docs: DataFrame, templates: tuple[Template, ...] = PHRASES + NOTICES + SPDX) -> DataFrame:
     """Every place of a template in each row's whole text.
 
     Returns ``doc_id``, ``n_words`` and ``places``, an array of (label, base, start, share): the
     label, whether it is a plain phrase, the word at which the template starts, and the share of
-    its words that agree. A null or empty text has no words and no places. Repeated rows and
+    its words that agree. Where one notice is the beginning of another, only the longer one that
+    stands there is reported. A null or empty text has no words and no places. Repeated rows and
     null ids stay as they are, and other columns of ``docs`` are not read.
     """
     words = word_arrays(docs)
-    vocabulary = sorted({w for t in templates for w in _words(t.notice)})
-    index = template_index(templates, document_frequencies(words, vocabulary))
-    return words.select(
+    index = template_index(templates, document_frequencies(words, phrase_vocabulary(templates)))
+    looked_up = words.withColumn("rarest", F.explode(F.array(rarest_words(F.col("words"), index))))
+    return looked_up.select(
         "doc_id",
         F.size("words").cast("long").alias("n_words"),
-        F.explode(F.array(find_templates(F.col("words"), index))).alias("places"),
+        F.explode(F.array(find_templates(F.col("words"), F.col("rarest"), index))).alias("places"),
     )
 
 
