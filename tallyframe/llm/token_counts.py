@@ -31,7 +31,7 @@ PRE_TOKEN_START = re.compile(r"(?<=\S)(?= )")
 FREQUENT = 262_144
 FREQUENT_LENGTH = 64
 # Characters of text whose pre-tokens are gathered before they are passed on.
-GATHERED_CHARS = 1 << 22
+GATHERED_CHARS = 1 << 20
 TEXTS_AT_ONCE = 1000
 TOKENS_AT_ONCE = 10_000
 TOKEN_LIMIT = 512
