@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from tallyframe.functions.text import strip_cr
 from tallyframe.operators import relational
 from tallyframe.operators import text as ops
+from tallyframe.operators import keywords
 from tallyframe.operators.word_index import read_word_index, write_word_index
 from tallyframe.plans.sql_common import fields_sql, strip_cr_sql
 from tallyframe.plans.output import output_folder, written_report
@@ -210,3 +211,24 @@ SELECT term, file, "offset", count(*) AS n FROM (
     SELECT file, "offset", unnest(regexp_split_to_array(lower(line), '[^\\p{{L}}\\p{{M}}\\p{{N}}]+')) AS term FROM {LINES_SQL}
 ) WHERE term <> '' GROUP BY ALL
 """
+
+
+def document_keywords(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ten words that best set each document apart from others in its language, for tagging and search."""
+    return keywords.document_keywords(spark.read.parquet(table_path(tables_dir, "documents")))
+
+
+DOCUMENT_KEYWORDS_SQL = """
+WITH t AS (
+  SELECT doc_id, lang, term, count(*) AS n FROM (
+    SELECT doc_id, lang, unnest(regexp_split_to_array(lower(text), '[^\\p{L}\\p{M}\\p{N}]+')) AS term FROM documents)
+  WHERE term <> '' GROUP BY ALL
+), s AS (
+  SELECT t.doc_id, t.term, t.n, t.n * ln(l.docs / d.having_it) AS score
+  FROM t JOIN (SELECT lang, term, count(*) AS having_it FROM t GROUP BY ALL) d ON t.term = d.term AND t.lang IS NOT DISTINCT FROM d.lang
+  JOIN (SELECT lang, count(DISTINCT doc_id) AS docs FROM t GROUP BY ALL) l ON t.lang IS NOT DISTINCT FROM l.lang
+  WHERE d.having_it < l.docs
+)
+SELECT doc_id, CAST(row_number() OVER (PARTITION BY doc_id ORDER BY round(score, 9) DESC, term) AS INTEGER) AS rank, term, n, score
+FROM s QUALIFY rank <= 10
+"""

@@ -1,7 +1,8 @@
 """Repeatable batch jobs that fold newly delivered lines into existing tables.
 
 A line is new if its ``(file, offset)`` was not folded in before, so files may grow and their
-parts may come again in any later batch. Each run writes folders of its own and then commits
+parts may come again in any later batch. The keys of folded lines are stored by groups of files,
+and a run reads only the groups of its batch. Each run writes folders of its own and then commits
 (see ``RunLog``). Readers see committed runs only: a run stopped partway leaves nothing visible
 and the next run replaces what it wrote; a repeated run finds nothing new. One run at a time
 may write to a target.
@@ -9,19 +10,42 @@ may write to a target.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyframe.functions.text import tokens
+from tallyframe.operators.text import word_count
 from tallyframe.session import materialize
 from tallyframe.sources.access_log import HIT_COLUMNS, HIT_SCHEMA, bad_access_lines, parse_access_log
 from tallyframe.sources.lines import distinct_lines
 from tallyframe.streaming.changelog import RunLog
 
 LINE_KEY = ["file", "offset"]
+LINE_KEY_SCHEMA = "file STRING, offset BIGINT, file_group INT"
+# Folders that a run's line keys are spread over, by file. Stored keys depend on this number.
+FILE_GROUPS = 64
 QUARANTINE_SCHEMA = "file STRING, offset BIGINT, line STRING, reason STRING"
 
 
+def _file_group() -> Column:
+    return F.pmod(F.hash("file"), F.lit(FILE_GROUPS)).alias("file_group")
+
+
+def new_lines(log: RunLog, lines: DataFrame) -> DataFrame:
+    """The rows of ``lines`` that no committed run has folded in, stored.
+
+    At most ``FILE_GROUPS`` group numbers are collected, so that Spark skips all other folders.
+    """
+    groups = [r["file_group"] for r in lines.select(_file_group()).distinct().collect()]
+    done = log.read("lines", LINE_KEY_SCHEMA).where(F.col("file_group").isin(groups))
+    return materialize(lines.join(done.select(*LINE_KEY), LINE_KEY, "left_anti"), "new-lines")
+
+
+def write_line_keys(log: RunLog, run: int, lines: DataFrame) -> None:
+    """Record the keys of the lines that ``run`` folds in."""
+    keys = lines.select(*LINE_KEY, _file_group()).distinct()
+    log.write(run, "lines", keys.hint("rebalance", "file_group"), ["file_group"])
+
+
 def _latest(table: DataFrame, keys: list[str], value: str) -> DataFrame:
     return table.groupBy(*keys).agg(F.max_by(value, "run_id").alias(value))
 
@@ -32,14 +56,14 @@ def ingest_new_lines(spark: SparkSession, lines: DataFrame, target: str) -> int:
     """Add the parsed hits of every line of ``lines`` not yet ingested into ``target``.
 
     Hits go to ``target/hits`` by day, rejected lines to ``target/quarantine``; every ingested
-    line is in one of them. Returns the number of new lines.
+    line is in one of them, and its key in ``target/lines``. Returns the number of new lines.
     """
     log = RunLog(spark, target)
-    done = log.read("hits", HIT_SCHEMA).select(*LINE_KEY).union(log.read("quarantine", QUARANTINE_SCHEMA).select(*LINE_KEY))
-    fresh = materialize(lines.join(done, LINE_KEY, "left_anti"), "new-lines")
+    fresh = new_lines(log, lines)
     run = log.begin()
     log.write(run, "hits", parse_access_log(fresh).hint("rebalance", "day"), ["day"])
     log.write(run, "quarantine", bad_access_lines(fresh))
+    write_line_keys(log, run, fresh)
     log.commit(run)
     return fresh.select(*LINE_KEY).distinct().count()
 
@@ -93,29 +117,32 @@ def upsert_daily_uv(spark: SparkSession, lines: DataFrame, target: str) -> None:
 # ---- word counts ----------------------------------------------------------------------------
 
 WORD_SCHEMA = "word STRING, n BIGINT"
-LINE_KEY_SCHEMA = "file STRING, offset BIGINT"
+# Every so many runs, one stores the counts of all lines so far, and older runs are not read again.
+RUNS_PER_TOTAL = 16
 
 
 def current_word_count(spark: SparkSession, target: str) -> DataFrame:
-    """The current ``(word, n)`` table."""
-    return _latest(RunLog(spark, target).read("words", WORD_SCHEMA), ["word"], "n")
+    """The current ``(word, n)`` table: the last stored totals and what later runs added."""
+    log = RunLog(spark, target)
+    last = log.begin() - 1
+    added = log.read("words", WORD_SCHEMA).where(F.col("run_id") >= last - last % RUNS_PER_TOTAL)
+    return added.groupBy("word").agg(F.sum("n").alias("n"))
 
 
 def add_word_counts(spark: SparkSession, lines: DataFrame, target: str) -> int:
     """Add the token counts of text lines not yet counted to the word-count table.
 
     The keys of counted lines are kept in ``target/lines``, so redelivered lines and repeated
-    runs add nothing. Returns the number of newly counted lines.
+    runs add nothing. A run stores only the counts of its new lines, or every ``RUNS_PER_TOTAL``
+    runs the totals. Returns the number of newly counted lines.
     """
     log = RunLog(spark, target)
-    done = log.read("lines", LINE_KEY_SCHEMA).select(*LINE_KEY)
-    fresh = materialize(distinct_lines(lines.join(done, LINE_KEY, "left_anti")), "new-lines")
+    fresh = distinct_lines(new_lines(log, lines))
     run = log.begin()
-    delta = fresh.select(F.explode(tokens("line")).alias("word")).groupBy("word").agg(F.count(F.lit(1)).alias("_d"))
-    updated = delta.join(current_word_count(spark, target), "word", "left").select(
-        "word", (F.coalesce(F.col("n"), F.lit(0)) + F.col("_d")).cast("bigint").alias("n")
-    )
-    log.write(run, "words", updated)
-    log.write(run, "lines", fresh.select(*LINE_KEY))
+    counts = word_count(fresh)
+    if run % RUNS_PER_TOTAL == 0:
+        counts = counts.union(current_word_count(spark, target)).groupBy("word").agg(F.sum("n").alias("n"))
+    log.write(run, "words", counts)
+    write_line_keys(log, run, fresh)
     log.commit(run)
     return fresh.count()

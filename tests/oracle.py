@@ -10,7 +10,7 @@ import duckdb
 
 LINE_TABLES = [
     "access_log", "text_lines", "number_lines", "score_lines", "amount_lines",
-    "person_lines", "roster_lines", "lexicon", "float_chunks", "response_times",
+    "person_lines", "roster_lines", "lexicon", "float_chunks", "response_times", "documents",
 ]
 
 

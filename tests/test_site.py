@@ -28,6 +28,7 @@ CASES = [
     (tables.subject_rankings, tables.SUBJECT_RANKINGS_SQL),
     (tables.roster_check, tables.ROSTER_CHECK_SQL),
     (text.word_index, text.WORD_INDEX_SQL),
+    (text.document_keywords, text.DOCUMENT_KEYWORDS_SQL),
 ]
 
 

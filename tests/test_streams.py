@@ -99,6 +99,34 @@ def test_growing_file_with_junk_first_and_a_stopped_run(spark, tmp_path):
     assert (counts["a"], counts["b"], counts["junk"]) == (2, 1, 1)
 
 
+def test_a_batch_reads_only_the_keys_of_its_files(spark, tmp_path):
+    """The stored keys of other files and all earlier results are overwritten with junk for the test."""
+    rows = [(f"f{i}", 0, HIT.format(ip="a", day=1, url="x")) for i in range(20)]
+    for name, job in (("hits", incremental.ingest_new_lines), ("words", incremental.add_word_counts)):
+        target = tmp_path / name
+        assert job(spark, spark.createDataFrame(rows, LINES), str(target)) == 20
+        batch = spark.createDataFrame([rows[7], ("f7", 90, rows[7][2])], LINES)
+        group = batch.select(incremental._file_group()).first()[0]
+        others = [p for p in target.glob("*/run_id=1/**/*.parquet") if f"file_group={group}" not in p.parts]
+        assert len({p.parent for p in others if "file_group" in str(p)}) > 5
+        for p in others:
+            p.write_bytes(b"junk")
+        assert job(spark, batch, str(target)) == 1
+
+
+def test_word_totals_are_stored_now_and_then(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(incremental, "RUNS_PER_TOTAL", 2)
+    target = str(tmp_path)
+    for i in range(5):
+        incremental.add_word_counts(spark, spark.createDataFrame([("f", i, f"a w{i}")], LINES), target)
+        counts = {r["word"]: r["n"] for r in incremental.current_word_count(spark, target).collect()}
+        assert counts == {"a": i + 1} | {f"w{j}": 1 for j in range(i + 1)}
+    for run in (1, 2, 3):  # Runs before the last totals, overwritten with junk for the test.
+        for p in (tmp_path / "words" / f"run_id={run}").glob("*.parquet"):
+            p.write_bytes(b"junk")
+    assert incremental.current_word_count(spark, target).where("word = 'a'").first()["n"] == 5
+
+
 def test_streams_survive_a_first_batch_of_junk(spark, tmp_path):
     source = str(tmp_path / "in")
     spark.createDataFrame([("f", 0, "junk")], LINES).write.parquet(source)
