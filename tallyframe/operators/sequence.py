@@ -20,19 +20,25 @@ class KeyedSequence:
     """Rows of ``df`` ordered by ``order`` within each value of ``key``.
 
     The ranges are stored in the work folder, so that every later step sees the same ones. Rows
-    that are equal in ``key`` and ``order`` stay in one range.
+    that are equal in ``key`` and ``order`` stay in one range. ``partitions`` is the number of ranges and
+    of the tasks that scan them; without it, Spark chooses both.
     """
 
-    def __init__(self, df: DataFrame, key: str, order: Sequence[str]):
+    def __init__(self, df: DataFrame, key: str, order: Sequence[str], partitions: int | None = None):
         self.key = key
         self.order = list(order)
-        laid_out = df.repartitionByRange(key, *order).withColumn("_range", F.spark_partition_id())
+        self.partitions = partitions
+        laid_out = df.repartitionByRange(*([partitions] if partitions else []), key, *order).withColumn("_range", F.spark_partition_id())
         self.rows = materialize(laid_out, "sequence")
 
     @property
     def window(self) -> Window:
         return Window.partitionBy(self.key, "_range").orderBy(*self.order)
 
+    def _together(self) -> DataFrame:
+        """The rows, those of a range and key in one task."""
+        return self.rows.repartition(self.partitions, self.key, "_range") if self.partitions else self.rows
+
     def _complete(self, near: Column, value: Column, pick, across) -> DataFrame:
         """The rows with ``_near``: the window value ``near``, or if it is NULL, that of another range.
 
@@ -43,7 +49,7 @@ class KeyedSequence:
         picked = self.rows.groupBy("_range").agg(pick(F.when(value.isNotNull(), edge)).alias("_edge"))
         handed = F.broadcast(picked.select("_range", across("_edge").alias("_edge")))
         same_key = F.when(F.col("_edge.key").eqNullSafe(F.col(self.key)), F.col("_edge.value"))
-        rows = self.rows.withColumn("_near", near).join(handed, "_range")
+        rows = self._together().withColumn("_near", near).join(handed, "_range")
         return rows.withColumn("_near", F.coalesce("_near", same_key)).drop("_edge")
 
     def with_neighbor(self, carry: Sequence[str], prefix: str, previous: bool = False) -> KeyedSequence:
@@ -74,7 +80,7 @@ class KeyedSequence:
         earlier = Window.partitionBy(self.key).orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
         before = sums.select(self.key, "_range", F.coalesce(F.sum("_sum").over(earlier), F.lit(0)).alias("_before"))
         here = F.sum(value).over(self.window.rowsBetween(Window.unboundedPreceding, Window.currentRow))
-        rows = self.rows.withColumn(name, here).join(before, [self.key, "_range"])
+        rows = self._together().withColumn(name, here).join(before, [self.key, "_range"])
         self.rows = rows.withColumn(name, F.col(name) + F.col("_before")).drop("_before")
         return self
 

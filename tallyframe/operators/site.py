@@ -20,22 +20,26 @@ from tallyframe.operators.weblog import hits_in_sessions, with_session_start
 PERCENTILES = (50, 95, 99)
 
 
-def timed_hits(hits: DataFrame, times: DataFrame, column: str) -> DataFrame:
-    """``file``, ``offset``, ``column`` and ``ms`` of the hits that have a time; copies count once."""
-    known = times.where("ms IS NOT NULL").groupBy("file", "offset").agg(F.max("ms").alias("ms"))
-    # Brought together by line first, the hits need no other shuffle to drop copies and join.
-    once = hits.select("file", "offset", column).repartition("file", "offset").distinct()
+def timed_hits(hits: DataFrame, times: DataFrame, column: str, partitions: int | None = None) -> DataFrame:
+    """``file``, ``offset``, ``column`` and ``ms`` of the hits that have a time; copies count once.
+
+    Without ``partitions``, Spark chooses how many tasks share the lines.
+    """
+    by_line = ([partitions] if partitions else []) + ["file", "offset"]
+    # Brought together by line first, neither side needs another shuffle to drop copies and join.
+    known = times.where("ms IS NOT NULL").repartition(*by_line).groupBy("file", "offset").agg(F.max("ms").alias("ms"))
+    once = hits.select("file", "offset", column).repartition(*by_line).distinct()
     return once.join(known, ["file", "offset"])
 
 
-def url_response_times(hits: DataFrame, times: DataFrame) -> DataFrame:
+def url_response_times(hits: DataFrame, times: DataFrame, partitions: int | None = None) -> DataFrame:
     """``(url, requests, p50_ms, p95_ms, p99_ms, max_ms)`` over hits that have a time.
 
     ``times`` has ``file``, ``offset`` and ``ms``; copies of a hit or of a time count once. Percentiles
     are exact: the smallest time that at least so many percent of the URL's times do not exceed.
     They come from the number of hits per URL and time, never from a list of all times.
     """
-    counts = timed_hits(hits, times, "url").groupBy("url", "ms").agg(F.count(F.lit(1)).alias("n"))
+    counts = timed_hits(hits, times, "url", partitions).groupBy("url", "ms").agg(F.count(F.lit(1)).alias("n"))
     by_url = Window.partitionBy("url")
     so_far = F.sum("n").over(by_url.orderBy("ms").rowsBetween(Window.unboundedPreceding, Window.currentRow))
     ranked = counts.withColumns({"so_far": so_far, "all": F.sum("n").over(by_url)})
@@ -167,14 +171,15 @@ def client_agent_mix(hits: DataFrame) -> DataFrame:
     return named.agg(F.sum("n").alias("hits"))
 
 
-def peak_open_requests(hits: DataFrame, times: DataFrame) -> DataFrame:
+def peak_open_requests(hits: DataFrame, times: DataFrame, partitions: int | None = None) -> DataFrame:
     """``(host, day, open_requests, first_at)``: the most requests a server had open at once, and when first.
 
     A request is open from its time before ``ts`` until ``ts``, both included; negative times are left
     out. It counts on every day it is open, but a day without a timed hit has no row. Starts and ends are
-    summed per millisecond, and the running sum cuts a busy server into ranges of time.
+    summed per millisecond, and the running sum cuts a busy server into ranges of time. ``partitions`` is
+    how many tasks share the lines and the ranges; without it, Spark chooses.
     """
-    timed = timed_hits(hits, times, "ts").where("ms >= 0")
+    timed = timed_hits(hits, times, "ts", partitions).where("ms >= 0")
     end = wall_millis("ts")
 
     def change(at: Column, step: int, midnight: bool = False) -> Column:
@@ -185,7 +190,7 @@ def peak_open_requests(hits: DataFrame, times: DataFrame) -> DataFrame:
     changes = F.array(change(end - F.col("ms"), 1), change(end + 1, -1), day_start)
     events = timed.select(F.substring_index("file", "/", 1).alias("host"), F.inline(changes))
     by_time = events.groupBy("host", "at").agg(F.sum("step").alias("step"), F.max("midnight").alias("midnight"))
-    counted = KeyedSequence(by_time, "host", ["at"]).with_running_sum("step", "open").result()
+    counted = KeyedSequence(by_time, "host", ["at"], partitions).with_running_sum("step", "open").result()
     peak = F.max(F.struct("open", (-F.col("at")).alias("before"))).alias("peak")
     days = counted.groupBy("host", wall_day("at").alias("d")).agg(peak, F.max("midnight").alias("hit")).where("hit")
     day = F.date_add(F.lit("1970-01-01").cast("date"), F.col("d"))

@@ -15,9 +15,10 @@ from tallyframe.operators import site as ops
 from tallyframe.plans.output import output_folder
 from tallyframe.plans.sql_common import hits_sql, strip_cr_sql
 from tallyframe.plans.weblog import VISITOR_SESSIONS_SQL, access_lines, hits
-from tallyframe.session import materialize, table_path
+from tallyframe.session import materialize, partitions_for, table_path
 from tallyframe.sinks.text import write_delimited, write_in_order
 from tallyframe.sources.access_log import parse_access_log
+from tallyframe.sources.lines import read_line_table
 
 # The site's own name, which links between its pages carry.
 OWN_SITE = "www.shop.example"
@@ -44,10 +45,15 @@ ORDER BY h.ts, line
 """
 
 
+def _line_partitions(spark: SparkSession, tables_dir: str, times: DataFrame) -> int:
+    """How many tasks share the log's lines and their ``times``."""
+    return partitions_for(read_line_table(spark, tables_dir, "access_log", spread_out=False), times)
+
+
 def url_response_times(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Median, 95th and 99th percentile and slowest response per URL, from the table ``response_times``."""
     times = spark.read.parquet(table_path(tables_dir, "response_times"))
-    return ops.url_response_times(hits(spark, tables_dir, dedup=False), times)
+    return ops.url_response_times(hits(spark, tables_dir, dedup=False), times, _line_partitions(spark, tables_dir, times))
 
 
 URL_RESPONSE_TIMES_SQL = f"""
@@ -144,7 +150,7 @@ FROM a GROUP BY ALL
 def peak_open_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per server and day, the most requests open at the same time, and when that was first so."""
     times = spark.read.parquet(table_path(tables_dir, "response_times"))
-    return ops.peak_open_requests(hits(spark, tables_dir, dedup=False), times)
+    return ops.peak_open_requests(hits(spark, tables_dir, dedup=False), times, _line_partitions(spark, tables_dir, times))
 
 
 # Counts, at every time a request starts and at midnight, which requests are open.

@@ -2,7 +2,7 @@
 
 import os
 
-from tallyframe.session import fresh_path, materialize, shuffle_partitions, work_dir
+from tallyframe.session import ROWS_PER_TASK, fresh_path, materialize, partitions_for, shuffle_partitions, work_dir
 
 
 def test_fresh_paths_are_new_and_under_the_work_folder(spark):
@@ -22,3 +22,9 @@ def test_materialize_round_trip(spark):
 
 def test_shuffle_partitions_setting(spark):
     assert shuffle_partitions(spark) == int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+def test_partitions_grow_with_the_rows(spark):
+    cores = spark.sparkContext.defaultParallelism
+    assert partitions_for(spark.range(3)) == cores
+    assert partitions_for(spark.range(cores * ROWS_PER_TASK), spark.range(1)) == cores + 1

@@ -10,8 +10,10 @@ from collections import defaultdict
 from urllib.parse import unquote_to_bytes
 
 import pytest
+from pyspark.sql import functions as F
 
 from tallyframe.operators import site as ops
+from tallyframe.operators.sequence import KeyedSequence
 from tallyframe.plans import site, tables, text, weblog
 from tests.oracle import same_rows
 
@@ -227,3 +229,15 @@ def test_open_requests_touch_and_cross_midnight(spark):
         ("h", day.date(), 2, day + dt.timedelta(seconds=10)),
         ("h", day.date() + dt.timedelta(days=1), 2, day + dt.timedelta(seconds=86401)),
     ]
+
+
+def test_lines_and_ranges_keep_their_partitions(spark):
+    """Made-up short rows: Spark would give them all to one task, however many fit its size in bytes."""
+    lines = spark.range(400).select(F.concat(F.lit("h/log"), F.col("id") % 2).alias("file"), F.col("id").alias("offset"))
+    hits = lines.withColumn("ts", F.lit(dt.datetime(2024, 9, 1)).cast("timestamp_ntz") + F.make_dt_interval(secs=F.col("offset")))
+    timed = ops.timed_hits(hits, lines.withColumn("ms", F.lit(5)), "ts", 12)
+    assert timed.groupBy(F.spark_partition_id()).count().count() == 12
+    counted = KeyedSequence(hits, "file", ["ts"], 12).with_running_sum("offset", "so_far")
+    assert counted.rows.select("_range").distinct().count() == 12
+    assert counted.rows.groupBy(F.spark_partition_id()).count().count() > 4
+    assert sum(r[1] for r in counted.result().groupBy("file").agg(F.max("so_far")).collect()) == sum(range(400))
