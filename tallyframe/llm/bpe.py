@@ -10,7 +10,6 @@ import os
 import re
 from collections.abc import Iterator
 from functools import lru_cache
-from itertools import chain
 from pathlib import Path
 
 import numpy as np
@@ -65,9 +64,10 @@ def encoder(spark: SparkSession, rank_file: str):
     @F.arrow_udf("array<int>")
     def encode(texts: pa.Array) -> pa.Array:
         encoding = load_encoding(ranks.value)
-        ids = [encode_text(encoding, t.as_py() or "") for t in texts]
+        # As an array at once: the numbers of a whole batch would take ten times the space in lists.
+        ids = [np.array(encode_text(encoding, t.as_py() or ""), np.int32) for t in texts]
         offsets = np.cumsum([0, *map(len, ids)], dtype=np.int32)
-        return pa.ListArray.from_arrays(offsets, np.fromiter(chain.from_iterable(ids), np.int32, offsets[-1]))
+        return pa.ListArray.from_arrays(offsets, np.concatenate([np.empty(0, np.int32), *ids]))
 
     return encode
 

@@ -25,7 +25,8 @@ GRAM_ROWS, WORD_ROWS = 1 << 15, 1 << 13
 GRAM_DIM, WORD_DIM, HIDDEN = 12, 4, 8
 MULTIPLIER = 0x9E3779B97F4A7C15
 THRESHOLD = 0.3
-TEXTS_AT_ONCE = 4096
+# A task holds the words and windows of texts with about so many characters at once.
+CHARS_AT_ONCE = 1 << 21
 # The driver holds the windows of this many texts at once while it trains.
 TRAINING_TEXTS_AT_ONCE = 256
 # The training sample: at most this many texts of each label, none longer than this.
@@ -271,6 +272,19 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame) -> dict[str, np.ndarray]:
     return net
 
 
+def parts_by_size(texts: list[str], chars: int = CHARS_AT_ONCE) -> Iterator[list[str]]:
+    """``texts`` in order, in parts of about ``chars`` characters; a longer text is never cut."""
+    part, size = [], 0
+    for text in texts:
+        if part and size + len(text) > chars:
+            yield part
+            part, size = [], 0
+        part.append(text)
+        size += len(text)
+    if part:
+        yield part
+
+
 def toxicity_scorer(spark: SparkSession, net: dict[str, np.ndarray]):
     """A column function from a text to its score, 0 to 1, that reads all its windows.
 
@@ -282,8 +296,8 @@ def toxicity_scorer(spark: SparkSession, net: dict[str, np.ndarray]):
     def score(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         for texts in batches:
             scores = []
-            for i in range(0, len(texts), TEXTS_AT_ONCE):
-                batch = WordBatch([t or "" for t in texts[i : i + TEXTS_AT_ONCE]])
+            for part in parts_by_size([t or "" for t in texts]):
+                batch = WordBatch(part)
                 logits = window_logits(weights.value, batch)
                 scores.append(_sigmoid(np.maximum.reduceat(logits, batch.first_window).astype(np.float64)))
             yield pd.Series(np.concatenate(scores) if scores else np.empty(0))

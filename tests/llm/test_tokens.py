@@ -2,8 +2,10 @@
 
 import hashlib
 import os
+import tracemalloc
 from pathlib import Path
 
+import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
@@ -29,6 +31,18 @@ def test_parts_change_no_id(text):
     assert [i for p in parts for i in encoding.encode_ordinary(p)] == encoding.encode_ordinary(text)
 
 
+def test_ids_of_a_batch_take_little_memory(spark):
+    texts = pa.array([" ".join(f"{i * k} word" for k in range(400)) for i in range(200)])
+    encode = bpe.encoder(spark, RANKS).func
+    encode(texts[:1])
+    tracemalloc.start()
+    n = len(encode(texts).values)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert n > 200_000
+    assert peak < 16 * n
+
+
 def test_digest_columns(spark, sf001):
     got = {r["doc_id"]: r for r in bpe.token_id_digests(spark, sf001).collect()}
     docs = spark.read.parquet(f"{sf001}/documents.parquet").collect()

@@ -59,3 +59,10 @@ def test_odd_rows(spark, odd_docs, no_docs):
     kept = toxicity.drop_toxic(odd_docs, labels.limit(0))
     assert kept.columns == odd_docs.columns and kept.count() == odd_docs.count()
     assert toxicity.drop_toxic(no_docs, labels).count() == 0
+
+
+def test_long_texts_are_scored_in_small_parts():
+    """Their words and windows would otherwise fill a task's memory, however few texts there are."""
+    texts = ["", "a" * 6, "b" * 5, "", "c" * 30, "d", ""]
+    assert list(toxicity.parts_by_size(texts, 10)) == [["", "a" * 6], ["b" * 5, ""], ["c" * 30], ["d", ""]]
+    assert list(toxicity.parts_by_size([])) == []
