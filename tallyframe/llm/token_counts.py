@@ -60,6 +60,8 @@ def count_pieces(texts: DataFrame, tokenizer_file: str) -> DataFrame:
     content = texts.sparkSession.sparkContext.broadcast(Path(tokenizer_file).read_bytes())
 
     def tokenize(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        # Every core has a task already; more threads would only hold more memory.
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"
         tokenizer = Tokenizer.from_buffer(content.value)
         tokenizer.no_truncation()
         tokenizer.no_padding()
@@ -73,14 +75,27 @@ def count_pieces(texts: DataFrame, tokenizer_file: str) -> DataFrame:
     return distinct.mapInArrow(tokenize, "token string, n long, pieces long")
 
 
+def least_frequency(pieces: DataFrame, most: int) -> int:
+    """The smallest frequency ``n`` that, with all higher ones, at most ``most`` rows of ``pieces`` have.
+
+    Only how many rows have each frequency is brought together, so no task ranks the rows.
+    """
+    rows, least = 0, 1 << 62
+    for n, count in pieces.groupBy("n").count().orderBy(F.desc("n")).limit(most).collect():
+        rows += count
+        if rows > most:
+            break
+        least = n
+    return least
+
+
 def split_counts(texts: DataFrame, pieces: DataFrame) -> DataFrame:
     """``texts`` with ``known``, the pieces of frequent pre-tokens, and the others with their frequencies.
 
     These are in the arrays ``rare`` and ``times``. At most ``FREQUENT`` short rows of ``pieces`` are collected.
     """
-    common = pieces.where(F.length("token") <= FREQUENT_LENGTH).orderBy(F.desc("n"), "token").limit(FREQUENT)
-    # Stored first: a collected limit would send that many rows of every partition to the driver.
-    chosen = materialize(common.select("token", "pieces"), "frequent-pre-tokens").toArrow()
+    short = pieces.where(F.length("token") <= FREQUENT_LENGTH)
+    chosen = short.where(F.col("n") >= least_frequency(short, FREQUENT)).select("token", "pieces").toArrow()
     frequent = texts.sparkSession.sparkContext.broadcast(dict(zip(chosen["token"].to_pylist(), chosen["pieces"].to_pylist(), strict=True)))
 
     def look_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -87,6 +87,13 @@ def test_each_pre_token_is_counted_once(spark):
     assert sorted((r["token"], r["n"]) for r in rows) == [(" b", 3), ("a", 1), ("b", 1), ("x", 1)]
 
 
+def test_frequent_pre_tokens_need_no_ranking(spark):
+    """Of equal frequencies, all rows are taken or none."""
+    rows = spark.createDataFrame([(9,), (5,), (5,), (1,)], "n long")
+    least = [token_counts.least_frequency(rows, most) for most in range(6)]
+    assert least[1:] == [9, 9, 5, 1, 1] and least[0] > 9
+
+
 def test_empty_tables(no_docs):
     assert bpe.encode_documents(no_docs, RANKS).count() == 0
     assert token_counts.count_document_tokens(no_docs, TOKENIZER).count() == 0
